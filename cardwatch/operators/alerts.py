@@ -135,7 +135,7 @@ WITH s AS (
            CASE WHEN coalesce(amount > 1000.0, false) THEN 'high_amount' END,
            CASE WHEN coalesce(country IN ('NG', 'RU', 'KP', 'IR'), false) THEN 'geo_anomaly' END,
            CASE WHEN coalesce(amount > user_avg_amount * 3.0, false) THEN 'amount_spike' END
-         ], x -> x IS NOT NULL) AS rules
+         ], lambda x: x IS NOT NULL) AS rules
   FROM card_txns
 )
 SELECT transaction_id, user_id, rules, CAST(len(rules) AS INTEGER) AS n_rules

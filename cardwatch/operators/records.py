@@ -159,7 +159,7 @@ WITH c AS (
            CASE WHEN country IS NULL THEN 'country' END,
            CASE WHEN city IS NULL THEN 'city' END,
            CASE WHEN "timestamp" IS NULL THEN 'timestamp' END
-         ], x -> x IS NOT NULL) AS violations
+         ], lambda x: x IS NOT NULL) AS violations
   FROM card_txns
 )
 SELECT transaction_id, user_id, amount, currency, merchant_id, merchant_category, country,
