@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import alerts as A
+from cardwatch.operators import records as REC
 from cardwatch.operators import rules as R
 from cardwatch.operators import velocity as V
 from cardwatch.session import read_table
@@ -85,3 +86,48 @@ def windowed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def velocity_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.velocity_rule(_card_txns(spark, tables_dir))
 
+
+
+# Landed messages: decoding and routing.
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "tx_messages")
+
+
+def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.decode_transactions(_messages(spark, tables_dir))
+
+
+def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.valid_records(decode_transactions(spark, tables_dir))
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.rejected_records(decode_transactions(spark, tables_dir))
+
+
+def dead_letter_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.dead_letter_envelope(rejected_records(spark, tables_dir))
+
+
+def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contents of the scored transactions table: valid messages with all rule columns."""
+    return R.score_transactions(valid_records(spark, tables_dir))
+
+
+def velocity_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity windows straight from the landed topic, over valid messages only."""
+    valid = REC.valid_records(REC.decode_transactions(_messages(spark, tables_dir)))
+    return V.velocity_rule(valid)
+
+
+# Producer side: contract checks and encoding.
+
+
+def encode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.encode_transactions(_card_txns(spark, tables_dir))
+
+
+def conform_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.conform_transactions(_card_txns(spark, tables_dir))

@@ -55,12 +55,23 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_transactions(messages: DataFrame, value_column: str = "value") -> DataFrame:
-    """The 12 decoded fields plus ``raw_value``, one row per message."""
-    with_text = messages.select(message_text(F.col(value_column)).alias(S.RAW_VALUE))
-    return with_text.select(parse_transaction(F.col(S.RAW_VALUE)).alias("t"), S.RAW_VALUE).select(
-        "t.*", S.RAW_VALUE
+def decode_transactions(
+    messages: DataFrame, value_column: str = "value", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The 12 decoded fields plus ``raw_value`` (and any ``keep`` columns), one row per message.
+
+    The parsed struct is expanded through a one-element ``inline``. Filters on decoded
+    fields, such as the valid/rejected split, then stay above the parse instead of being
+    pushed below it with a second copy of ``from_json``: each message is parsed once.
+    """
+    with_text = messages.select(message_text(F.col(value_column)).alias(S.RAW_VALUE), *keep)
+    parsed = with_text.select(parse_transaction(F.col(S.RAW_VALUE)).alias("_t"), S.RAW_VALUE, *keep)
+    row = F.struct(
+        *[F.col("_t").getField(c).alias(c) for c in S.TRANSACTION_COLUMNS],
+        F.col(S.RAW_VALUE),
+        *[F.col(c) for c in keep],
     )
+    return parsed.select(F.inline(F.array(row)))
 
 
 def decode_values(df: DataFrame, text_column: str, into: str = "decoded") -> DataFrame:
