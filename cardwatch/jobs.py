@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import alerts as A
+from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
 from cardwatch.operators import rules as R
 from cardwatch.operators import velocity as V
@@ -131,3 +132,26 @@ def encode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.conform_transactions(_card_txns(spark, tables_dir))
+
+
+# Context the system holds: profiles and its own baselines.
+
+
+def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "user_profiles")
+
+
+def home_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.home_country_mismatch(_card_txns(spark, tables_dir), _profiles(spark, tables_dir))
+
+
+def profile_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_spike_rule(_card_txns(spark, tables_dir), _profiles(spark, tables_dir))
+
+
+def user_amount_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.user_amount_baseline(_card_txns(spark, tables_dir))
+
+
+def history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.history_spike_rule(_card_txns(spark, tables_dir))

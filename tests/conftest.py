@@ -53,12 +53,38 @@ def _normal_value(v):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, list):
         return tuple(_normal_value(x) for x in v)
     return v
 
 
+def _grouped(rows: Counter) -> dict:
+    """Rows keyed by their exact (non-float) values, with the finite floats kept aside."""
+    groups: dict = {}
+    for row, n in rows.items():
+        key = tuple("~" if isinstance(v, float) else v for v in row)
+        floats = tuple(v for v in row if isinstance(v, float))
+        groups.setdefault(key, []).extend([floats] * n)
+    return {k: sorted(v) for k, v in groups.items()}
+
+
+def same_rows(got: Counter, want: Counter, rel: float = 1e-9) -> tuple[list, list]:
+    """Multiset comparison where finite doubles match within a relative tolerance."""
+    g, w = _grouped(got), _grouped(want)
+    missing, extra = [], []
+    for key in set(g) | set(w):
+        a, b = g.get(key, []), w.get(key, [])
+        if len(a) != len(b):
+            (missing if len(b) > len(a) else extra).append((key, len(a), len(b)))
+            continue
+        for x, y in zip(a, b):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=1e-9) for p, q in zip(x, y)):
+                missing.append((key, y))
+                extra.append((key, x))
+    return missing, extra
+
+
 def comparable_spark_rows(df: DataFrame) -> Counter:
     """Rows as a multiset with timestamps as epoch microseconds and floats rounded."""
     cols = []
@@ -98,7 +124,6 @@ def assert_same_rows(df: DataFrame, sql: str, scale_dir: str, ignore: tuple[str,
     columns = [c for c in df.columns if c not in ignore]
     got = comparable_spark_rows(df.select(*columns))
     want = comparable_sql_rows(sql, scale_dir, columns)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing, extra = same_rows(got, want)
+    assert not missing and not extra, f"missing {missing[:5]} extra {extra[:5]}"
     return sum(want.values())
