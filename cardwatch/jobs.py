@@ -9,13 +9,20 @@ do so below the session's shared checkpoint folder and return what they wrote, r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardwatch import schema as S
 
 from cardwatch.operators import alerts as A
 from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
 from cardwatch.operators import rules as R
 from cardwatch.operators import velocity as V
-from cardwatch.session import read_table
+from cardwatch.plans import monitor as M
+from cardwatch.session import read_table, work_area
+from cardwatch.sources import tables as TB
+from cardwatch.sources import topic as TP
+from cardwatch.streaming import queries as Q
 
 
 def _card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,3 +162,149 @@ def user_amount_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.history_spike_rule(_card_txns(spark, tables_dir))
+
+
+# Sinks and topics. Each run writes below a fresh folder of the shared checkpoint area.
+
+BOUNDED = {"availableNow": True}
+
+
+def _landed_topic(tables_dir: str) -> TP.Topic:
+    return TP.Topic(format="files", path=f"{tables_dir.rstrip('/')}/tx_messages.parquet")
+
+
+def _card_txns_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{tables_dir.rstrip('/')}/card_txns.parquet"
+    return spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP._file_source_path(path))
+
+
+def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribe to the landed topic from the earliest record and land every record once."""
+    area = work_area(spark, "stream_source")
+    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    query = TB.append_stream(records, f"{area}/records", f"{area}/checkpoint", trigger=BOUNDED)
+    Q.drain(query)
+    return TB.read_table(spark, f"{area}/records").select(*S.TOPIC_SCHEMA.fieldNames())
+
+
+def table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append stored transactions, read as a stream, to a table with its own checkpoint."""
+    area = work_area(spark, "table_sink")
+    query = TB.append_stream(_card_txns_stream(spark, tables_dir), f"{area}/table", f"{area}/checkpoint", trigger=BOUNDED)
+    Q.drain(query)
+    return TB.read_table(spark, f"{area}/table").select(*S.TRANSACTION_COLUMNS)
+
+
+def schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append nine columns, then all twelve: the table widens and older rows read null."""
+    area = work_area(spark, "schema_evolution")
+    txns = _card_txns(spark, tables_dir)
+    return TB.widen_by_appends(
+        spark,
+        [txns.select(*S.TRANSACTION_COLUMNS[:9]), txns.select(*S.TRANSACTION_COLUMNS)],
+        f"{area}/table",
+        columns=S.TRANSACTION_COLUMNS,
+    )
+
+
+def partitioned_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write stored transactions partitioned by UTC event date and read them back."""
+    area = work_area(spark, "partitioned_table_sink")
+    TB.write_by_event_date(_card_txns(spark, tables_dir), f"{area}/table")
+    return TB.read_by_event_date(spark, f"{area}/table", S.TRANSACTION_SCHEMA)
+
+
+def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish dead-letter envelopes of the landed topic, as a stream, to a dead-letter topic."""
+    area = work_area(spark, "dead_letter_sink")
+    dlq = TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{area}/topic")
+    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    query = TP.publish_stream(Q.dead_letter_stream(records), dlq, f"{area}/checkpoint", trigger=BOUNDED)
+    Q.drain(query)
+    return TP.read_back(spark, dlq).select("key", "value", "topic")
+
+
+def keyed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish encoded stored transactions keyed by user and read the topic back."""
+    area = work_area(spark, "keyed_publish")
+    topic = TP.Topic(format="files", path=f"{area}/topic")
+    TP.publish(REC.encode_transactions(_card_txns(spark, tables_dir)), topic)
+    return TP.read_back(spark, topic).select("key", "value", "partition")
+
+
+def publish_card_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rows that break the producer contract and publish the rest keyed by user."""
+    area = work_area(spark, "publish_card_transactions")
+    topic = TP.Topic(format="files", path=f"{area}/topic")
+    accepted, rejected = REC.split_conformed(REC.conform_transactions(_card_txns(spark, tables_dir)))
+    TB.append_batch(rejected, f"{area}/quarantine")
+    TP.publish(REC.encode_transactions(accepted), topic)
+    return TP.read_back(spark, topic).select("key", "value")
+
+
+# The monitoring job, bounded and streaming.
+
+
+def _monitor_layout(area: str) -> tuple[M.Outputs, M.Checkpoints]:
+    outputs = M.Outputs(
+        transactions=f"{area}/tables/transactions",
+        velocity_alerts=f"{area}/tables/velocity_alerts",
+        unified_alerts=f"{area}/tables/unified_alerts",
+        dead_letters=TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{area}/topics/transactions_dlq"),
+    )
+    checkpoints = M.Checkpoints(
+        transactions=f"{area}/checkpoints/transactions",
+        velocity_alerts=f"{area}/checkpoints/velocity_alerts",
+        dead_letters=f"{area}/checkpoints/dlq",
+        unified_alerts=f"{area}/checkpoints/unified_alerts",
+    )
+    return outputs, checkpoints
+
+
+def fraud_monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitoring job as one bounded run over the landed topic; row count per output."""
+    outputs, _ = _monitor_layout(work_area(spark, "fraud_monitor_batch"))
+    return M.run_batch(spark, _messages(spark, tables_dir), outputs)
+
+
+def fraud_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four monitoring queries over the landed topic read as a stream; row count per output."""
+    outputs, checkpoints = _monitor_layout(work_area(spark, "fraud_monitor_stream"))
+    queries = M.start_stream(spark, _landed_topic(tables_dir), outputs, checkpoints, start="earliest", trigger=BOUNDED)
+    Q.drain(*queries.values())
+    return M.output_counts(spark, outputs)
+
+
+def _run_one(spark: SparkSession, tables_dir: str, name: str, build, sink: str = "table") -> str:
+    area = work_area(spark, name)
+    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    Q.drain(TB.append_stream(build(records), f"{area}/{sink}", f"{area}/checkpoint", trigger=BOUNDED))
+    return f"{area}/{sink}"
+
+
+def stream_scored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _run_one(spark, tables_dir, "stream_scored_transactions", Q.scored_stream)
+    return TB.read_table(spark, path).select(*S.DECODED_COLUMNS, *S.RULE_COLUMNS)
+
+
+def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = work_area(spark, "stream_dead_letters")
+    dlq = TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{area}/topic")
+    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    Q.drain(TP.publish_stream(Q.dead_letter_stream(records), dlq, f"{area}/checkpoint", trigger=BOUNDED))
+    return TP.read_back(spark, dlq).select("key", "value")
+
+
+def stream_unified_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _run_one(spark, tables_dir, "stream_unified_alerts", Q.alerts_stream)
+    return TB.read_table(spark, path).select(*S.ALERT_COLUMNS)
+
+
+def late_data_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _run_one(spark, tables_dir, "late_data_watermark", Q.windowed_count_stream)
+    return TB.read_table(spark, path).select("user_id", "window_start", "window_end", "transaction_count")
+
+
+def streaming_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _run_one(spark, tables_dir, "streaming_velocity", Q.velocity_stream)
+    return TB.read_table(spark, path).select(*S.VELOCITY_COLUMNS)
