@@ -17,11 +17,13 @@ from cardwatch.operators import alerts as A
 from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
 from cardwatch.operators import rules as R
+from cardwatch.operators import synth as SY
 from cardwatch.operators import velocity as V
 from cardwatch.plans import monitor as M
 from cardwatch.session import read_table, work_area
 from cardwatch.sources import tables as TB
 from cardwatch.sources import topic as TP
+from cardwatch.streaming import baselines as BL
 from cardwatch.streaming import queries as Q
 
 
@@ -308,3 +310,65 @@ def late_data_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _run_one(spark, tables_dir, "streaming_velocity", Q.velocity_stream)
     return TB.read_table(spark, path).select(*S.VELOCITY_COLUMNS)
+
+
+# Baselines kept as streaming state.
+
+
+def stream_user_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user count and mean kept as streaming state over the landed topic; final baselines."""
+    area = work_area(spark, "stream_user_baseline")
+    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    valid = REC.valid_records(REC.decode_transactions(records))
+    Q.drain(BL.start_user_baseline(valid, f"{area}/changes", f"{area}/checkpoint", trigger=BOUNDED))
+    return BL.current_baselines(spark, f"{area}/changes")
+
+
+def stream_history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each arriving valid message scored against its user's running mean held in state."""
+    area = work_area(spark, "stream_history_spike_rule")
+    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    valid = REC.valid_records(REC.decode_transactions(records))
+    scored = BL.history_spike_stream(valid)
+    Q.drain(TB.append_stream(scored, f"{area}/table", f"{area}/checkpoint", trigger=BOUNDED))
+    return TB.read_table(spark, f"{area}/table").select(
+        "transaction_id", "user_id", "timestamp", "amount", "history_avg_amount", "history_spike_flag"
+    )
+
+
+# Load-test data shaped like the stored tables: as many rows, over the same time span.
+
+LOAD_USERS = 100
+LOAD_SEED = 42
+
+
+def _load_shape(spark: SparkSession, tables_dir: str, table: str, time_column: str):
+    stats = read_table(spark, tables_dir, table).agg(
+        F.count(F.lit(1)).alias("n"), F.min(time_column).alias("lo"), F.max(time_column).alias("hi")
+    ).collect()[0]
+    lo, hi = stats["lo"], stats["hi"]
+    if lo is None or hi is None or hi <= lo:
+        return stats["n"], {}
+    return stats["n"], {"start": lo, "end": hi}
+
+
+def synthetic_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many synthetic transactions as the stored table holds, from 100 synthetic users."""
+    n, span = _load_shape(spark, tables_dir, "card_txns", "timestamp")
+    profiles = SY.synthetic_profiles(spark, LOAD_USERS, LOAD_SEED)
+    return SY.synthetic_transactions(
+        spark, profiles, read_table(spark, tables_dir, "country_cities"), n, LOAD_SEED, **span
+    )
+
+
+def generate_load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic users and transactions, as many as the landed topic holds, published keyed by user."""
+    area = work_area(spark, "generate_load_transactions")
+    n, span = _load_shape(spark, tables_dir, "tx_messages", "timestamp")
+    profiles = SY.synthetic_profiles(spark, LOAD_USERS, LOAD_SEED)
+    txns = SY.synthetic_transactions(
+        spark, profiles, read_table(spark, tables_dir, "country_cities"), n, LOAD_SEED, **span
+    )
+    topic = TP.Topic(format="files", path=f"{area}/topic")
+    TP.publish(REC.encode_transactions(txns), topic)
+    return TP.read_back(spark, topic).select("key", "value")
