@@ -20,7 +20,7 @@ from cardwatch.operators import rules as R
 from cardwatch.operators import synth as SY
 from cardwatch.operators import velocity as V
 from cardwatch.plans import monitor as M
-from cardwatch.session import read_table, work_area
+from cardwatch.session import read_table, scan_partitions, spread, work_area
 from cardwatch.sources import tables as TB
 from cardwatch.sources import topic as TP
 from cardwatch.streaming import baselines as BL
@@ -102,7 +102,8 @@ def velocity_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tx_messages")
+    """The landed topic, spread over the cores when it is stored unsplittable."""
+    return spread(read_table(spark, tables_dir, "tx_messages"), ["partition", "offset"])
 
 
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REC.dead_letter_envelope(rejected_records(spark, tables_dir))
+    return REC.dead_letter_envelope(REC.rejected_messages(_messages(spark, tables_dir)))
 
 
 def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +129,8 @@ def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def velocity_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Velocity windows straight from the landed topic, over valid messages only."""
-    valid = REC.valid_records(REC.decode_transactions(_messages(spark, tables_dir)))
-    return V.velocity_rule(valid)
+    decoded = REC.decode_transactions(_messages(spark, tables_dir), fields=Q.VELOCITY_FIELDS)
+    return V.velocity_rule(REC.valid_records(decoded).select("user_id", "timestamp"))
 
 
 # Producer side: contract checks and encoding.
@@ -175,6 +176,23 @@ def _landed_topic(tables_dir: str) -> TP.Topic:
     return TP.Topic(format="files", path=f"{tables_dir.rstrip('/')}/tx_messages.parquet")
 
 
+def _decode_partitions(spark: SparkSession, tables_dir: str) -> int | None:
+    """Tasks per micro-batch for decoding the landed topic: the cores, if its scan is narrower."""
+    cores = spark.sparkContext.defaultParallelism
+    landed = read_table(spark, tables_dir, "tx_messages")
+    return cores if scan_partitions(landed) < cores else None
+
+
+def _landed_stream(spark: SparkSession, tables_dir: str, checkpoint: str) -> DataFrame:
+    return TP.read_stream(
+        spark,
+        _landed_topic(tables_dir),
+        start="earliest",
+        checkpoint=checkpoint,
+        min_partitions=_decode_partitions(spark, tables_dir),
+    )
+
+
 def _card_txns_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{tables_dir.rstrip('/')}/card_txns.parquet"
     return spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP._file_source_path(path))
@@ -220,7 +238,7 @@ def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish dead-letter envelopes of the landed topic, as a stream, to a dead-letter topic."""
     area = work_area(spark, "dead_letter_sink")
     dlq = TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{area}/topic")
-    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
     query = TP.publish_stream(Q.dead_letter_stream(records), dlq, f"{area}/checkpoint", trigger=BOUNDED)
     Q.drain(query)
     return TP.read_back(spark, dlq).select("key", "value", "topic")
@@ -272,14 +290,22 @@ def fraud_monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four monitoring queries over the landed topic read as a stream; row count per output."""
     outputs, checkpoints = _monitor_layout(work_area(spark, "fraud_monitor_stream"))
-    queries = M.start_stream(spark, _landed_topic(tables_dir), outputs, checkpoints, start="earliest", trigger=BOUNDED)
+    queries = M.start_stream(
+        spark,
+        _landed_topic(tables_dir),
+        outputs,
+        checkpoints,
+        start="earliest",
+        trigger=BOUNDED,
+        min_partitions=_decode_partitions(spark, tables_dir),
+    )
     Q.drain(*queries.values())
     return M.output_counts(spark, outputs)
 
 
 def _run_one(spark: SparkSession, tables_dir: str, name: str, build, sink: str = "table") -> str:
     area = work_area(spark, name)
-    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
     Q.drain(TB.append_stream(build(records), f"{area}/{sink}", f"{area}/checkpoint", trigger=BOUNDED))
     return f"{area}/{sink}"
 
@@ -292,7 +318,7 @@ def stream_scored_transactions(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     area = work_area(spark, "stream_dead_letters")
     dlq = TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{area}/topic")
-    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
     Q.drain(TP.publish_stream(Q.dead_letter_stream(records), dlq, f"{area}/checkpoint", trigger=BOUNDED))
     return TP.read_back(spark, dlq).select("key", "value")
 
@@ -318,7 +344,7 @@ def streaming_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_user_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user count and mean kept as streaming state over the landed topic; final baselines."""
     area = work_area(spark, "stream_user_baseline")
-    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
     valid = REC.valid_records(REC.decode_transactions(records))
     Q.drain(BL.start_user_baseline(valid, f"{area}/changes", f"{area}/checkpoint", trigger=BOUNDED))
     return BL.current_baselines(spark, f"{area}/changes")
@@ -327,7 +353,7 @@ def stream_user_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arriving valid message scored against its user's running mean held in state."""
     area = work_area(spark, "stream_history_spike_rule")
-    records = TP.read_stream(spark, _landed_topic(tables_dir), start="earliest", checkpoint=f"{area}/checkpoint")
+    records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
     valid = REC.valid_records(REC.decode_transactions(records))
     scored = BL.history_spike_stream(valid)
     Q.drain(TB.append_stream(scored, f"{area}/table", f"{area}/checkpoint", trigger=BOUNDED))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import schema as S
 
@@ -38,16 +39,34 @@ def _unquoted_special(field: str, parsed: Column, text: Column) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
-def parse_transaction(text: Column) -> Column:
-    """Struct of the 12 transaction fields parsed from JSON text, permissively."""
-    parsed = F.from_json(text, S.TRANSACTION_SCHEMA, DECODE_OPTIONS)
-    fields = []
-    for name in S.TRANSACTION_COLUMNS:
-        value = parsed.getField(name)
-        if name in _DOUBLE_FIELDS:
-            value = _unquoted_special(name, value, text)
-        fields.append(value.alias(name))
-    return F.struct(*fields)
+def _parsed(text: Column, names: Sequence[str]) -> Column:
+    schema = T.StructType([S.TRANSACTION_SCHEMA[n] for n in names])
+    return F.from_json(text, schema, DECODE_OPTIONS)
+
+
+def _field(parsed: Column, name: str, text: Column) -> Column:
+    value = parsed.getField(name)
+    if name in _DOUBLE_FIELDS:
+        value = _unquoted_special(name, value, text)
+    return value.alias(name)
+
+
+def parse_transaction(text: Column, fields: Sequence[str] | None = None) -> Column:
+    """Struct of transaction fields parsed from JSON text, permissively.
+
+    ``fields`` parses a subset of the schema; each field decodes exactly as in the full
+    parse (a field's value never depends on the others), and fewer fields cost less.
+    """
+    names = list(S.TRANSACTION_COLUMNS if fields is None else fields)
+    parsed = _parsed(text, names)
+    if not any(n in _DOUBLE_FIELDS for n in names):
+        return parsed
+    return F.struct(*[_field(parsed, n, text) for n in names])
+
+
+def lacks_transaction_id(text: Column) -> Column:
+    """True when a message would be rejected: a one-field parse finds no transaction id."""
+    return F.from_json(text, "transaction_id string").getField("transaction_id").isNull()
 
 
 def message_text(value: Column) -> Column:
@@ -56,24 +75,34 @@ def message_text(value: Column) -> Column:
 
 
 def decode_transactions(
-    messages: DataFrame, value_column: str = "value", keep: Sequence[str] = ()
+    messages: DataFrame,
+    value_column: str = "value",
+    keep: Sequence[str] = (),
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The 12 decoded fields plus ``raw_value`` (and any ``keep`` columns), one row per message.
+    """The decoded fields (all 12 by default) plus ``raw_value`` and any ``keep`` columns.
 
     The parsed struct is expanded through a one-element ``inline``. Filters on decoded
     fields, such as the valid/rejected split, then stay above the parse instead of being
     pushed below it with a second copy of ``from_json``: each message is parsed once.
     """
+    names = list(S.TRANSACTION_COLUMNS if fields is None else fields)
     with_text = messages.select(message_text(F.col(value_column)).alias(S.RAW_VALUE), *keep)
-    parsed = with_text.select(parse_transaction(F.col(S.RAW_VALUE)).alias("_t"), S.RAW_VALUE, *keep)
+    parsed = with_text.select(_parsed(F.col(S.RAW_VALUE), names).alias("_t"), S.RAW_VALUE, *keep)
     row = F.struct(
-        *[F.col("_t").getField(c).alias(c) for c in S.TRANSACTION_COLUMNS],
+        *[_field(F.col("_t"), c, F.col(S.RAW_VALUE)) for c in names],
         F.col(S.RAW_VALUE),
         *[F.col(c) for c in keep],
     )
     return parsed.select(F.inline(F.array(row)))
 
 
+def rejected_messages(messages: DataFrame, value_column: str = "value") -> DataFrame:
+    """``raw_value`` of messages without a transaction id, routed by a one-field parse."""
+    text = messages.select(message_text(F.col(value_column)).alias(S.RAW_VALUE))
+    return text.where(lacks_transaction_id(F.col(S.RAW_VALUE)))
+
+
 def decode_values(df: DataFrame, text_column: str, into: str = "decoded") -> DataFrame:
     """Add the parsed struct of a text column, keeping every input column."""
     return df.withColumn(into, parse_transaction(F.col(text_column)))

@@ -74,11 +74,6 @@ class Checkpoints:
                     raise ValueError(f"streaming outputs may not share a checkpoint: {a!r} and {b!r}")
 
 
-def dead_letter_route(text) -> "F.Column":
-    """True for messages without a transaction id, from a one-field parse of the text."""
-    return F.from_json(text, "transaction_id string").getField("transaction_id").isNull()
-
-
 def run_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -91,9 +86,8 @@ def run_batch(
     scored = R.apply_rules(REC.valid_records(decoded), rules)
     TB.append_batch(scored, outputs.transactions, outputs.format)
 
-    text = REC.message_text(F.col("value"))
-    rejected = messages.select(text.alias(S.RAW_VALUE)).where(dead_letter_route(F.col(S.RAW_VALUE)))
-    TP.publish(REC.dead_letter_envelope(rejected).select(F.lit(None).cast("string").alias("key"), "value"), outputs.dead_letters)
+    envelopes = REC.dead_letter_envelope(REC.rejected_messages(messages))
+    TP.publish(envelopes.select(F.lit(None).cast("string").alias("key"), "value"), outputs.dead_letters)
 
     table = TB.read_table(spark, outputs.transactions, outputs.format)
     velocity = V.velocity_rule(
@@ -137,12 +131,13 @@ def start_stream(
     start: str = "latest",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the four monitoring queries, each with its own source subscription and checkpoint."""
     checkpoints.validate()
 
     def records(checkpoint: str) -> DataFrame:
-        return TP.read_stream(spark, source, start, checkpoint, max_files_per_trigger)
+        return TP.read_stream(spark, source, start, checkpoint, max_files_per_trigger, min_partitions)
 
     p = params
     queries = {

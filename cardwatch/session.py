@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,23 @@ def work_area(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def scan_partitions(df: DataFrame) -> int:
+    """Number of partitions a bounded frame is read in (planning only, no job)."""
+    return df.rdd.getNumPartitions()
+
+
+def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash-spread a bounded frame over the cluster's cores when its scan cannot be split.
+
+    A table stored as one unsplittable file is read by a single task; CPU-heavy work on
+    it (JSON decoding) then runs on one core. Frames that already arrive in at least as
+    many partitions as there are cores are returned unchanged, so large inputs are never
+    shuffled for this. ``keys`` should spread rows evenly (e.g. topic partition and offset).
+    """
+    spark = df.sparkSession
+    target = partitions or spark.sparkContext.defaultParallelism
+    if scan_partitions(df) >= target:
+        return df
+    return df.repartition(target, *[F.col(k) for k in keys])

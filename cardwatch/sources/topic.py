@@ -69,12 +69,14 @@ def read_stream(
     start: str = "latest",
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream of Kafka-shaped records.
 
     ``start`` is 'latest' (records added after the query first started) or 'earliest'.
     For a file-backed topic, 'latest' needs the query's ``checkpoint`` path to remember
-    when the query first started.
+    when the query first started. ``min_partitions`` splits each micro-batch over at
+    least that many tasks (Kafka's ``minPartitions``; a hash spread for record files).
     """
     if start not in ("latest", "earliest"):
         raise ValueError("start must be 'latest' or 'earliest'")
@@ -85,6 +87,8 @@ def read_stream(
             .option("startingOffsets", start)
             .option("failOnDataLoss", "false")
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.options(**topic.options).load()
     reader = spark.readStream.schema(S.TOPIC_SCHEMA).option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
@@ -94,7 +98,10 @@ def read_stream(
         if checkpoint is None:
             raise ValueError("start='latest' on a file-backed topic needs the query's checkpoint path")
         records = records.where(F.col("_metadata.file_modification_time") > _start_marker(spark, checkpoint))
-    return records.select(*S.TOPIC_SCHEMA.fieldNames())
+    records = records.select(*S.TOPIC_SCHEMA.fieldNames())
+    if min_partitions:
+        records = records.repartition(min_partitions, "partition", "offset")
+    return records
 
 
 def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:

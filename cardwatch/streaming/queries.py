@@ -22,6 +22,9 @@ from cardwatch.operators import records as REC
 from cardwatch.operators import rules as R
 from cardwatch.operators import velocity as V
 
+# The decoded fields velocity needs: the id (to route) and the user and event time.
+VELOCITY_FIELDS = ("transaction_id", "user_id", "timestamp")
+
 
 def scored_stream(
     records: DataFrame,
@@ -36,7 +39,7 @@ def scored_stream(
 
 def dead_letter_stream(records: DataFrame) -> DataFrame:
     """Unkeyed dead-letter records (``key, value``) for messages without a transaction id."""
-    rejected = REC.rejected_records(REC.decode_transactions(records))
+    rejected = REC.rejected_messages(records)
     return REC.dead_letter_envelope(rejected).select(F.lit(None).cast("string").alias("key"), "value")
 
 
@@ -46,8 +49,8 @@ def windowed_count_stream(
     delay: str = S.DEFAULT_WATERMARK_DELAY,
 ) -> DataFrame:
     """Per-user window counts of valid messages under a watermark of ``delay``."""
-    valid = REC.valid_records(REC.decode_transactions(records)).select("user_id", "timestamp")
-    return V.windowed_count(valid, duration=duration, delay=delay)
+    valid = REC.valid_records(REC.decode_transactions(records, fields=VELOCITY_FIELDS))
+    return V.windowed_count(valid.select("user_id", "timestamp"), duration=duration, delay=delay)
 
 
 def velocity_stream(
@@ -57,8 +60,8 @@ def velocity_stream(
     delay: str = S.DEFAULT_WATERMARK_DELAY,
 ) -> DataFrame:
     """Windows with more than ``threshold`` valid messages of one user, each emitted once when final."""
-    valid = REC.valid_records(REC.decode_transactions(records)).select("user_id", "timestamp")
-    return V.velocity_rule(valid, threshold=threshold, duration=duration, delay=delay)
+    valid = REC.valid_records(REC.decode_transactions(records, fields=VELOCITY_FIELDS))
+    return V.velocity_rule(valid.select("user_id", "timestamp"), threshold=threshold, duration=duration, delay=delay)
 
 
 def alerts_stream(

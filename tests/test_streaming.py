@@ -172,8 +172,22 @@ def test_monitor_stream_matches_batch(spark):
 
 def test_one_field_route_agrees_with_full_decode(spark):
     msgs = spark.read.parquet(f"{tables_dir('odd')}/tx_messages.parquet")
-    routed = msgs.select(M.dead_letter_route(REC.message_text(F.col("value"))).alias("dlq"))
-    assert routed.where("dlq").count() == REC.rejected_records(REC.decode_transactions(msgs)).count()
+    from collections import Counter
+
+    routed = [r.raw_value for r in REC.rejected_messages(msgs).collect()]
+    full = [r.raw_value for r in REC.rejected_records(REC.decode_transactions(msgs)).collect()]
+    assert Counter(routed) == Counter(full)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_field_subset_decodes_like_the_full_parse(spark, scale):
+    from conftest import comparable_spark_rows
+
+    msgs = spark.read.parquet(f"{tables_dir(scale)}/tx_messages.parquet")
+    names = ["transaction_id", "user_id", "timestamp", "amount"]
+    part = REC.decode_transactions(msgs, fields=names).select(*names)
+    full = REC.decode_transactions(msgs).select(*names)
+    assert comparable_spark_rows(part) == comparable_spark_rows(full)
 
 
 def test_schema_evolution_reads_widened_table(spark):
