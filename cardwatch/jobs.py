@@ -127,6 +127,13 @@ def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.score_transactions(valid_records(spark, tables_dir))
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed messages that arrived more than the watermark delay after their event time."""
+    messages = _messages(spark, tables_dir).withColumnRenamed("timestamp", "arrived_at")
+    decoded = REC.decode_transactions(messages, keep=["arrived_at"], fields=Q.VELOCITY_FIELDS)
+    return V.late_arrivals(decoded)
+
+
 def velocity_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Velocity windows straight from the landed topic, over valid messages only."""
     decoded = REC.decode_transactions(_messages(spark, tables_dir), fields=Q.VELOCITY_FIELDS)
@@ -378,6 +385,12 @@ def _load_shape(spark: SparkSession, tables_dir: str, table: str, time_column: s
     return stats["n"], {"start": lo, "end": hi}
 
 
+def synthetic_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many synthetic user profiles as the profile table holds rows."""
+    n = read_table(spark, tables_dir, "user_profiles").count()
+    return SY.synthetic_profiles(spark, n, LOAD_SEED).drop("profile_index")
+
+
 def synthetic_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As many synthetic transactions as the stored table holds, from 100 synthetic users."""
     n, span = _load_shape(spark, tables_dir, "card_txns", "timestamp")

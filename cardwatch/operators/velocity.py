@@ -67,6 +67,30 @@ def velocity_rule(
     return counts.where(F.col("transaction_count") > F.lit(int(threshold))).select(*S.VELOCITY_COLUMNS)
 
 
+def late_arrivals(decoded: DataFrame, delay: str = S.DEFAULT_WATERMARK_DELAY) -> DataFrame:
+    """Valid messages that reached the topic more than ``delay`` after their event time.
+
+    These are the rows a streaming velocity count may drop once the watermark has passed
+    their window; the per-row outputs still see them. Needs the broker ``arrived_at`` time
+    next to the decoded fields. Rows without an event time are not late: they fall in no
+    window at all.
+    """
+    lag = F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("timestamp"))
+    limit = F.expr(f"unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {delay})")
+    return (
+        decoded.where(F.col("transaction_id").isNotNull() & F.col("timestamp").isNotNull())
+        .withColumn("_lag", lag)
+        .where(F.col("_lag") > limit)
+        .select(
+            "transaction_id",
+            "user_id",
+            F.col("timestamp").alias("event_time"),
+            "arrived_at",
+            (F.col("_lag") / F.lit(1_000_000.0)).alias("lag_seconds"),
+        )
+    )
+
+
 # Reference query: per-user counts in 5-minute epoch-aligned buckets over card_txns (DuckDB SQL).
 WINDOWED_COUNT_SQL = """
 SELECT user_id,

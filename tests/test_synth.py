@@ -78,3 +78,11 @@ def test_generated_messages_decode_to_their_users(spark):
         assert obj["user_id"] == r.key and r.key in users
         assert re.match(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}$", obj["transaction_id"])
     assert decoded.where(F.col("transaction_id").isNull()).count() == 0
+
+
+def test_synthetic_profiles_job_follows_the_profile_table(spark):
+    folder = tables_dir("sf0.01")
+    profiles = jobs.synthetic_profiles(spark, folder)
+    assert profiles.columns == ["user_id", "home_country", "avg_amount"]
+    assert profiles.count() == spark.read.parquet(f"{folder}/user_profiles.parquet").count()
+    assert profiles.select("user_id").distinct().count() == profiles.count()

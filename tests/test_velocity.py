@@ -77,3 +77,16 @@ def test_threshold_and_duration_parameters(spark):
     df = spark.createDataFrame(_rows("U", SIX), SCHEMA)
     assert V.velocity_rule(df, threshold=6).count() == 0
     assert V.velocity_rule(df, threshold=1, duration="2 minutes").count() == 3
+
+
+def test_late_arrivals(spark):
+    rows = [
+        ("a", "u", _t(10, 0), _t(10, 10)),
+        ("b", "u", _t(10, 0), _t(10, 10, 1)),
+        ("c", "u", None, _t(12, 0)),
+        (None, "u", _t(9, 0), _t(12, 0)),
+        ("d", None, _t(8, 0), _t(9, 0)),
+    ]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, timestamp timestamp, arrived_at timestamp")
+    got = {(r.transaction_id, r.lag_seconds) for r in V.late_arrivals(df).collect()}
+    assert got == {("b", 601.0), ("d", 3600.0)}
