@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,10 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_area(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of a job."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def scan_partitions(df: DataFrame) -> int:

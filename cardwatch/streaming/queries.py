@@ -77,9 +77,7 @@ def alerts_stream(
     valid = REC.valid_records(REC.decode_transactions(records))
     rules = R.default_rules(threshold, countries, multiplier)
     scored = R.apply_rules(valid, rules)
-    velocity = V.velocity_rule(
-        valid.select("user_id", "timestamp"), threshold=velocity_threshold, duration=duration, delay=delay
-    )
+    velocity = velocity_stream(records, velocity_threshold, duration, delay)
     return A.unified_alerts(scored, velocity, rules)
 
 
