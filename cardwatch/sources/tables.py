@@ -43,9 +43,17 @@ def append_stream(
     return writer.start(path)
 
 
-def append_batch(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Append a bounded frame to the table at ``path``; added columns widen the table."""
-    writer = df.write.format(format).mode("append")
+def append_batch(
+    df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = (), mode: str = "append"
+) -> None:
+    """Append a bounded frame to the table at ``path``; added columns widen the table.
+
+    ``mode="overwrite"`` replaces the table instead, which makes a re-run after a failure
+    idempotent.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    writer = df.write.format(format).mode(mode)
     if format == "delta":
         writer = writer.option("mergeSchema", "true")
     if partition_by:
