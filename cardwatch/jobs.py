@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
-
 from cardwatch.operators import alerts as A
 from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
@@ -97,7 +96,6 @@ def velocity_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.velocity_rule(_card_txns(spark, tables_dir))
 
 
-
 # Landed messages: decoding and routing.
 
 
@@ -202,7 +200,7 @@ def _landed_stream(spark: SparkSession, tables_dir: str, checkpoint: str) -> Dat
 
 def _card_txns_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{tables_dir.rstrip('/')}/card_txns.parquet"
-    return spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP._file_source_path(path))
+    return spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP.stream_path(path))
 
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:

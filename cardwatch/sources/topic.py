@@ -44,8 +44,8 @@ class Topic:
             raise ValueError("a file-backed topic needs a path")
 
 
-def _file_source_path(path: str) -> str:
-    """The file stream source needs a folder or a glob; a single file becomes a one-match glob."""
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: a folder as is; a single file as a one-match glob."""
     if path.endswith(".parquet"):
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -93,7 +93,7 @@ def read_stream(
     reader = spark.readStream.schema(S.TOPIC_SCHEMA).option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.options(**topic.options).parquet(_file_source_path(topic.path))
+    records = reader.options(**topic.options).parquet(stream_path(topic.path))
     if start == "latest":
         if checkpoint is None:
             raise ValueError("start='latest' on a file-backed topic needs the query's checkpoint path")
@@ -115,7 +115,7 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
             .options(**topic.options)
             .load()
         )
-    return spark.read.schema(S.TOPIC_SCHEMA).parquet(_file_source_path(topic.path))
+    return spark.read.schema(S.TOPIC_SCHEMA).parquet(stream_path(topic.path))
 
 
 def partition_for(key: Column, value: Column, partitions: int) -> Column:
