@@ -295,17 +295,14 @@ def fraud_monitor_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four monitoring queries over the landed topic read as a stream; row count per output."""
     outputs, checkpoints = _monitor_layout(work_area(spark, "fraud_monitor_stream"))
-    queries = M.start_stream(
+    return M.run_stream_bounded(
         spark,
         _landed_topic(tables_dir),
         outputs,
         checkpoints,
-        start="earliest",
-        trigger=BOUNDED,
         min_partitions=_decode_partitions(spark, tables_dir),
+        chain=True,
     )
-    Q.drain(*queries.values())
-    return M.output_counts(spark, outputs)
 
 
 def _run_one(spark: SparkSession, tables_dir: str, name: str, build, sink: str = "table") -> str:

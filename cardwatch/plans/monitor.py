@@ -6,8 +6,12 @@ Two ways to run it over the same operators:
   decode of every message happens once, for the scored ``transactions`` table; the
   dead-letter branch routes with a one-field parse; velocity windows and alerts are then
   computed from the written table, reading only the columns they need.
-* :func:`start_stream` starts four independent streaming queries on the live topic, one
-  checkpoint each, so each output recovers on its own after a failure or restart.
+* :func:`start_stream` starts four streaming queries, one checkpoint each, so each output
+  recovers on its own after a failure or restart. By default every query subscribes to
+  the topic itself. With ``chain=True`` only the scored-transactions and dead-letter
+  queries read the topic; the velocity and alert queries stream from the scored table,
+  so each message is JSON-decoded once (the table acts as the refined layer that
+  downstream queries consume).
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schema as S
@@ -131,6 +136,21 @@ def output_counts(spark: SparkSession, outputs: Outputs) -> DataFrame:
     return counts
 
 
+SCORED_SCHEMA = T.StructType(
+    list(S.TRANSACTION_SCHEMA.fields)
+    + [T.StructField(S.RAW_VALUE, T.StringType())]
+    + [
+        T.StructField(name, T.BooleanType() if name.endswith("_flag") else T.StringType())
+        for name in S.RULE_COLUMNS
+    ]
+)
+
+
+def scored_table_stream(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """The scored transactions table read as a stream of its committed appends."""
+    return spark.readStream.format(outputs.format).schema(SCORED_SCHEMA).load(outputs.transactions)
+
+
 def start_stream(
     spark: SparkSession,
     source: TP.Topic,
@@ -141,14 +161,38 @@ def start_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    chain: bool = False,
 ) -> dict[str, StreamingQuery]:
-    """Start the four monitoring queries, each with its own source subscription and checkpoint."""
+    """Start the four monitoring queries, each with its own checkpoint.
+
+    With ``chain=True`` the velocity and alert queries read the scored table instead of
+    the topic; start them with :func:`start_downstream` once the table exists (bounded
+    runs: after the upstream queries have drained).
+    """
     checkpoints.validate()
 
     def records(checkpoint: str) -> DataFrame:
         return TP.read_stream(spark, source, start, checkpoint, max_files_per_trigger, min_partitions)
 
     p = params
+    if chain:
+        return {
+            "transactions": TB.append_stream(
+                Q.scored_stream(
+                    records(checkpoints.transactions), p.amount_threshold, p.risk_countries, p.spike_multiplier
+                ),
+                outputs.transactions,
+                checkpoints.transactions,
+                outputs.format,
+                trigger=trigger,
+            ),
+            "transactions_dlq": TP.publish_stream(
+                Q.dead_letter_stream(records(checkpoints.dead_letters)),
+                outputs.dead_letters,
+                checkpoints.dead_letters,
+                trigger=trigger,
+            ),
+        }
     queries = {
         "transactions": TB.append_stream(
             Q.scored_stream(records(checkpoints.transactions), p.amount_threshold, p.risk_countries, p.spike_multiplier),
@@ -191,6 +235,71 @@ def start_stream(
     return queries
 
 
+def start_downstream(
+    spark: SparkSession,
+    outputs: Outputs,
+    checkpoints: Checkpoints,
+    params: Parameters = Parameters(),
+    trigger: dict | None = None,
+) -> dict[str, StreamingQuery]:
+    """Velocity and alert queries streaming from the scored table (the chained layout)."""
+    checkpoints.validate()
+    p = params
+    rules = p.rules()
+
+    def velocity(scored: DataFrame) -> DataFrame:
+        return V.velocity_rule(
+            scored.select("user_id", "timestamp"),
+            threshold=p.velocity_threshold,
+            duration=p.velocity_window,
+            delay=p.watermark_delay,
+        )
+
+    scored_for_alerts = scored_table_stream(spark, outputs)
+    alerts = A.unified_alerts(
+        scored_for_alerts.select("transaction_id", "user_id", *[r.flag_column for r in rules]),
+        velocity(scored_table_stream(spark, outputs)),
+        rules,
+    )
+    return {
+        "velocity_alerts": TB.append_stream(
+            velocity(scored_table_stream(spark, outputs)),
+            outputs.velocity_alerts,
+            checkpoints.velocity_alerts,
+            outputs.format,
+            trigger=trigger,
+        ),
+        "unified_alerts": TB.append_stream(
+            alerts, outputs.unified_alerts, checkpoints.unified_alerts, outputs.format, trigger=trigger
+        ),
+    }
+
+
+def run_stream_bounded(
+    spark: SparkSession,
+    source: TP.Topic,
+    outputs: Outputs,
+    checkpoints: Checkpoints,
+    params: Parameters = Parameters(),
+    start: str = "earliest",
+    min_partitions: int | None = None,
+    chain: bool = True,
+) -> DataFrame:
+    """Process what the topic holds with the streaming queries and stop; row count per output.
+
+    Chained, the topic queries drain first and the table-fed queries then drain in turn;
+    restarting on the same checkpoints continues where each query stopped.
+    """
+    bounded = {"availableNow": True}
+    first = start_stream(
+        spark, source, outputs, checkpoints, params, start, bounded, min_partitions=min_partitions, chain=chain
+    )
+    Q.drain(*first.values())
+    if chain:
+        Q.drain(*start_downstream(spark, outputs, checkpoints, params, bounded).values())
+    return output_counts(spark, outputs)
+
+
 def await_any(spark: SparkSession) -> None:
     """Block until any monitoring query stops, as a long-running service does."""
     spark.streams.awaitAnyTermination()

@@ -258,3 +258,26 @@ def test_batch_monitor_rerun_in_overwrite_mode_is_idempotent(spark, scratch):
     first = {r.output: r.row_count for r in M.run_batch(spark, msgs, outputs, mode="overwrite").collect()}
     again = {r.output: r.row_count for r in M.run_batch(spark, msgs, outputs, mode="overwrite").collect()}
     assert first == again and first["transactions"] > 0
+
+
+@pytest.mark.parametrize("chain", [False, True])
+def test_stream_layouts_agree(spark, scratch, chain):
+    folder = tables_dir("sf0.01")
+    outputs = M.Outputs(
+        transactions=f"{scratch}/t",
+        velocity_alerts=f"{scratch}/v",
+        unified_alerts=f"{scratch}/u",
+        dead_letters=TP.Topic(name="dlq", format="files", path=f"{scratch}/dlq"),
+    )
+    checkpoints = M.Checkpoints(f"{scratch}/c1", f"{scratch}/c2", f"{scratch}/c3", f"{scratch}/c4")
+    topic = TP.Topic(format="files", path=f"{folder}/tx_messages.parquet")
+    got = {r.output: r.row_count for r in M.run_stream_bounded(spark, topic, outputs, checkpoints, chain=chain).collect()}
+    batch = {r.output: r.row_count for r in jobs.fraud_monitor_batch(spark, folder).collect()}
+    assert got["transactions"] == batch["transactions"]
+    assert got["transactions_dlq"] == batch["transactions_dlq"]
+    assert got["velocity_alerts"] <= batch["velocity_alerts"]
+    per_row = batch["unified_alerts"] - batch["velocity_alerts"]
+    assert got["unified_alerts"] == per_row + got["velocity_alerts"]
+    windows = TB.read_table(spark, outputs.velocity_alerts)
+    latest = TB.read_table(spark, outputs.transactions).agg(F.max("timestamp")).collect()[0][0]
+    assert windows.where(F.col("window_end") > F.lit(latest - dt.timedelta(minutes=10))).count() == 0
