@@ -289,3 +289,22 @@ def test_conform_defaults_and_violations(spark):
 def test_conform_matches_reference_sql(spark, scale):
     folder = tables_dir(scale)
     assert assert_same_rows(jobs.conform_transactions(spark, folder), REC.CONFORMED_TRANSACTIONS_SQL, folder) > 0
+
+
+# Made-up message texts: JSON-like fragments, junk and mixed quoting.
+_fragments = st.sampled_from(
+    ['{"transaction_id":"a"}', '{"transaction_id":null}', "{}", "[", "]", '"', "'", "null", "x", ",", ":",
+     '{"amount":1}', "{'transaction_id':'b'}", " ", "\\u0000", "é", '{"transaction_id":7}']
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), st.lists(_fragments, max_size=4).map("".join)), min_size=1, max_size=30))
+def test_valid_and_rejected_partition_any_input(spark, texts):
+    df = spark.createDataFrame([(None if t is None else t.encode(),) for t in texts], "value binary")
+    decoded = REC.decode_transactions(df)
+    valid = REC.valid_records(decoded).count()
+    rejected = REC.rejected_records(decoded).count()
+    routed = REC.rejected_messages(df).count()
+    assert valid + rejected == len(texts)
+    assert routed == rejected

@@ -281,3 +281,14 @@ def test_stream_layouts_agree(spark, scratch, chain):
     windows = TB.read_table(spark, outputs.velocity_alerts)
     latest = TB.read_table(spark, outputs.transactions).agg(F.max("timestamp")).collect()[0][0]
     assert windows.where(F.col("window_end") > F.lit(latest - dt.timedelta(minutes=10))).count() == 0
+
+
+def test_kafka_transport_is_requested_with_its_options(spark):
+    topic = TP.Topic(name="transactions", format="kafka", options={"kafka.bootstrap.servers": "broker:9092"})
+    with pytest.raises(Exception) as failure:
+        TP.read_stream(spark, topic, start="latest")
+    assert "kafka" in str(failure.value).lower()
+    records = spark.createDataFrame([("k", "v")], "key string, value string")
+    with pytest.raises(Exception) as failure:
+        TP.publish(records, topic)
+    assert "kafka" in str(failure.value).lower()
