@@ -4,7 +4,8 @@ Every random draw is a hash of ``(seed, field, row id)``, so the same seed gives
 rows whatever the number of partitions or executors: ``spark.range`` spreads the ids over
 the cluster and each row computes its own draws. Users are drawn uniformly; amounts are
 normal around the user's average with a 30% spread, rounded to cents and at least 1.0;
-cities come from the country/city table, held per country as a small broadcast lookup.
+cities come from the country/city table, held per country as a lookup that is broadcast
+when its row count allows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from cardwatch import schema as S
 TWO_POW_53 = float(2**53)
 # Largest profile count joined to generated transactions by broadcast.
 MAX_BROADCAST_PROFILES = 2_000_000
+# Largest country/city table (rows) whose per-country city lists are broadcast.
+MAX_BROADCAST_CITY_ROWS = 1_000_000
 
 
 def uniform(seed: int, field: str, row_id: Column) -> Column:
@@ -104,8 +107,10 @@ def synthetic_transactions(
     cities = country_cities.groupBy(F.col("country").alias("home_country")).agg(
         F.array_sort(F.collect_list("city")).alias("cities")
     )
-    # One row per country code: a few hundred rows at most, so always broadcast.
-    joined = draws.join(prof, "profile_index").join(F.broadcast(cities), "home_country", "left")
+    # One row per country; broadcast when the table's row count bounds it.
+    if country_cities.count() <= MAX_BROADCAST_CITY_ROWS:
+        cities = F.broadcast(cities)
+    joined = draws.join(prof, "profile_index").join(cities, "home_country", "left")
     avg = F.col("avg_amount")
     amount = F.greatest(F.lit(1.0), F.round(avg + F.col("z") * F.lit(0.3) * avg, 2))
     return joined.select(
