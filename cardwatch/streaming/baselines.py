@@ -29,7 +29,7 @@ from cardwatch.operators.profiles import usable_amount
 
 BASELINE_COLUMNS = ["user_id", "txn_count", "avg_amount"]
 HISTORY_SCHEMA = (
-    "transaction_id string, user_id string, timestamp timestamp, amount_text string, "
+    "transaction_id string, user_id string, event_us long, amount_text string, "
     "history_avg_amount double, history_spike_flag boolean"
 )
 HISTORY_STATE_SCHEMA = "count long, total double"
@@ -78,22 +78,23 @@ def _score_user_batch(
 ) -> Iterator[pd.DataFrame]:
     """Running-mean scoring of one user's rows in one micro-batch.
 
-    Amounts travel as their exact text so that null and NaN stay distinct through pandas.
+    Amounts travel as their exact text so that null and NaN stay distinct through pandas,
+    and event times as epoch microseconds so no time zone is involved.
     """
     count, total = state.get if state.exists else (0, 0.0)
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values("timestamp", kind="stable", na_position="last").reset_index(drop=True)
+    rows = rows.sort_values("event_us", kind="stable", na_position="last").reset_index(drop=True)
     is_null = rows["amount_text"].isna()
     amount = pd.to_numeric(rows["amount_text"], errors="coerce").astype("float64")
-    has_time = rows["timestamp"].notna()
+    has_time = rows["event_us"].notna()
     usable = ~is_null & ~np.isnan(amount) & has_time
     c = usable.astype("int64")
     s = amount.where(usable, 0.0)
-    per_time = pd.DataFrame({"t": rows["timestamp"], "c": c, "s": s})[has_time].groupby("t", sort=True).sum()
+    per_time = pd.DataFrame({"t": rows["event_us"], "c": c, "s": s})[has_time].groupby("t", sort=True).sum()
     before_c = per_time["c"].cumsum().shift(fill_value=0) + count
     before_s = per_time["s"].cumsum().shift(fill_value=0.0) + total
-    prior_c = rows["timestamp"].map(before_c).where(has_time)
-    prior_s = rows["timestamp"].map(before_s).where(has_time)
+    prior_c = rows["event_us"].map(before_c).where(has_time)
+    prior_s = rows["event_us"].map(before_s).where(has_time)
     history = (prior_s / prior_c).where(prior_c > 0)
     fires = np.isnan(amount) | (amount > history * multiplier)
     flag = history.notna() & ~is_null & fires
@@ -102,7 +103,7 @@ def _score_user_batch(
         {
             "transaction_id": rows["transaction_id"],
             "user_id": rows["user_id"],
-            "timestamp": rows["timestamp"],
+            "event_us": rows["event_us"],
             "amount_text": rows["amount_text"],
             "history_avg_amount": history.astype("float64"),
             "history_spike_flag": flag.astype(bool),
@@ -119,13 +120,18 @@ def history_spike_stream(valid: DataFrame, multiplier: float = S.DEFAULT_SPIKE_M
 
     keyed = (
         cols.where(F.col("user_id").isNotNull())
-        .select("transaction_id", "user_id", "timestamp", F.col("amount").cast("string").alias("amount_text"))
+        .select(
+            "transaction_id",
+            "user_id",
+            F.unix_micros("timestamp").alias("event_us"),
+            F.col("amount").cast("string").alias("amount_text"),
+        )
         .groupBy("user_id")
         .applyInPandasWithState(score, HISTORY_SCHEMA, HISTORY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         .select(
             "transaction_id",
             "user_id",
-            "timestamp",
+            F.timestamp_micros("event_us").alias("timestamp"),
             F.col("amount_text").cast("double").alias("amount"),
             "history_avg_amount",
             "history_spike_flag",
