@@ -15,10 +15,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cardwatch import schema as S
 from cardwatch.operators.profiles import usable_amount
 
+# The state function runs in Python workers; ship this module's code with the tasks so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BASELINE_COLUMNS = ["user_id", "txn_count", "avg_amount"]
 HISTORY_SCHEMA = (
     "transaction_id string, user_id string, event_us long, amount_text string, "
