@@ -133,13 +133,13 @@ def dead_letter_envelope(rejected: DataFrame, clock: _dt.datetime | None = None)
     return rejected.select(F.to_json(envelope, ENVELOPE_OPTIONS).alias("value"))
 
 
-def transaction_json(order: Sequence[str] | None = None) -> Column:
+def transaction_json() -> Column:
     """JSON text of the 12 fields with explicit nulls; NaN and infinities as bare tokens.
 
     The two doubles lead the object so the token rewrite is anchored at its start and can
     never touch string content.
     """
-    order = list(order or (list(_DOUBLE_FIELDS) + [c for c in S.TRANSACTION_COLUMNS if c not in _DOUBLE_FIELDS]))
+    order = list(_DOUBLE_FIELDS) + [c for c in S.TRANSACTION_COLUMNS if c not in _DOUBLE_FIELDS]
     text = F.to_json(F.struct(*[F.col(c) for c in order]), ENCODE_OPTIONS)
     text = F.regexp_replace(text, rf'^\{{"amount":"({_SPECIAL_DOUBLES})"', r'{"amount":$1')
     return F.regexp_replace(text, rf'^(\{{"amount":[^,]*,"user_avg_amount":)"({_SPECIAL_DOUBLES})"', r"$1$2")
@@ -163,15 +163,12 @@ def conform_transactions(df: DataFrame) -> DataFrame:
     violations = F.array_compact(
         F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name in S.REQUIRED_FIELDS])
     )
+    defaulted = [
+        F.coalesce(F.col(c), F.lit(S.PRODUCER_DEFAULTS[c])).alias(c) if c in S.PRODUCER_DEFAULTS else F.col(c)
+        for c in S.TRANSACTION_COLUMNS
+    ]
     return df.select(
-        *[
-            F.coalesce(F.col(c), F.lit(0.0)).alias(c)
-            if c == "user_avg_amount"
-            else F.coalesce(F.col(c), F.lit(False)).alias(c)
-            if c == "is_fraud"
-            else F.col(c)
-            for c in S.TRANSACTION_COLUMNS
-        ],
+        *defaulted,
         violations.alias("violations"),
     ).select(*S.TRANSACTION_COLUMNS, (F.size("violations") == 0).alias("accepted"), "violations")
 

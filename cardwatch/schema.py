@@ -116,6 +116,9 @@ REQUIRED_FIELDS = (
     "timestamp",
 )
 
+# Producer contract: values given to missing optional fields.
+PRODUCER_DEFAULTS = {"user_avg_amount": 0.0, "is_fraud": False}
+
 # Values drawn by the synthetic generator.
 MERCHANT_CATEGORIES = (
     "grocery",
