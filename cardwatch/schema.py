@@ -103,7 +103,7 @@ DLQ_REASON = "parse_failed"
 DEFAULT_TOPIC = "transactions"
 DEFAULT_DLQ_TOPIC = "transactions_dlq"
 
-# Producer contract: fields that must be present, and defaults for the others.
+# Producer contract: fields that must be present.
 REQUIRED_FIELDS = (
     "transaction_id",
     "user_id",
