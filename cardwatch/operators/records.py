@@ -70,8 +70,12 @@ def lacks_transaction_id(text: Column) -> Column:
 
 
 def message_text(value: Column) -> Column:
-    """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD.
+
+    Valid text (nearly all of it) is only checked, not copied.
+    """
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(text))
 
 
 def decode_transactions(
