@@ -84,24 +84,19 @@ def run_batch(
     messages: DataFrame,
     outputs: Outputs,
     params: Parameters = Parameters(),
-    mode: str = "append",
 ) -> DataFrame:
     """Run the whole job once over bounded records; return each output's row count after the run.
 
-    ``mode="overwrite"`` replaces the outputs, so a run that failed half-way can simply be
-    run again; with the default ``"append"`` a re-run should target fresh paths.
+    Outputs are appended. Lost executors are recovered by Spark within the run; a run
+    whose driver failed part-way is repeated on fresh output paths.
     """
     rules = params.rules()
     decoded = REC.decode_transactions(messages)
     scored = R.apply_rules(REC.valid_records(decoded), rules)
-    TB.append_batch(scored, outputs.transactions, outputs.format, mode=mode)
+    TB.append_batch(scored, outputs.transactions, outputs.format)
 
     envelopes = REC.dead_letter_envelope(REC.rejected_messages(messages))
-    TP.publish(
-        envelopes.select(F.lit(None).cast("string").alias("key"), "value"),
-        outputs.dead_letters,
-        replace=mode == "overwrite",
-    )
+    TP.publish(envelopes.select(F.lit(None).cast("string").alias("key"), "value"), outputs.dead_letters)
 
     table = TB.read_table(spark, outputs.transactions, outputs.format)
     velocity = V.velocity_rule(
@@ -109,7 +104,7 @@ def run_batch(
         threshold=params.velocity_threshold,
         duration=params.velocity_window,
     )
-    TB.append_batch(velocity, outputs.velocity_alerts, outputs.format, mode=mode)
+    TB.append_batch(velocity, outputs.velocity_alerts, outputs.format)
 
     flags = ["transaction_id", "user_id"] + [r.flag_column for r in rules]
     alerts = A.unified_alerts(
@@ -117,7 +112,7 @@ def run_batch(
         TB.read_table(spark, outputs.velocity_alerts, outputs.format),
         rules,
     )
-    TB.append_batch(alerts, outputs.unified_alerts, outputs.format, mode=mode)
+    TB.append_batch(alerts, outputs.unified_alerts, outputs.format)
     return output_counts(spark, outputs)
 
 

@@ -143,12 +143,8 @@ def to_records(df: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
-def publish(df: DataFrame, topic: Topic, replace: bool = False) -> None:
-    """Publish a bounded frame of ``key, value`` records to the topic.
-
-    ``replace`` rewrites a file-backed topic instead of appending (a broker topic is
-    always appended to).
-    """
+def publish(df: DataFrame, topic: Topic) -> None:
+    """Publish a bounded frame of ``key, value`` records to the topic (appended)."""
     if topic.format == "kafka":
         (
             df.select("key", "value")
@@ -159,8 +155,7 @@ def publish(df: DataFrame, topic: Topic, replace: bool = False) -> None:
             .save()
         )
         return
-    mode = "overwrite" if replace else "append"
-    to_records(df, topic).write.mode(mode).partitionBy("partition").parquet(topic.path)
+    to_records(df, topic).write.mode("append").partitionBy("partition").parquet(topic.path)
 
 
 def publish_stream(

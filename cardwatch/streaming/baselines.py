@@ -3,8 +3,9 @@
 * :func:`start_user_baseline` keeps each user's count and mean of usable amounts as a
   streaming aggregation (state in the checkpoint). Every micro-batch appends the users it
   changed, tagged with the batch id, to a change table; the current baseline is the
-  latest change per user (:func:`current_baselines`). Batches are written idempotently,
-  one folder per batch id, so a replayed batch overwrites itself.
+  latest change per user (:func:`current_baselines`). Each batch goes to its own folder,
+  and a replayed batch whose folder was already written is skipped, so replays never
+  duplicate changes.
 * :func:`history_spike_stream` scores each arriving transaction against the running mean
   of the same user's earlier transactions, held per user in ``applyInPandasWithState``
   (a count and a sum, so state is constant per user). Within a micro-batch a user's rows
@@ -57,7 +58,7 @@ def start_user_baseline(
     """Keep per-user baselines as state; append each batch's changed users to ``changes_path``."""
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        batch.write.mode("ignore").parquet(f"{changes_path}/batch_id={batch_id}")
 
     writer = (
         baseline_updates(valid)

@@ -65,6 +65,7 @@ def test_stream_history_carries_state_across_batches(spark, scratch):
     t0 = dt.datetime(2025, 6, 2, 10, 0)
 
     def land(step, rows):
+        # Made-up transaction messages for this test.
         values = [
             (f'{{"transaction_id":"{tid}","user_id":"u","amount":{amt},"timestamp":"{(t0 + dt.timedelta(minutes=m)).isoformat(sep=" ")}"}}'.encode(),)
             for tid, amt, m in rows

@@ -104,6 +104,7 @@ def test_timestamp_forms(spark, text, expected):
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
+    # A made-up message with a deliberately invalid byte.
     df = spark.createDataFrame([(b'{"transaction_id":"a\xff"}',)], "value binary")
     row = REC.decode_transactions(df).collect()[0]
     assert row.transaction_id == "a�"

@@ -25,6 +25,7 @@ BOUNDED = {"availableNow": True}
 
 
 def _message(tid, user, when, amount=100.0):
+    """A made-up transaction message for these tests."""
     return json.dumps(
         {
             "transaction_id": tid,
@@ -246,20 +247,6 @@ def test_table_sink_keeps_every_row(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_batch_monitor_rerun_in_overwrite_mode_is_idempotent(spark, scratch):
-    folder = tables_dir("sf0.001")
-    outputs = M.Outputs(
-        transactions=f"{scratch}/t",
-        velocity_alerts=f"{scratch}/v",
-        unified_alerts=f"{scratch}/u",
-        dead_letters=TP.Topic(name="dlq", format="files", path=f"{scratch}/dlq"),
-    )
-    msgs = spark.read.parquet(f"{folder}/tx_messages.parquet")
-    first = {r.output: r.row_count for r in M.run_batch(spark, msgs, outputs, mode="overwrite").collect()}
-    again = {r.output: r.row_count for r in M.run_batch(spark, msgs, outputs, mode="overwrite").collect()}
-    assert first == again and first["transactions"] > 0
-
-
 @pytest.mark.parametrize("chain", [False, True])
 def test_stream_layouts_agree(spark, scratch, chain):
     folder = tables_dir("sf0.01")
