@@ -239,6 +239,23 @@ def partitioned_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_by_event_date(spark, f"{area}/table", S.TRANSACTION_SCHEMA)
 
 
+# Reference queries for the table sinks over card_txns (DuckDB SQL).
+TABLE_SINK_SQL = "SELECT * FROM card_txns"
+
+SCHEMA_EVOLUTION_SQL = """
+SELECT transaction_id, user_id, amount, currency, merchant_id, merchant_category, country, city,
+       "timestamp", CAST(NULL AS BOOLEAN) AS is_fraud, CAST(NULL AS VARCHAR) AS fraud_type,
+       CAST(NULL AS DOUBLE) AS user_avg_amount
+FROM card_txns
+UNION ALL
+SELECT * FROM card_txns
+"""
+
+PARTITIONED_TABLE_SINK_SQL = """
+SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM card_txns
+"""
+
+
 def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish dead-letter envelopes of the landed topic, as a stream, to a dead-letter topic."""
     area = work_area(spark, "dead_letter_sink")
