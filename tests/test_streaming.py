@@ -279,3 +279,14 @@ def test_kafka_transport_is_requested_with_its_options(spark):
     with pytest.raises(Exception) as failure:
         TP.publish(records, topic)
     assert "kafka" in str(failure.value).lower()
+
+
+def test_streaming_sink_partitions_by_event_date(spark, scratch):
+    folder = tables_dir("odd")
+    path = f"{folder}/card_txns.parquet"
+    stream = spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP.stream_path(path))
+    Q.drain(TB.stream_by_event_date(stream, f"{scratch}/table", f"{scratch}/cp", trigger=BOUNDED))
+    table = TB.read_by_event_date(spark, f"{scratch}/table", S.TRANSACTION_SCHEMA)
+    want = TB.with_event_date(spark.read.parquet(path))
+    assert table.count() == want.count()
+    assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
