@@ -23,6 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schema as S
 
+# Age limit of record files in a file-backed topic (effectively none).
+FILE_TOPIC_MAX_AGE = "36500d"
+
 # Producer settings of the monitoring contract: acknowledgement from all replicas, 3 retries.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
@@ -90,7 +93,13 @@ def read_stream(
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         return reader.options(**topic.options).load()
-    reader = spark.readStream.schema(S.TOPIC_SCHEMA).option("ignoreMissingFiles", "true")
+    # No record file is too old to read: the default age limit would skip landed files
+    # that carry old modification times.
+    reader = (
+        spark.readStream.schema(S.TOPIC_SCHEMA)
+        .option("ignoreMissingFiles", "true")
+        .option("maxFileAge", FILE_TOPIC_MAX_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.options(**topic.options).parquet(stream_path(topic.path))

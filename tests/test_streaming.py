@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import time
 
 import pytest
@@ -290,3 +291,26 @@ def test_streaming_sink_partitions_by_event_date(spark, scratch):
     want = TB.with_event_date(spark.read.parquet(path))
     assert table.count() == want.count()
     assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
+
+
+def test_old_record_files_are_still_read(spark, scratch):
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    checkpoint = f"{scratch}/checkpoint"
+    _land(spark, topic.path, 0, [_message("new", "u", _t(10, 0))])
+
+    def run():
+        records = TP.read_stream(spark, topic, start="earliest", checkpoint=checkpoint)
+        Q.drain(TB.append_stream(records, f"{scratch}/out", checkpoint, trigger=BOUNDED))
+
+    run()
+    _land(spark, f"{scratch}/late", 1, [_message("old", "u", _t(10, 1))])
+    import glob
+    import shutil
+
+    for f in glob.glob(f"{scratch}/late/*.parquet"):
+        target = f"{topic.path}/old-{os.path.basename(f)}"
+        shutil.copy(f, target)
+        os.utime(target, (0, 0))  # a landed file with a very old modification time
+    run()
+    got = sorted(json.loads(bytes(r.value))["transaction_id"] for r in TB.read_table(spark, f"{scratch}/out").collect())
+    assert got == ["new", "old"]
