@@ -6,6 +6,10 @@ the Kafka record shape (``key, value, topic, partition, offset, timestamp,
 timestampType``) stands in for the topic, which is how landed topics are stored and how
 this package runs where no broker is reachable. The same operators consume both.
 
+A file-backed topic should have one kind of writer: once a streaming publisher has
+written to a folder, readers follow its commit log and no longer see files that bounded
+publishes put there (Kafka and Delta have no such limit).
+
 Subscribing starts at the latest offset by default and does not fail when records were
 removed before they were read; a restarted query resumes from its checkpoint whatever
 the start option says. Publishing keys each record by user so that one user's records
