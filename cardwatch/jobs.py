@@ -239,7 +239,7 @@ def partitioned_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_by_event_date(spark, f"{area}/table", S.TRANSACTION_SCHEMA)
 
 
-# Reference queries for the table sinks over card_txns (DuckDB SQL).
+# Expected results for the table sinks over card_txns, as DuckDB SQL.
 TABLE_SINK_SQL = "SELECT * FROM card_txns"
 
 SCHEMA_EVOLUTION_SQL = """

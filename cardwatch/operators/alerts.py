@@ -127,7 +127,7 @@ def alert_rule_counts(alerts: DataFrame) -> DataFrame:
     )
 
 
-# Reference query: fired per-row rules of card_txns rows with two or more (DuckDB SQL).
+# Expected result, as DuckDB SQL: fired per-row rules of card_txns rows with two or more.
 MULTI_RULE_TRANSACTIONS_SQL = """
 WITH s AS (
   SELECT transaction_id, user_id,
@@ -142,7 +142,7 @@ SELECT transaction_id, user_id, rules, CAST(len(rules) AS INTEGER) AS n_rules
 FROM s WHERE len(rules) >= 2
 """
 
-# Reference query: alert totals per rule over card_txns at default parameters (DuckDB SQL).
+# Expected result, as DuckDB SQL: alert totals per rule over card_txns at default parameters.
 ALERT_RULE_COUNTS_SQL = """
 WITH a AS (
   SELECT transaction_id, user_id, 'high_amount' AS rule_name, 'HIGH' AS severity

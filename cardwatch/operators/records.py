@@ -184,7 +184,7 @@ def split_conformed(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-# Reference query: the producer contract over card_txns (DuckDB SQL).
+# Expected result, as DuckDB SQL: the producer contract over card_txns.
 CONFORMED_TRANSACTIONS_SQL = """
 WITH c AS (
   SELECT transaction_id, user_id, amount, currency, merchant_id, merchant_category, country,

@@ -113,7 +113,7 @@ def score_transactions(
     return apply_rules(df, default_rules(threshold, countries, multiplier))
 
 
-# Reference query for the scored table over ``card_txns`` at default parameters (DuckDB SQL).
+# Expected result for the scored table over ``card_txns`` at default parameters, as DuckDB SQL.
 SCORED_TRANSACTIONS_SQL = """
 SELECT transaction_id, user_id, amount, currency, merchant_id, merchant_category, country,
        city, "timestamp", is_fraud, fraud_type, user_avg_amount,

@@ -91,7 +91,7 @@ def late_arrivals(decoded: DataFrame, delay: str = S.DEFAULT_WATERMARK_DELAY) ->
     )
 
 
-# Reference query: per-user counts in 5-minute epoch-aligned buckets over card_txns (DuckDB SQL).
+# Expected result, as DuckDB SQL: per-user counts in 5-minute epoch-aligned buckets over card_txns.
 WINDOWED_COUNT_SQL = """
 SELECT user_id,
        to_timestamp((epoch_us("timestamp") // 300000000) * 300) AS window_start,

@@ -38,7 +38,7 @@ OUTPUT_NAMES = ("transactions", "transactions_dlq", "velocity_alerts", "unified_
 
 @dataclass(frozen=True)
 class Parameters:
-    """Rule parameters of the monitoring job, with the contract's defaults."""
+    """Rule parameters of the monitoring job, with the monitoring defaults."""
 
     amount_threshold: float = S.DEFAULT_AMOUNT_THRESHOLD
     risk_countries: Sequence[str] | None = None

@@ -119,7 +119,7 @@ def test_decode_parses_once(spark):
     assert sum(1 for line in plan.splitlines() if "from_json" in line) == 1
 
 
-# A strict, independent decoder of the contract for values that are plain JSON objects.
+# A strict, independent decoder of the decoding rules for values that are plain JSON objects.
 _PLAIN_TS = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
 _OFFSET_TS = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)$")
 
@@ -287,7 +287,7 @@ def test_conform_defaults_and_violations(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_conform_matches_reference_sql(spark, scale):
+def test_conform_matches_expected_sql(spark, scale):
     folder = tables_dir(scale)
     assert assert_same_rows(jobs.conform_transactions(spark, folder), REC.CONFORMED_TRANSACTIONS_SQL, folder) > 0
 
