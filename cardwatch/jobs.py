@@ -19,7 +19,7 @@ from cardwatch.operators import rules as R
 from cardwatch.operators import synth as SY
 from cardwatch.operators import velocity as V
 from cardwatch.plans import monitor as M
-from cardwatch.session import read_table, scan_partitions, spread, work_area
+from cardwatch.session import cores, read_table, scan_partitions, spread, work_area
 from cardwatch.sources import tables as TB
 from cardwatch.sources import topic as TP
 from cardwatch.streaming import baselines as BL
@@ -183,9 +183,11 @@ def _landed_topic(tables_dir: str) -> TP.Topic:
 
 def _decode_partitions(spark: SparkSession, tables_dir: str) -> int | None:
     """Tasks per micro-batch for decoding the landed topic: the cores, if its scan is narrower."""
-    cores = spark.sparkContext.defaultParallelism
-    landed = read_table(spark, tables_dir, "tx_messages")
-    return cores if scan_partitions(landed) < cores else None
+    slots = cores(spark)
+    scanned = scan_partitions(read_table(spark, tables_dir, "tx_messages"))
+    if slots is None or scanned is None:
+        return None
+    return slots if scanned < slots else None
 
 
 def _landed_stream(spark: SparkSession, tables_dir: str, checkpoint: str) -> DataFrame:

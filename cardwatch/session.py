@@ -14,13 +14,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext where the session has one (not with Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Where the session names none, as in local tests, a fresh folder is made and set as
     the session's checkpoint folder so later calls agree.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
@@ -28,14 +41,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cores(spark: SparkSession) -> int | None:
+    """Task slots of the cluster, where the session can tell."""
+    sc = _context(spark)
+    return None if sc is None else sc.defaultParallelism
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def scan_partitions(df: DataFrame) -> int:
-    """Number of partitions a bounded frame is read in (planning only, no job)."""
-    return df.rdd.getNumPartitions()
+def scan_partitions(df: DataFrame) -> int | None:
+    """Number of partitions a bounded frame is read in (planning only, no job), if known."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
 
 
 def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
@@ -46,8 +68,8 @@ def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> Dat
     many partitions as there are cores are returned unchanged, so large inputs are never
     shuffled for this. ``keys`` should spread rows evenly (e.g. topic partition and offset).
     """
-    spark = df.sparkSession
-    target = partitions or spark.sparkContext.defaultParallelism
-    if scan_partitions(df) >= target:
+    target = partitions or cores(df.sparkSession)
+    current = scan_partitions(df)
+    if target is None or current is None or current >= target:
         return df
     return df.repartition(target, *[F.col(k) for k in keys])
