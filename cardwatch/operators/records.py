@@ -102,9 +102,16 @@ def decode_transactions(
 
 
 def rejected_messages(messages: DataFrame, value_column: str = "value") -> DataFrame:
-    """``raw_value`` of messages without a transaction id, routed by a one-field parse."""
+    """``raw_value`` of messages without a transaction id, routed by a one-field parse.
+
+    As in :func:`decode_transactions`, the route is expanded through a one-element
+    ``inline`` so the filter stays where the parse is, after any repartitioning of the
+    input, instead of being pushed below it.
+    """
     text = messages.select(message_text(F.col(value_column)).alias(S.RAW_VALUE))
-    return text.where(lacks_transaction_id(F.col(S.RAW_VALUE)))
+    routed = text.select(S.RAW_VALUE, lacks_transaction_id(F.col(S.RAW_VALUE)).alias("_rejected"))
+    fenced = routed.select(F.inline(F.array(F.struct(S.RAW_VALUE, "_rejected"))))
+    return fenced.where(F.col("_rejected")).select(S.RAW_VALUE)
 
 
 def decode_values(df: DataFrame, text_column: str, into: str = "decoded") -> DataFrame:
