@@ -17,6 +17,7 @@ Two ways to run it over the same operators:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,13 @@ class Checkpoints:
                     raise ValueError(f"streaming outputs may not share a checkpoint: {a!r} and {b!r}")
 
 
+def _concurrently(*steps) -> None:
+    """Run independent Spark jobs from separate threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def run_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -87,16 +95,24 @@ def run_batch(
 ) -> DataFrame:
     """Run the whole job once over bounded records; return each output's row count after the run.
 
+    Two phases of independent jobs, each pair submitted concurrently: the scored table and
+    the dead letters (both from the messages), then the velocity and alert tables (both
+    from the written scored table, reading only the columns they need).
+
     Outputs are appended. Lost executors are recovered by Spark within the run; a run
     whose driver failed part-way is repeated on fresh output paths.
     """
     rules = params.rules()
-    decoded = REC.decode_transactions(messages)
-    scored = R.apply_rules(REC.valid_records(decoded), rules)
-    TB.append_batch(scored, outputs.transactions, outputs.format)
 
-    envelopes = REC.dead_letter_envelope(REC.rejected_messages(messages))
-    TP.publish(envelopes.select(F.lit(None).cast("string").alias("key"), "value"), outputs.dead_letters)
+    def scored() -> None:
+        decoded = REC.decode_transactions(messages)
+        TB.append_batch(R.apply_rules(REC.valid_records(decoded), rules), outputs.transactions, outputs.format)
+
+    def dead_letters() -> None:
+        envelopes = REC.dead_letter_envelope(REC.rejected_messages(messages))
+        TP.publish(envelopes.select(F.lit(None).cast("string").alias("key"), "value"), outputs.dead_letters)
+
+    _concurrently(scored, dead_letters)
 
     table = TB.read_table(spark, outputs.transactions, outputs.format)
     velocity = V.velocity_rule(
@@ -104,15 +120,12 @@ def run_batch(
         threshold=params.velocity_threshold,
         duration=params.velocity_window,
     )
-    TB.append_batch(velocity, outputs.velocity_alerts, outputs.format)
-
     flags = ["transaction_id", "user_id"] + [r.flag_column for r in rules]
-    alerts = A.unified_alerts(
-        table.select(*flags),
-        TB.read_table(spark, outputs.velocity_alerts, outputs.format),
-        rules,
+    alerts = A.unified_alerts(table.select(*flags), velocity, rules)
+    _concurrently(
+        lambda: TB.append_batch(velocity, outputs.velocity_alerts, outputs.format),
+        lambda: TB.append_batch(alerts, outputs.unified_alerts, outputs.format),
     )
-    TB.append_batch(alerts, outputs.unified_alerts, outputs.format)
     return output_counts(spark, outputs)
 
 
