@@ -144,16 +144,23 @@ def dead_letter_envelope(rejected: DataFrame, clock: _dt.datetime | None = None)
     return rejected.select(F.to_json(envelope, ENVELOPE_OPTIONS).alias("value"))
 
 
+def _non_finite(column: str) -> Column:
+    value = F.col(column)
+    return F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+
+
 def transaction_json() -> Column:
     """JSON text of the 12 fields with explicit nulls; NaN and infinities as bare tokens.
 
     The two doubles lead the object so the token rewrite is anchored at its start and can
-    never touch string content.
+    never touch string content; it runs only on rows with a non-finite amount or baseline.
     """
     order = list(_DOUBLE_FIELDS) + [c for c in S.TRANSACTION_COLUMNS if c not in _DOUBLE_FIELDS]
     text = F.to_json(F.struct(*[F.col(c) for c in order]), ENCODE_OPTIONS)
-    text = F.regexp_replace(text, rf'^\{{"amount":"({_SPECIAL_DOUBLES})"', r'{"amount":$1')
-    return F.regexp_replace(text, rf'^(\{{"amount":[^,]*,"user_avg_amount":)"({_SPECIAL_DOUBLES})"', r"$1$2")
+    fixed = F.regexp_replace(text, rf'^\{{"amount":"({_SPECIAL_DOUBLES})"', r'{"amount":$1')
+    fixed = F.regexp_replace(fixed, rf'^(\{{"amount":[^,]*,"user_avg_amount":)"({_SPECIAL_DOUBLES})"', r"$1$2")
+    needs_fix = F.coalesce(_non_finite("amount") | _non_finite("user_avg_amount"), F.lit(False))
+    return F.when(needs_fix, fixed).otherwise(text)
 
 
 def encode_transactions(df: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
