@@ -314,3 +314,18 @@ def test_old_record_files_are_still_read(spark, scratch):
     run()
     got = sorted(json.loads(bytes(r.value))["transaction_id"] for r in TB.read_table(spark, f"{scratch}/out").collect())
     assert got == ["new", "old"]
+
+
+def test_keyed_publish_from_a_stream(spark, scratch):
+    folder = tables_dir("odd")
+    path = f"{folder}/card_txns.parquet"
+    stream = spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP.stream_path(path))
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    Q.drain(TP.publish_stream(REC.encode_transactions(stream), topic, f"{scratch}/cp", trigger=BOUNDED))
+    published = TP.read_back(spark, topic)
+    per_key = published.where(F.col("key").isNotNull()).groupBy("key").agg(F.countDistinct("partition").alias("n"))
+    assert per_key.where("n > 1").count() == 0
+    encoded = REC.encode_transactions(spark.read.parquet(path))
+    from collections import Counter
+
+    assert Counter(map(tuple, published.select("key", "value").collect())) == Counter(map(tuple, encoded.collect()))
