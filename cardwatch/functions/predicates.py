@@ -24,8 +24,3 @@ def null_safe_in(value: Column, codes: Iterable[str]) -> Column:
     if not codes:
         return F.lit(False)
     return F.coalesce(value.isin(codes), F.lit(False))
-
-
-def flag_and_reason(predicate: Column, reason: str) -> tuple[Column, Column]:
-    """The flag column and its reason: the text when flagged, else null."""
-    return predicate, F.when(predicate, F.lit(reason))
