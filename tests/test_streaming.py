@@ -329,3 +329,28 @@ def test_keyed_publish_from_a_stream(spark, scratch):
     from collections import Counter
 
     assert Counter(map(tuple, published.select("key", "value").collect())) == Counter(map(tuple, encoded.collect()))
+
+
+def test_monitor_resumes_all_outputs_from_checkpoints(spark, scratch):
+    folder = tables_dir("sf0.001")
+    msgs = spark.read.parquet(f"{folder}/tx_messages.parquet")
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    outputs = M.Outputs(
+        transactions=f"{scratch}/t",
+        velocity_alerts=f"{scratch}/v",
+        unified_alerts=f"{scratch}/u",
+        dead_letters=TP.Topic(name="dlq", format="files", path=f"{scratch}/dlq"),
+    )
+    checkpoints = M.Checkpoints(f"{scratch}/c1", f"{scratch}/c2", f"{scratch}/c3", f"{scratch}/c4")
+    msgs.where("partition % 2 = 0").write.parquet(topic.path)
+    M.run_stream_bounded(spark, topic, outputs, checkpoints)
+    msgs.where("partition % 2 = 1").write.mode("append").parquet(topic.path)
+    counts = {r.output: r.row_count for r in M.run_stream_bounded(spark, topic, outputs, checkpoints).collect()}
+    decoded = REC.decode_transactions(msgs)
+    assert counts["transactions"] == REC.valid_records(decoded).count()
+    assert counts["transactions_dlq"] == REC.rejected_records(decoded).count()
+    ids = TB.read_table(spark, outputs.transactions).groupBy("raw_value").count()
+    want = REC.valid_records(decoded).groupBy("raw_value").count()
+    assert ids.exceptAll(want).count() == 0 and want.exceptAll(ids).count() == 0
+    windows = TB.read_table(spark, outputs.velocity_alerts)
+    assert windows.groupBy("user_id", "window_start").count().where("count > 1").count() == 0
