@@ -366,7 +366,7 @@ def stream_user_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user count and mean kept as streaming state over the landed topic; final baselines."""
     area = work_area(spark, "stream_user_baseline")
     records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
-    valid = REC.valid_records(REC.decode_transactions(records))
+    valid = REC.valid_records(REC.decode_transactions(records, fields=BL.BASELINE_FIELDS))
     Q.drain(BL.start_user_baseline(valid, f"{area}/changes", f"{area}/checkpoint", trigger=BOUNDED))
     return BL.current_baselines(spark, f"{area}/changes")
 
@@ -375,7 +375,7 @@ def stream_history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each arriving valid message scored against its user's running mean held in state."""
     area = work_area(spark, "stream_history_spike_rule")
     records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
-    valid = REC.valid_records(REC.decode_transactions(records))
+    valid = REC.valid_records(REC.decode_transactions(records, fields=BL.HISTORY_FIELDS))
     scored = BL.history_spike_stream(valid)
     Q.drain(TB.append_stream(scored, f"{area}/table", f"{area}/checkpoint", trigger=BOUNDED))
     return TB.read_table(spark, f"{area}/table").select(

@@ -35,6 +35,9 @@ from cardwatch.operators.profiles import usable_amount
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASELINE_COLUMNS = ["user_id", "txn_count", "avg_amount"]
+# Decoded fields each state query needs (the id routes the message).
+BASELINE_FIELDS = ("transaction_id", "user_id", "amount")
+HISTORY_FIELDS = ("transaction_id", "user_id", "timestamp", "amount")
 HISTORY_SCHEMA = (
     "transaction_id string, user_id string, event_us long, amount_text string, "
     "history_avg_amount double, history_spike_flag boolean"

@@ -24,6 +24,8 @@ from cardwatch.operators import velocity as V
 
 # The decoded fields velocity needs: the id (to route) and the user and event time.
 VELOCITY_FIELDS = ("transaction_id", "user_id", "timestamp")
+# The decoded fields the per-row alerts need.
+ROW_ALERT_FIELDS = ("transaction_id", "user_id", "amount", "country", "user_avg_amount")
 
 
 def scored_stream(
@@ -74,7 +76,7 @@ def alerts_stream(
     delay: str = S.DEFAULT_WATERMARK_DELAY,
 ) -> DataFrame:
     """Per-row alerts of every valid message plus one alert per emitted velocity window."""
-    valid = REC.valid_records(REC.decode_transactions(records))
+    valid = REC.valid_records(REC.decode_transactions(records, fields=ROW_ALERT_FIELDS))
     rules = R.default_rules(threshold, countries, multiplier)
     scored = R.apply_rules(valid, rules)
     velocity = velocity_stream(records, velocity_threshold, duration, delay)
