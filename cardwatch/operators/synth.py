@@ -32,7 +32,7 @@ def uniform(seed: int, field: str, row_id: Column) -> Column:
 
 
 def pick(values: Column, u: Column) -> Column:
-    """A uniform element of an array column, given a uniform draw."""
+    """A uniform element of an array column, given a uniform draw (never null here)."""
     return F.element_at(values, (F.floor(u * F.size(values)) + F.lit(1)).cast("int"))
 
 
