@@ -5,7 +5,8 @@ Two ways to run it over the same operators:
 * :func:`run_batch` processes a bounded landed topic in one run. The expensive JSON
   decode of every message happens once, for the scored ``transactions`` table; the
   dead-letter branch routes with a one-field parse; velocity windows and alerts are then
-  computed from the written table, reading only the columns they need.
+  computed from the written table, reading only the columns they need. Independent
+  outputs are written by concurrent jobs.
 * :func:`start_stream` starts four streaming queries, one checkpoint each, so each output
   recovers on its own after a failure or restart. By default every query subscribes to
   the topic itself. With ``chain=True`` only the scored-transactions and dead-letter
@@ -173,9 +174,10 @@ def start_stream(
 ) -> dict[str, StreamingQuery]:
     """Start the four monitoring queries, each with its own checkpoint.
 
-    With ``chain=True`` the velocity and alert queries read the scored table instead of
-    the topic; start them with :func:`start_downstream` once the table exists (bounded
-    runs: after the upstream queries have drained).
+    With ``chain=True`` only the scored-transactions and dead-letter queries are started
+    here; the velocity and alert queries read the scored table and are started with
+    :func:`start_downstream` (live: right away, they pick up rows as the table commits;
+    bounded runs: after the upstream queries have drained).
     """
     checkpoints.validate()
 
@@ -183,24 +185,6 @@ def start_stream(
         return TP.read_stream(spark, source, start, checkpoint, max_files_per_trigger, min_partitions)
 
     p = params
-    if chain:
-        return {
-            "transactions": TB.append_stream(
-                Q.scored_stream(
-                    records(checkpoints.transactions), p.amount_threshold, p.risk_countries, p.spike_multiplier
-                ),
-                outputs.transactions,
-                checkpoints.transactions,
-                outputs.format,
-                trigger=trigger,
-            ),
-            "transactions_dlq": TP.publish_stream(
-                Q.dead_letter_stream(records(checkpoints.dead_letters)),
-                outputs.dead_letters,
-                checkpoints.dead_letters,
-                trigger=trigger,
-            ),
-        }
     queries = {
         "transactions": TB.append_stream(
             Q.scored_stream(records(checkpoints.transactions), p.amount_threshold, p.risk_countries, p.spike_multiplier),
@@ -215,31 +199,31 @@ def start_stream(
             checkpoints.dead_letters,
             trigger=trigger,
         ),
-        "velocity_alerts": TB.append_stream(
-            Q.velocity_stream(
-                records(checkpoints.velocity_alerts), p.velocity_threshold, p.velocity_window, p.watermark_delay
-            ),
-            outputs.velocity_alerts,
-            checkpoints.velocity_alerts,
-            outputs.format,
-            trigger=trigger,
-        ),
-        "unified_alerts": TB.append_stream(
-            Q.alerts_stream(
-                records(checkpoints.unified_alerts),
-                p.amount_threshold,
-                p.risk_countries,
-                p.spike_multiplier,
-                p.velocity_threshold,
-                p.velocity_window,
-                p.watermark_delay,
-            ),
-            outputs.unified_alerts,
-            checkpoints.unified_alerts,
-            outputs.format,
-            trigger=trigger,
-        ),
     }
+    if chain:
+        return queries
+    queries["velocity_alerts"] = TB.append_stream(
+        Q.velocity_stream(records(checkpoints.velocity_alerts), p.velocity_threshold, p.velocity_window, p.watermark_delay),
+        outputs.velocity_alerts,
+        checkpoints.velocity_alerts,
+        outputs.format,
+        trigger=trigger,
+    )
+    queries["unified_alerts"] = TB.append_stream(
+        Q.alerts_stream(
+            records(checkpoints.unified_alerts),
+            p.amount_threshold,
+            p.risk_countries,
+            p.spike_multiplier,
+            p.velocity_threshold,
+            p.velocity_window,
+            p.watermark_delay,
+        ),
+        outputs.unified_alerts,
+        checkpoints.unified_alerts,
+        outputs.format,
+        trigger=trigger,
+    )
     return queries
 
 
