@@ -344,6 +344,17 @@ def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.read_back(spark, dlq).select("key", "value")
 
 
+def stream_home_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home-country check on the landed topic read as a stream, joined to the profiles."""
+    profiles = _profiles(spark, tables_dir)
+    path = _run_one(
+        spark, tables_dir, "stream_home_country_mismatch", lambda records: Q.home_country_stream(records, profiles)
+    )
+    return TB.read_table(spark, path).select(
+        "transaction_id", "user_id", "country", "home_country", "home_mismatch_flag"
+    )
+
+
 def stream_unified_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _run_one(spark, tables_dir, "stream_unified_alerts", Q.alerts_stream)
     return TB.read_table(spark, path).select(*S.ALERT_COLUMNS)

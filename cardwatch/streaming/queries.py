@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schema as S
 from cardwatch.operators import alerts as A
+from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
 from cardwatch.operators import rules as R
 from cardwatch.operators import velocity as V
@@ -83,6 +84,12 @@ def alerts_stream(
     return A.unified_alerts(scored, velocity, rules)
 
 
+def home_country_stream(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The home-country check on arriving valid messages: a stream-static join to the profiles."""
+    valid = REC.valid_records(REC.decode_transactions(records, fields=("transaction_id", "user_id", "country")))
+    return P.home_country_mismatch(valid, profiles)
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait until bounded (``availableNow``) queries finish; re-raise the first failure."""
     for query in queries:

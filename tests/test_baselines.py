@@ -92,3 +92,11 @@ def test_stream_history_carries_state_across_batches(spark, scratch):
     assert math.isnan(rows["d"].amount) and rows["d"].history_spike_flag is True
     assert rows["e"].amount is None and rows["e"].history_spike_flag is False
     assert rows["e"].history_avg_amount == 130.0 / 3
+
+
+def test_stream_home_country_matches_batch(spark):
+    folder = tables_dir("odd")
+    got = comparable_spark_rows(jobs.stream_home_country_mismatch(spark, folder))
+    profiles = spark.read.parquet(f"{folder}/user_profiles.parquet")
+    want = comparable_spark_rows(P.home_country_mismatch(_valid(spark, folder), profiles))
+    assert got == want
