@@ -38,18 +38,22 @@ def _scored_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_amount_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions with the high-amount flag and reason (amount > 1000)."""
     return R.high_amount_rule(_card_txns(spark, tables_dir))
 
 
 def geo_risk_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions with the risk-country flag and reason (NG, RU, KP, IR)."""
     return R.geo_risk_rule(_card_txns(spark, tables_dir))
 
 
 def amount_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions with the spike flag and reason (amount > 3 x the sender's baseline)."""
     return R.amount_spike_rule(_card_txns(spark, tables_dir))
 
 
 def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions with all three per-row flags and reasons."""
     return _scored_card_txns(spark, tables_dir)
 
 
@@ -57,31 +61,38 @@ def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One HIGH alert per high-amount transaction."""
     return A.rule_alerts(_scored_card_txns(spark, tables_dir), R.high_amount())
 
 
 def geo_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One MEDIUM alert per transaction from a risk country."""
     return A.rule_alerts(_scored_card_txns(spark, tables_dir), R.geo_risk())
 
 
 def amount_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One HIGH alert per amount-spike transaction."""
     return A.rule_alerts(_scored_card_txns(spark, tables_dir), R.amount_spike())
 
 
 def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One HIGH alert per user window with more than five transactions."""
     return A.velocity_alerts(V.velocity_rule(_card_txns(spark, tables_dir)))
 
 
 def unified_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of all four rules in one table."""
     txns = _card_txns(spark, tables_dir)
     return A.unified_alerts(R.score_transactions(txns), V.velocity_rule(txns))
 
 
 def multi_rule_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that tripped two or three per-row rules, with the rules named."""
     return A.multi_rule_transactions(_scored_card_txns(spark, tables_dir))
 
 
 def alert_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: severity, alerts, distinct users and distinct transactions."""
     return A.alert_rule_counts(unified_alerts(spark, tables_dir))
 
 
@@ -89,10 +100,12 @@ def alert_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def windowed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's transactions per 5-minute tumbling window."""
     return V.windowed_count(_card_txns(spark, tables_dir))
 
 
 def velocity_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User windows with more than five transactions: the velocity_alerts table."""
     return V.velocity_rule(_card_txns(spark, tables_dir))
 
 
@@ -105,18 +118,22 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message decoded against the transaction schema, raw text kept."""
     return REC.decode_transactions(_messages(spark, tables_dir))
 
 
 def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages that carry a transaction id."""
     return REC.valid_records(decode_transactions(spark, tables_dir))
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages without a transaction id: the dead-letter branch."""
     return REC.rejected_records(decode_transactions(spark, tables_dir))
 
 
 def dead_letter_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-letter JSON envelopes (raw message, failure time, reason) of rejected messages."""
     return REC.dead_letter_envelope(REC.rejected_messages(_messages(spark, tables_dir)))
 
 
@@ -142,10 +159,12 @@ def velocity_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions as topic records: user id key, JSON value with explicit nulls."""
     return REC.encode_transactions(_card_txns(spark, tables_dir))
 
 
 def conform_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions checked against the producer contract, with defaults applied."""
     return REC.conform_transactions(_card_txns(spark, tables_dir))
 
 
@@ -157,18 +176,22 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def home_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions made outside the user's home country from the profile table."""
     return P.home_country_mismatch(_card_txns(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def profile_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount spike against the profile table's average instead of the sender's claim."""
     return P.profile_spike_rule(_card_txns(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def user_amount_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's count and mean of usable amounts."""
     return P.user_amount_baseline(_card_txns(spark, tables_dir))
 
 
 def history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount spike against the mean of the user's strictly earlier transactions."""
     return P.history_spike_rule(_card_txns(spark, tables_dir))
 
 
@@ -332,11 +355,13 @@ def _run_one(spark: SparkSession, tables_dir: str, name: str, build, sink: str =
 
 
 def stream_scored_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored transactions table as appended by a streaming query over the topic."""
     path = _run_one(spark, tables_dir, "stream_scored_transactions", Q.scored_stream)
     return TB.read_table(spark, path).select(*S.DECODED_COLUMNS, *S.RULE_COLUMNS)
 
 
 def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-letter records published by a streaming query over the topic."""
     area = work_area(spark, "stream_dead_letters")
     dlq = TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{area}/topic")
     records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
@@ -356,16 +381,19 @@ def stream_home_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_unified_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unified alert table as appended by one streaming query over the topic."""
     path = _run_one(spark, tables_dir, "stream_unified_alerts", Q.alerts_stream)
     return TB.read_table(spark, path).select(*S.ALERT_COLUMNS)
 
 
 def late_data_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user window counts of a watermarked stream: only closed windows, late rows dropped."""
     path = _run_one(spark, tables_dir, "late_data_watermark", Q.windowed_count_stream)
     return TB.read_table(spark, path).select("user_id", "window_start", "window_end", "transaction_count")
 
 
 def streaming_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity windows appended once each, when final, by a streaming query."""
     path = _run_one(spark, tables_dir, "streaming_velocity", Q.velocity_stream)
     return TB.read_table(spark, path).select(*S.VELOCITY_COLUMNS)
 
