@@ -5,7 +5,8 @@
   changed, tagged with the batch id, to a change table; the current baseline is the
   latest change per user (:func:`current_baselines`). Each batch goes to its own folder,
   and a replayed batch whose folder was already written is skipped, so replays never
-  duplicate changes.
+  duplicate changes. :func:`compact_baselines` folds the changes into a snapshot so
+  reads stay cheap on long-running streams.
 * :func:`history_spike_stream` scores each arriving transaction against the running mean
   of the same user's earlier transactions, held per user in ``applyInPandasWithState``
   (a count and a sum, so state is constant per user). Within a micro-batch a user's rows
@@ -74,15 +75,49 @@ def start_user_baseline(
     return writer.start()
 
 
-def current_baselines(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The latest baseline of every user from the change table."""
-    changes = spark.read.parquet(changes_path)
-    latest = changes.groupBy("user_id").agg(
-        F.max_by(F.struct("txn_count", "avg_amount"), F.col("batch_id")).alias("b")
-    )
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("user_id").agg(F.max_by(F.struct("txn_count", "avg_amount"), F.col("batch_id")).alias("b"))
     return latest.select("user_id", "b.txn_count", "b.avg_amount")
 
 
+def current_baselines(spark: SparkSession, changes_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The latest baseline of every user from the change table.
+
+    With a snapshot from :func:`compact_baselines`, only change batches newer than the
+    snapshot are read (the batch folders are pruned) and folded onto it.
+    """
+    changes = spark.read.parquet(changes_path)
+    if snapshot_path is None:
+        return _latest(changes)
+    snapshots = spark.read.parquet(snapshot_path)
+    as_of = snapshots.agg(F.max("as_of_batch")).collect()[0][0]
+    if as_of is None:
+        return _latest(changes)
+    snapshot = snapshots.where(F.col("as_of_batch") == F.lit(as_of))
+    folded = snapshot.select("user_id", "txn_count", "avg_amount", F.col("as_of_batch").alias("batch_id"))
+    newer = changes.where(F.col("batch_id") > F.lit(as_of))
+    return _latest(folded.unionByName(newer.select("user_id", "txn_count", "avg_amount", "batch_id")))
+
+
+def compact_baselines(spark: SparkSession, changes_path: str, snapshot_path: str) -> int:
+    """Fold the change table into a snapshot of current baselines; returns the batch it is as of.
+
+    Each snapshot goes to its own ``as_of_batch=N`` folder, written once; readers use the
+    newest. Nothing is deleted, so older change folders stay available for audit.
+    """
+    as_of = spark.read.parquet(changes_path).agg(F.max("batch_id")).collect()[0][0]
+    current = current_baselines(spark, changes_path, snapshot_path if _has_rows(spark, snapshot_path) else None)
+    current.write.mode("ignore").parquet(f"{snapshot_path}/as_of_batch={as_of}")
+    return int(as_of)
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.parquet(path).limit(1).count())
+    except Exception:
+        return False
+
+
 def _score_user_batch(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, multiplier: float
 ) -> Iterator[pd.DataFrame]:

@@ -100,3 +100,29 @@ def test_stream_home_country_matches_batch(spark):
     profiles = spark.read.parquet(f"{folder}/user_profiles.parquet")
     want = comparable_spark_rows(P.home_country_mismatch(_valid(spark, folder), profiles))
     assert got == want
+
+
+def test_compacted_baselines_equal_the_full_change_table(spark, scratch):
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    folder = tables_dir("sf0.001")
+    msgs = spark.read.parquet(f"{folder}/tx_messages.parquet")
+    cp, changes, snap = f"{scratch}/cp", f"{scratch}/changes", f"{scratch}/snapshot"
+
+    def run():
+        valid = REC.valid_records(REC.decode_transactions(TP.read_stream(spark, topic, "earliest", cp)))
+        Q.drain(BL.start_user_baseline(valid, changes, cp, trigger=BOUNDED))
+
+    msgs.where("partition < 3").write.parquet(topic.path)
+    run()
+    assert BL.compact_baselines(spark, changes, snap) == 0
+    msgs.where("partition >= 3").write.mode("append").parquet(topic.path)
+    run()
+    full = comparable_spark_rows(BL.current_baselines(spark, changes))
+    folded = comparable_spark_rows(BL.current_baselines(spark, changes, snap))
+    want = comparable_spark_rows(P.user_amount_baseline(_valid(spark, folder)))
+    for got in (full, folded):
+        missing, extra = same_rows(got, want)
+        assert not missing and not extra
+    assert BL.compact_baselines(spark, changes, snap) == 1
+    missing, extra = same_rows(comparable_spark_rows(BL.current_baselines(spark, changes, snap)), want)
+    assert not missing and not extra
