@@ -90,3 +90,39 @@ def test_late_arrivals(spark):
     df = spark.createDataFrame(rows, "transaction_id string, user_id string, timestamp timestamp, arrived_at timestamp")
     got = {(r.transaction_id, r.lag_seconds) for r in V.late_arrivals(df).collect()}
     assert got == {("b", 601.0), ("d", 3600.0)}
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["u1", "u2", "", None]),
+            st.one_of(st.none(), st.integers(min_value=0, max_value=3_600).map(lambda s: _t(10, 0) + dt.timedelta(seconds=s))),
+        ),
+        max_size=80,
+    ),
+    threshold=st.integers(min_value=0, max_value=4),
+)
+def test_velocity_matches_brute_force(spark, rows, threshold):
+    df = spark.createDataFrame(
+        [(f"T{i}", u, 1.0, "IN", t) for i, (u, t) in enumerate(rows)],
+        "transaction_id string, user_id string, amount double, country string, timestamp timestamp",
+    )
+    counts = {}
+    for user, t in rows:
+        if t is None:
+            continue
+        start = int((t - _EPOCH).total_seconds()) // 300 * 300
+        counts[(user, start)] = counts.get((user, start), 0) + 1
+    want = {(u, s, n) for (u, s), n in counts.items() if n > threshold}
+    got = {
+        (r.user_id, int((r.window_start - _EPOCH).total_seconds()), r.transaction_count)
+        for r in V.velocity_rule(df, threshold=threshold).collect()
+    }
+    assert got == want
