@@ -309,3 +309,20 @@ def test_valid_and_rejected_partition_any_input(spark, texts):
     routed = REC.rejected_messages(df).count()
     assert valid + rejected == len(texts)
     assert routed == rejected
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_row, min_size=1, max_size=30))
+def test_conform_property(spark, rows):
+    from cardwatch.schema import REQUIRED_FIELDS
+
+    out = REC.conform_transactions(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).collect()
+    for given_row, got in zip(rows, out):
+        values = dict(zip(TRANSACTION_COLUMNS, given_row))
+        missing = [f for f in REQUIRED_FIELDS if values[f] is None]
+        assert got.violations == missing
+        assert got.accepted == (not missing)
+        assert got.is_fraud == (False if values["is_fraud"] is None else values["is_fraud"])
+        avg = values["user_avg_amount"]
+        assert (got.user_avg_amount == 0.0) if avg is None else (got.user_avg_amount == avg or math.isnan(avg))
+        assert got.fraud_type == values["fraud_type"] and got.currency == values["currency"]
