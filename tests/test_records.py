@@ -326,3 +326,12 @@ def test_conform_property(spark, rows):
         avg = values["user_avg_amount"]
         assert (got.user_avg_amount == 0.0) if avg is None else (got.user_avg_amount == avg or math.isnan(avg))
         assert got.fraud_type == values["fraud_type"] and got.currency == values["currency"]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.text(max_size=40), min_size=1, max_size=30))
+def test_envelope_keeps_any_raw_text(spark, texts):
+    # Made-up message texts, including quotes, backslashes and control characters.
+    df = spark.createDataFrame([(t,) for t in texts], "raw_value string")
+    rows = REC.dead_letter_envelope(df).collect()
+    assert [json.loads(r.value)["raw_message"] for r in rows] == texts
