@@ -126,3 +126,10 @@ def test_velocity_matches_brute_force(spark, rows, threshold):
         for r in V.velocity_rule(df, threshold=threshold).collect()
     }
     assert got == want
+
+
+def test_late_arrivals_with_a_custom_delay(spark):
+    rows = [("a", "u", _t(10, 0), _t(10, 2)), ("b", "u", _t(10, 0), _t(10, 0, 59))]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, timestamp timestamp, arrived_at timestamp")
+    assert [r.transaction_id for r in V.late_arrivals(df, delay="1 minute").collect()] == ["a"]
+    assert V.late_arrivals(df, delay="5 minutes").count() == 0
