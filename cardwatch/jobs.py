@@ -225,7 +225,8 @@ def _landed_stream(spark: SparkSession, tables_dir: str, checkpoint: str) -> Dat
 
 def _card_txns_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{tables_dir.rstrip('/')}/card_txns.parquet"
-    return spark.readStream.schema(S.TRANSACTION_SCHEMA).parquet(TP.stream_path(path))
+    reader = spark.readStream.schema(S.TRANSACTION_SCHEMA).option("maxFileAge", TP.FILE_TOPIC_MAX_AGE)
+    return reader.parquet(TP.stream_path(path))
 
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:

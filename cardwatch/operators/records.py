@@ -19,7 +19,11 @@ from pyspark.sql import types as T
 from cardwatch import schema as S
 
 # Parsing options: event times without an offset are read as UTC.
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+DECODE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "timeZone": "UTC",
+    "timestampFormat": "[yyyy-MM-dd HH:mm:ss[.SSSSSS]][yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX]",
+}
 # Writing options: explicit nulls, microsecond UTC times without a zone suffix.
 ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -35,10 +39,22 @@ _SPECIAL_DOUBLES = "NaN|Infinity|-Infinity"
 def _unquoted_special(field: str, parsed: Column, text: Column) -> Column:
     """A non-finite double only when written as a bare token: a quoted ``"NaN"`` is text, so null."""
     special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
+    text = F.regexp_replace(F.substring(text, 2, 2**31 - 1), r"\{[^{}]*\}", "")  # nested fields aside
     quoted = text.rlike(rf"""["']{field}["']\s*:\s*["']""")
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
+def _text_only(field: str, parsed: Column, text: Column) -> Column:
+    """Null for a text field written as a boolean, an object or an array.
+
+    The parser turns these into text, so values that may be such are looked at again.
+    """
+    odd = text.rlike(rf"""["']{field}["']\s*:\s*(?:[\[{{]|true|false)""")
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    kind = F.schema_of_variant(F.when(odd, value))
+    return F.when(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(None).cast("string")).otherwise(parsed)
+
+
 def _parsed(text: Column, names: Sequence[str]) -> Column:
     schema = T.StructType([S.TRANSACTION_SCHEMA[n] for n in names])
     return F.from_json(text, schema, DECODE_OPTIONS)
@@ -48,6 +64,8 @@ def _field(parsed: Column, name: str, text: Column) -> Column:
     value = parsed.getField(name)
     if name in _DOUBLE_FIELDS:
         value = _unquoted_special(name, value, text)
+    elif isinstance(S.TRANSACTION_SCHEMA[name].dataType, T.StringType):
+        value = _text_only(name, value, text)
     return value.alias(name)
 
 
@@ -59,14 +77,13 @@ def parse_transaction(text: Column, fields: Sequence[str] | None = None) -> Colu
     """
     names = list(S.TRANSACTION_COLUMNS if fields is None else fields)
     parsed = _parsed(text, names)
-    if not any(n in _DOUBLE_FIELDS for n in names):
-        return parsed
     return F.struct(*[_field(parsed, n, text) for n in names])
 
 
 def lacks_transaction_id(text: Column) -> Column:
     """True when a message would be rejected: a one-field parse finds no transaction id."""
-    return F.from_json(text, "transaction_id string").getField("transaction_id").isNull()
+    parsed = F.from_json(text, "transaction_id string").getField("transaction_id")
+    return _text_only("transaction_id", parsed, text).isNull()
 
 
 def message_text(value: Column) -> Column:

@@ -81,11 +81,10 @@ class Checkpoints:
                     raise ValueError(f"streaming outputs may not share a checkpoint: {a!r} and {b!r}")
 
 
-def _concurrently(*steps) -> None:
-    """Run independent Spark jobs from separate threads; re-raise the first failure."""
+def _concurrently(*steps) -> list:
+    """Results of independent Spark jobs run from separate threads; re-raises the first failure."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for future in [pool.submit(step) for step in steps]:
-            future.result()
+        return [future.result() for future in [pool.submit(step) for step in steps]]
 
 
 def run_batch(
@@ -96,47 +95,42 @@ def run_batch(
 ) -> DataFrame:
     """Run the whole job once over bounded records; return each output's row count after the run.
 
-    Two phases of independent jobs, each pair submitted concurrently: the scored table and
-    the dead letters (both from the messages), then the velocity and alert tables (both
-    from the written scored table, reading only the columns they need).
+    The scored table and the dead letters are written concurrently, both from the messages.
+    Velocity windows are then counted once, from the scored rows that this run wrote, and
+    the alerts come from both. Rows of earlier runs stay and raise nothing again.
 
     Outputs are appended. Lost executors are recovered by Spark within the run; a run
     whose driver failed part-way is repeated on fresh output paths.
     """
     rules = params.rules()
 
-    def scored() -> None:
+    def scored() -> DataFrame:
         decoded = REC.decode_transactions(messages)
-        TB.append_batch(R.apply_rules(REC.valid_records(decoded), rules), outputs.transactions, outputs.format)
+        return TB.append_run(R.apply_rules(REC.valid_records(decoded), rules), outputs.transactions, outputs.format)
 
     def dead_letters() -> None:
         envelopes = REC.dead_letter_envelope(REC.rejected_messages(messages))
         TP.publish(envelopes.select(F.lit(None).cast("string").alias("key"), "value"), outputs.dead_letters)
 
-    _concurrently(scored, dead_letters)
-
-    table = TB.read_table(spark, outputs.transactions, outputs.format)
+    table, _ = _concurrently(scored, dead_letters)
     velocity = V.velocity_rule(
         table.select("user_id", "timestamp"),
         threshold=params.velocity_threshold,
         duration=params.velocity_window,
     )
+    velocity = TB.append_run(velocity, outputs.velocity_alerts, outputs.format)
     flags = ["transaction_id", "user_id"] + [r.flag_column for r in rules]
-    alerts = A.unified_alerts(table.select(*flags), velocity, rules)
-    _concurrently(
-        lambda: TB.append_batch(velocity, outputs.velocity_alerts, outputs.format),
-        lambda: TB.append_batch(alerts, outputs.unified_alerts, outputs.format),
-    )
+    TB.append_batch(A.unified_alerts(table.select(*flags), velocity, rules), outputs.unified_alerts, outputs.format)
     return output_counts(spark, outputs)
 
 
 def output_counts(spark: SparkSession, outputs: Outputs) -> DataFrame:
     """``output, row_count`` for the four outputs as they stand."""
     parts = [
-        TB.read_table(spark, outputs.transactions, outputs.format),
+        TB.read_table(spark, outputs.transactions, outputs.format, SCORED_SCHEMA),
         TP.read_batch(spark, outputs.dead_letters),
-        TB.read_table(spark, outputs.velocity_alerts, outputs.format),
-        TB.read_table(spark, outputs.unified_alerts, outputs.format),
+        TB.read_table(spark, outputs.velocity_alerts, outputs.format, VELOCITY_SCHEMA),
+        TB.read_table(spark, outputs.unified_alerts, outputs.format, ALERT_SCHEMA),
     ]
     counts = None
     for name, part in zip(OUTPUT_NAMES, parts):
@@ -155,9 +149,17 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-def scored_table_stream(spark: SparkSession, outputs: Outputs) -> DataFrame:
-    """The scored transactions table read as a stream of its committed appends."""
-    return spark.readStream.format(outputs.format).schema(SCORED_SCHEMA).load(outputs.transactions)
+# Enough to count rows of tables that may be empty.
+VELOCITY_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
+ALERT_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
+
+
+def scored_table_stream(spark: SparkSession, outputs: Outputs, checkpoints: Checkpoints) -> DataFrame:
+    """What the scored-transactions query appends, read as a stream of its commits."""
+    if outputs.format != "parquet":
+        return spark.readStream.format(outputs.format).load(outputs.transactions)
+    part = TB.stream_part(outputs.transactions, checkpoints.transactions)
+    return spark.readStream.schema(SCORED_SCHEMA).option("maxFileAge", TP.FILE_TOPIC_MAX_AGE).parquet(part)
 
 
 def start_stream(
@@ -247,15 +249,15 @@ def start_downstream(
             delay=p.watermark_delay,
         )
 
-    scored_for_alerts = scored_table_stream(spark, outputs)
+    scored_for_alerts = scored_table_stream(spark, outputs, checkpoints)
     alerts = A.unified_alerts(
         scored_for_alerts.select("transaction_id", "user_id", *[r.flag_column for r in rules]),
-        velocity(scored_table_stream(spark, outputs)),
+        velocity(scored_table_stream(spark, outputs, checkpoints)),
         rules,
     )
     return {
         "velocity_alerts": TB.append_stream(
-            velocity(scored_table_stream(spark, outputs)),
+            velocity(scored_table_stream(spark, outputs, checkpoints)),
             outputs.velocity_alerts,
             checkpoints.velocity_alerts,
             outputs.format,

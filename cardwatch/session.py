@@ -25,7 +25,7 @@ def _context(spark: SparkSession):
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Where the session names none, as in local tests, a fresh folder is made and set as
+    On a local master that names none, as in tests, a fresh folder is made and set as
     the session's checkpoint folder so later calls agree.
     """
     sc = _context(spark)
@@ -36,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -6,10 +6,6 @@ the Kafka record shape (``key, value, topic, partition, offset, timestamp,
 timestampType``) stands in for the topic, which is how landed topics are stored and how
 this package runs where no broker is reachable. The same operators consume both.
 
-A file-backed topic should have one kind of writer: once a streaming publisher has
-written to a folder, readers follow its commit log and no longer see files that bounded
-publishes put there (Kafka and Delta have no such limit).
-
 Subscribing starts at the latest offset by default and does not fail when records were
 removed before they were read; a restarted query resumes from its checkpoint whatever
 the start option says. Publishing keys each record by user so that one user's records
@@ -18,9 +14,9 @@ share a partition, waits for all replicas and retries failed sends three times.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,16 +54,26 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _start_marker(spark: SparkSession, checkpoint: str) -> Column:
-    """First-start time of a query, kept next to its checkpoint so restarts reuse it."""
+def _files_at_start(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
+    """Record files that existed when a query first started, kept next to its checkpoint.
+
+    The list ends with an empty name, so one that was cut short is told apart and redone.
+    """
     marker = checkpoint.rstrip("/") + ".start"
     try:
-        first = spark.read.json(marker).collect()[0]["started"]
-    except Exception:
-        now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        spark.createDataFrame([(now,)], "started string").coalesce(1).write.mode("ignore").json(marker)
-        first = spark.read.json(marker).collect()[0]["started"]
-    return F.lit(first).cast("timestamp")
+        listed = spark.read.schema("seen string").parquet(marker)
+        if listed.where("seen = ''").count():
+            return listed
+    except AnalysisException:
+        pass
+    end = spark.createDataFrame([("",)], "seen string")
+    try:
+        files = spark.read.schema(S.TOPIC_SCHEMA).parquet(stream_path(topic.path))
+        end = files.select(F.col("_metadata.file_path").alias("seen")).distinct().union(end)
+    except AnalysisException:
+        pass  # no topic folder yet
+    end.coalesce(1).write.mode("overwrite").parquet(marker)
+    return spark.read.schema("seen string").parquet(marker)
 
 
 def read_stream(
@@ -82,7 +88,7 @@ def read_stream(
 
     ``start`` is 'latest' (records added after the query first started) or 'earliest'.
     For a file-backed topic, 'latest' needs the query's ``checkpoint`` path to remember
-    when the query first started. ``min_partitions`` splits each micro-batch over at
+    which files there were when the query first started. ``min_partitions`` splits each micro-batch over at
     least that many tasks (Kafka's ``minPartitions``; a hash spread for record files).
     """
     if start not in ("latest", "earliest"):
@@ -110,7 +116,8 @@ def read_stream(
     if start == "latest":
         if checkpoint is None:
             raise ValueError("start='latest' on a file-backed topic needs the query's checkpoint path")
-        records = records.where(F.col("_metadata.file_modification_time") > _start_marker(spark, checkpoint))
+        seen = _files_at_start(spark, topic, checkpoint)
+        records = records.select("*", F.col("_metadata.file_path").alias("seen")).join(seen, "seen", "left_anti")
     records = records.select(*S.TOPIC_SCHEMA.fieldNames())
     if min_partitions:
         records = records.repartition(min_partitions, "partition", "offset")
@@ -140,17 +147,16 @@ def partition_for(key: Column, value: Column, partitions: int) -> Column:
 def to_records(df: DataFrame, topic: Topic) -> DataFrame:
     """Kafka-shaped records from ``key`` and ``value`` columns (strings or bytes).
 
-    A bounded write numbers its records; a streaming write leaves ``offset`` null.
+    Records are numbered within each write.
     """
     key = F.col("key").cast("binary")
     value = F.col("value").cast("binary")
-    offset = F.lit(None).cast("bigint") if df.isStreaming else F.monotonically_increasing_id()
     return df.select(
         key.alias("key"),
         value.alias("value"),
         F.lit(topic.name).alias("topic"),
         partition_for(key, value, topic.partitions).alias("partition"),
-        offset.alias("offset"),
+        F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -168,7 +174,8 @@ def publish(df: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    to_records(df, topic).write.mode("append").partitionBy("partition").parquet(topic.path)
+    records = to_records(df, topic).hint("rebalance", "partition")
+    records.write.mode("append").partitionBy("partition").parquet(topic.path)
 
 
 def publish_stream(
@@ -188,9 +195,7 @@ def publish_stream(
             .options(**topic.options)
         )
     else:
-        writer = to_records(df, topic).writeStream.format("parquet").partitionBy("partition").option(
-            "path", topic.path
-        )
+        writer = df.select("key", "value").writeStream.foreachBatch(lambda batch, _: publish(batch, topic))
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     if trigger:
         writer = writer.trigger(**trigger)

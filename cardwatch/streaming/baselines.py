@@ -4,7 +4,7 @@
   streaming aggregation (state in the checkpoint). Every micro-batch appends the users it
   changed, tagged with the batch id, to a change table; the current baseline is the
   latest change per user (:func:`current_baselines`). Each batch goes to its own folder,
-  and a replayed batch whose folder was already written is skipped, so replays never
+  which a replayed batch writes anew with the same rows, so replays neither lose nor
   duplicate changes. :func:`compact_baselines` folds the changes into a snapshot so
   reads stay cheap on long-running streams.
 * :func:`history_spike_stream` scores each arriving transaction against the running mean
@@ -62,7 +62,7 @@ def start_user_baseline(
     """Keep per-user baselines as state; append each batch's changed users to ``changes_path``."""
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{changes_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
 
     writer = (
         baseline_updates(valid)
@@ -106,8 +106,11 @@ def compact_baselines(spark: SparkSession, changes_path: str, snapshot_path: str
     newest. Nothing is deleted, so older change folders stay available for audit.
     """
     as_of = spark.read.parquet(changes_path).agg(F.max("batch_id")).collect()[0][0]
-    current = current_baselines(spark, changes_path, snapshot_path if _has_rows(spark, snapshot_path) else None)
-    current.write.mode("ignore").parquet(f"{snapshot_path}/as_of_batch={as_of}")
+    has_snapshot = _has_rows(spark, snapshot_path)
+    if has_snapshot and spark.read.parquet(snapshot_path).agg(F.max("as_of_batch")).collect()[0][0] == as_of:
+        return int(as_of)
+    current = current_baselines(spark, changes_path, snapshot_path if has_snapshot else None)
+    current.write.mode("overwrite").parquet(f"{snapshot_path}/as_of_batch={as_of}")
     return int(as_of)
 
 
