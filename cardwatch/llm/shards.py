@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.staging import Stages
 
-_UNIT = F.struct("key", "part")
+def _unit() -> Column:
+    return F.struct("key", "part")
 
 
 def _splitters(units: DataFrame, wanted: int, seed: int, draws: int = 40) -> list:
@@ -27,7 +28,7 @@ def _splitters(units: DataFrame, wanted: int, seed: int, draws: int = 40) -> lis
     # A unit larger than the gap stands for its whole size, any other for one gap.
     weight = F.greatest(F.col("size").cast("double"), F.lit(gap))
     order = Window.orderBy("key", "part")
-    sums = sample.select(_UNIT.alias("unit"), "key", "part", weight.alias("weight")).select(
+    sums = sample.select(_unit().alias("unit"), "key", "part", weight.alias("weight")).select(
         "unit", F.floor(F.sum("weight").over(order) / F.lit(gap * draws)).alias("quantile")
     )
     rows = sums.groupBy("quantile").agg(F.min("unit").alias("unit")).where("quantile > 0").collect()
@@ -49,7 +50,7 @@ def _ranges(units: DataFrame, wanted: int, most: float) -> list:
         turn += 1
         held = units.withColumn("range", _range_of(splitters))
         full = held.groupBy("range").agg(
-            F.sum("size").alias("size"), F.min(_UNIT).alias("low"), F.max(_UNIT).alias("high")
+            F.sum("size").alias("size"), F.min(_unit()).alias("low"), F.max(_unit()).alias("high")
         )
         full = full.where((F.col("size") > most) & (F.col("low") != F.col("high"))).collect()
         more = set()
