@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import cores
+
 
 def _quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rows as 8-bit integers, their scales, their norms, and the norms of what was lost."""
@@ -33,7 +35,7 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest_in_tile(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple]:
+def nearest_in_tile(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` best (score, id) of a tile for each query, other than the query itself."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
@@ -55,11 +57,15 @@ def nearest_in_tile(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple]
     best = np.partition(least, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
     row, column = np.nonzero((near + error >= best[:, None]) & ~own)
     exact = (queries[row] * vectors[column]).sum(axis=1)
-    order = np.lexsort((ids[column], -exact, row))
-    row, column, exact = row[order], column[order], exact[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row, "left")
-    top = rank < k
-    return query_ids[row[top]], ids[column[top]], exact[top]
+    return best_of(query_ids[row], ids[column], exact, k)
+
+
+def best_of(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best rows of each query, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, query_ids))
+    ranked = query_ids[order]
+    top = order[np.arange(len(order)) - np.searchsorted(ranked, ranked, "left") < k]
+    return query_ids[top], ids[top], scores[top]
 
 
 def _blocks(vectors: DataFrame, count: int) -> DataFrame:
@@ -114,17 +120,30 @@ def nearest_neighbours(
 def _search(vectors: DataFrame, is_query: str, k: int, length: int, block_rows: int) -> DataFrame:
     queries = vectors.where(is_query)
     many, few = (math.ceil(x.count() / block_rows) or 1 for x in (vectors, queries))
-    candidates = _blocks(vectors, many)
+    # A task takes a stripe of candidate blocks and keeps the best so far, so what tasks
+    # hand on grows with the queries, not with the tiles.
+    stripes = min(many, cores(vectors.sparkSession) or many)
+    stripe = F.pmod("block", F.lit(stripes)).alias("stripe")
+    candidates = _blocks(vectors, many).select(stripe, "ids", "values")
     wanted = _blocks(queries, few).select(
-        F.col("ids").alias("query_ids"), F.col("values").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(many - 1))).alias("block")
+        F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"),
+        F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("values").alias("queries"),
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, held = None, None
         for batch in batches:
             for tile in batch.itertuples():
                 left, right = (np.frombuffer(x, "<f8").reshape(-1, length) for x in (tile.queries, tile.values))
-                ids = nearest_in_tile(np.asarray(tile.query_ids), left, np.asarray(tile.ids), right, k)
-                yield pd.DataFrame(dict(zip(("query_id", "id", "score"), ids)))
-
-    tiles = wanted.join(candidates, "block").select("query_ids", "queries", "ids", "values")
+                found = nearest_in_tile(np.asarray(tile.query_ids), left, np.asarray(tile.ids), right, k)
+                if now == (tile.stripe, tile.query_block):
+                    held = best_of(*map(np.concatenate, zip(held, found)), k)
+                    continue
+                if held:
+                    yield pd.DataFrame(dict(zip(("query_id", "id", "score"), held)))
+                now, held = (tile.stripe, tile.query_block), found
+        if held:
+            yield pd.DataFrame(dict(zip(("query_id", "id", "score"), held)))
+
+    tiles = wanted.join(candidates, "stripe").sortWithinPartitions("stripe", "query_block")
     return tiles.mapInPandas(run, "query_id long, id long, score double")
