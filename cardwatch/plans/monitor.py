@@ -129,8 +129,8 @@ def output_counts(spark: SparkSession, outputs: Outputs) -> DataFrame:
     parts = [
         TB.read_table(spark, outputs.transactions, outputs.format, SCORED_SCHEMA),
         TP.read_batch(spark, outputs.dead_letters),
-        TB.read_table(spark, outputs.velocity_alerts, outputs.format, VELOCITY_SCHEMA),
-        TB.read_table(spark, outputs.unified_alerts, outputs.format, ALERT_SCHEMA),
+        TB.read_table(spark, outputs.velocity_alerts, outputs.format, S.VELOCITY_SCHEMA),
+        TB.read_table(spark, outputs.unified_alerts, outputs.format, S.ALERT_SCHEMA),
     ]
     counts = None
     for name, part in zip(OUTPUT_NAMES, parts):
@@ -149,11 +149,6 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-# Enough to count rows of tables that may be empty.
-VELOCITY_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
-ALERT_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
-
-
 def scored_table_stream(spark: SparkSession, outputs: Outputs, checkpoints: Checkpoints) -> DataFrame:
     """What the scored-transactions query appends, read as a stream of its commits."""
     if outputs.format != "parquet":
