@@ -5,7 +5,8 @@ arrivals into the components of the sketch, at a rate equal to its weight; a com
 the shingle that arrived first, and a shingle stops once it can't be first anywhere. Two
 sketches agree in a component with the probability Jaccard similarity of their texts.
 Documents that share a band of the sketch meet in a bucket, where each is checked exactly
-against the bucket's hubs, and linked documents form classes.
+against the bucket's hubs, and linked documents form classes. Where a large bucket still
+holds several classes, their members are compared in blocks, so no link in a bucket is lost.
 """
 
 from __future__ import annotations
@@ -119,12 +120,15 @@ def _sketched(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInPandas(run, schema)
 
 
-def _candidates(bands: DataFrame, stages: Stages, similarity: float, hubs: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket, one of them being a hub of it."""
+def _shared(bands: DataFrame, stages: Stages) -> DataFrame:
+    """Members of the buckets that hold two nodes or more; ``weight`` counts whom a node meets."""
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = bands.join(stages.keep("sizes", sizes), "bucket")
-    shared = shared.withColumn("weight", F.sum("members").over(Window.partitionBy("node"))).drop("members")
-    shared = stages.keep("shared", shared)
+    return stages.keep("shared", shared.withColumn("weight", F.sum("members").over(Window.partitionBy("node"))))
+
+
+def _candidates(shared: DataFrame, stages: Stages, similarity: float, hubs: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket, one of them being a hub of it."""
     order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
     top = shared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs)
     top = stages.keep("hubs", top.select("bucket", F.col("node").alias("hub"), F.col("n").alias("hub_n")))
@@ -137,6 +141,59 @@ def _candidates(bands: DataFrame, stages: Stages, similarity: float, hubs: int)
     )
 
 
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 16_384) -> np.ndarray:
+    """How many items each set on the left shares with each on the right."""
+    sides = [(np.repeat(np.arange(len(sets)), [*map(len, sets)]), np.concatenate(sets)) for sets in (left, right)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    both = np.zeros((len(left), len(right)))
+    for at in range(0, len(common), columns):
+        part, tables = common[at : at + columns], []
+        for sets, (owner, items) in zip((left, right), sides):
+            place = np.minimum(np.searchsorted(part, items), len(part) - 1)
+            hit = part[place] == items
+            table = np.zeros((len(sets), len(part)), np.float32)
+            table[owner[hit], place[hit]] = 1
+            tables.append(table)
+        both += tables[0] @ tables[1].T
+    return both
+
+
+def _class_links(shared: DataFrame, sets: DataFrame, roots: DataFrame, stages: Stages, similarity: float, hubs: int) -> DataFrame:
+    """Pairs (a, b) of classes that a link within a bucket of more than ``hubs`` + 1 nodes joins.
+
+    The members of a bucket are sorted by class and size and cut into blocks of at most
+    500 nodes and about 500,000 shingles. Each pair of blocks is a task's work of its own;
+    those of one class only, or too different in size, are left out.
+    """
+    large = shared.where(F.col("members") > hubs + 1).join(roots.toDF("node", "class"), "node", "left")
+    large = large.select("bucket", "node", "n", F.coalesce("class", "node").alias("class"))
+    mixed = large.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    order = Window.partitionBy("bucket").orderBy("class", "n", "node").rowsBetween(Window.unboundedPreceding, 0)
+    block = F.floor(F.sum(F.col("n") + 1000).over(order) / 500_000).alias("block")
+    large = stages.keep("large", large.join(mixed.select("bucket"), "bucket").select("*", block))
+    blocks = large.groupBy("bucket", "block").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    a, b = blocks.alias("a"), blocks.alias("b")
+    met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.block") <= F.col("b.block")) & (F.col("a.low") < F.col("b.high"))
+    alike = (F.col("a.most") >= similarity * F.col("b.least")) & (F.col("b.most") >= similarity * F.col("a.least"))
+    sides = F.array(*(F.struct(F.col(f"{x}.block").alias("block"), F.lit(x).alias("side")) for x in "ab"))
+    tiles = a.join(b, met & alike).select("a.bucket", F.col("a.block").alias("i"), F.col("b.block").alias("j"), F.inline(sides))
+    node = sets.schema["node"].dataType.simpleString()
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        left, right = (tile[tile["side"] == x] for x in "ab")
+        both = _overlaps(left["shingles"].tolist(), right["shingles"].tolist())
+        total = left["n"].to_numpy()[:, None] + right["n"].to_numpy()[None, :]
+        i, j = np.nonzero(both >= similarity * (total - both))
+        links = pd.DataFrame({"a": left["class"].to_numpy()[i], "b": right["class"].to_numpy()[j]})
+        return links[links["a"] != links["b"]].drop_duplicates()
+
+    members = tiles.join(large, ["bucket", "block"]).join(sets, "node")
+    members = members.select("bucket", "i", "j", "side", "class", "n", "shingles")
+    return members.groupBy("bucket", "i", "j").applyInPandas(compare, f"a {node}, b {node}").distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     stages: Stages,
@@ -156,6 +213,7 @@ def near_duplicates(
     A pair at the threshold shares one of the ``bands`` with a probability of 0.99997. In a
     bucket each node is checked against its ``hubs``, the members that meet most others
     elsewhere: all pairs of a small bucket, and the centre of a large group of variants.
+    What the hubs of a large bucket leave apart is then compared class by class.
     Null and empty texts are in a class of their own, and so are rows with a null id.
     """
     rows_in = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -164,7 +222,8 @@ def near_duplicates(
     single = sketched.join(nodes.select(F.col("node").alias("id"), "digest"), ["id", "digest"])
     single = single.select(F.col("id").alias("node"), "shingles", "bands", F.size("shingles").alias("n"))
     buckets = stages.keep("buckets", single.select("node", "n", F.explode("bands").alias("bucket")))
-    pairs = stages.keep("pairs", _candidates(buckets, stages, similarity, hubs))
+    shared = _shared(buckets, stages)
+    pairs = stages.keep("pairs", _candidates(shared, stages, similarity, hubs))
     sets = sketched.select("id", "shingles")
     links = (
         pairs.join(sets.toDF("a", "of_a"), "a")
@@ -174,10 +233,11 @@ def near_duplicates(
         .select("a", "b")
     )
     roots = components(stages.keep("links", links), stages)
-    node_class = stages.keep(
-        "classes",
-        nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id")),
-    )
+    joined = _class_links(shared, sets.withColumnRenamed("id", "node"), roots, stages, similarity, hubs)
+    merged = components(stages.keep("class_links", joined), Stages(stages.spark, "merged-classes"))
+    node_class = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class"))
+    node_class = node_class.join(merged.toDF("class", "merged"), "class", "left")
+    node_class = stages.keep("classes", node_class.select("digest", F.coalesce("merged", "class").alias("class_id")))
     classes = sketched.select("id", "digest").join(node_class, "digest").select("id", "class_id")
     rest = rows_in.where("id is null or text is null or text = ''")
     return classes.union(rest.select("id", F.col("id").alias("class_id")))

@@ -52,9 +52,12 @@ def test_rows_that_share_an_id_lose_their_own_lines_only(spark, stages):
     )
 
 
-def test_near_duplicates_match_all_pairs(spark, stages):
-    words = A.split() * 3
+@pytest.mark.parametrize("hubs", [8, 1])
+def test_near_duplicates_match_all_pairs(spark, stages, hubs):
+    words = [f"{w}{i}" for i in range(3) for w in A.split()]
     edited = [" ".join(words[:k] + ["changed"] + words[k + 1 :]) for k in range(0, 60, 7)]
+    # A long chain: neighbours are alike, its ends are not, so no one hub meets all.
+    edited += [" ".join(f"w{i}" for i in range(k, k + 80)) for k in range(0, 160, 5)]
     texts = [*ODD, *edited, " ".join(words), B, B.upper() + "!", B + " with a wholly new and much longer ending than before here"]
     sets = [set(near_duplicates.shingles(t)[0].tolist()) for t in texts]
     root = list(range(len(texts)))
@@ -63,10 +66,17 @@ def test_near_duplicates_match_all_pairs(spark, stages):
             for j, b in enumerate(sets):
                 if a and b and len(a & b) >= 0.8 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    found = near_duplicates.near_duplicates(_docs(spark, texts), stages).collect()
+    found = near_duplicates.near_duplicates(_docs(spark, texts), stages, hubs=hubs).collect()
     assert {r.id: r.class_id for r in found} == dict(enumerate(root)) and len(found) == len(texts)
 
 
+def test_overlaps_count_shared_items():
+    rng = np.random.default_rng(4)
+    left, right = ([np.unique(rng.integers(-50, 50, n)).astype(np.int32) for n in sizes] for sizes in ((1, 30, 60), (5, 80)))
+    want = [[len(set(a.tolist()) & set(b.tolist())) for b in right] for a in left]
+    assert near_duplicates._overlaps(left, right, columns=7).tolist() == want
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 300).astype(np.uint64)
