@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -116,16 +117,17 @@ class _Items:
         self.min_tile = min_tile
 
     def matches(self, text: str | None, coverage: float) -> Iterator[tuple]:
-        get = self.words.get
-        ids = np.array([get(w, -1) for w in _WORD.findall((text or "").lower())], np.int64)
+        found = _WORD.findall((text or "").lower())
+        ids = np.fromiter(map(self.words.get, found, repeat(-1)), np.int64, len(found))
         if len(ids) < self.min_tile or not len(self.seeds):
             return
         known = np.concatenate([[0], np.cumsum(ids >= 0)])
         starts = np.flatnonzero(known[self.min_tile :] - known[: -self.min_tile] == self.min_tile)
         if not len(starts):
             return
-        shared = np.unique(RollingHash(ids).windows(self.min_tile)[starts])
-        shared = shared[np.isin(shared, self.distinct)]
+        seeds = RollingHash(ids).windows(self.min_tile)[starts]
+        place = np.minimum(np.searchsorted(self.distinct, seeds), len(self.distinct) - 1)
+        shared = np.unique(seeds[self.distinct[place] == seeds])
         if not len(shared):
             return
         first, last = np.searchsorted(self.seeds, shared, "left"), np.searchsorted(self.seeds, shared, "right")
