@@ -67,6 +67,12 @@ def shingles(text: str | None, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_mixed(windows), return_counts=True)
 
 
+def _upper_halves(sorted_hashes: np.ndarray) -> np.ndarray:
+    """The distinct upper 32 bits of sorted 64-bit hashes."""
+    upper = (sorted_hashes >> np.uint64(32)).astype("<u4")
+    return upper[np.diff(upper, prepend=~upper[:1]) != 0].view("<i4")
+
+
 def sketches(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
     """One row of ``size`` shingles per weighted set; sets must not be empty.
 
@@ -113,7 +119,7 @@ def _sketched(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(),
                     "digest": [xxhash.xxh64_intdigest(h.tobytes()) - 2**63 for h, _ in sets],
-                    "shingles": [np.unique((h >> np.uint64(32)).astype("<u4").view("<i4")) for h, _ in sets],
+                    "shingles": [_upper_halves(h) for h, _ in sets],
                     "bands": list(_mixed(keys).view(np.int64)),
                 })
 
