@@ -4,12 +4,16 @@
     python -m cardwatch stream --out <folder> --checkpoints <folder>
         (--kafka-servers host:port --topic transactions | --topic-path <folder>)
         [--start latest|earliest] [--available-now] [--chain] [--format delta]
+
+Both take the settings of the rules: --amount-threshold, --risk-countries, --spike-multiplier,
+--velocity-threshold, --velocity-window and, for streams, --watermark-delay.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +43,20 @@ def _checkpoints(root: str) -> M.Checkpoints:
     )
 
 
+def _add_rule_settings(p: argparse.ArgumentParser) -> None:
+    default = M.Parameters()
+    p.add_argument("--amount-threshold", type=float, default=default.amount_threshold)
+    p.add_argument("--risk-countries", type=lambda codes: codes.split(","), help="country codes, comma-separated")
+    p.add_argument("--spike-multiplier", type=float, default=default.spike_multiplier)
+    p.add_argument("--velocity-threshold", type=int, default=default.velocity_threshold)
+    p.add_argument("--velocity-window", default=default.velocity_window, help="for example '5 minutes'")
+    p.add_argument("--watermark-delay", default=default.watermark_delay, help="how late a streamed message may count")
+
+
+def _parameters(args: argparse.Namespace) -> M.Parameters:
+    return M.Parameters(**{f.name: getattr(args, f.name) for f in fields(M.Parameters)})
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cardwatch", description="Card-payment monitoring on Spark")
     sub = p.add_subparsers(dest="command", required=True)
@@ -56,16 +74,19 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--start", choices=["latest", "earliest"], default="latest")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     stream.add_argument("--chain", action="store_true", help="velocity and alerts read the scored table")
+    for command in (batch, stream):
+        _add_rule_settings(command)
     return p
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
+    params = _parameters(args)
     spark = spark or SparkSession.builder.appName("cardwatch").getOrCreate()
     if args.command == "batch":
         dlq = TP.Topic(name=S.DEFAULT_DLQ_TOPIC, format="files", path=f"{args.out.rstrip('/')}/transactions_dlq")
         messages = spark.read.parquet(args.messages)
-        for row in M.run_batch(spark, messages, _outputs(args.out, args.format, dlq)).collect():
+        for row in M.run_batch(spark, messages, _outputs(args.out, args.format, dlq), params).collect():
             print(f"{row.output}\t{row.row_count}")
         return 0
     if args.kafka_servers:
@@ -80,13 +101,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 2
     outputs, checkpoints = _outputs(args.out, args.format, dlq), _checkpoints(args.checkpoints)
     if args.available_now:
-        counts = M.run_stream_bounded(spark, source, outputs, checkpoints, start=args.start, chain=args.chain)
+        counts = M.run_stream_bounded(spark, source, outputs, checkpoints, params, start=args.start, chain=args.chain)
         for row in counts.collect():
             print(f"{row.output}\t{row.row_count}")
         return 0
-    M.start_stream(spark, source, outputs, checkpoints, start=args.start, chain=args.chain)
+    M.start_stream(spark, source, outputs, checkpoints, params, start=args.start, chain=args.chain)
     if args.chain:
-        M.start_downstream(spark, outputs, checkpoints)
+        M.start_downstream(spark, outputs, checkpoints, params)
     M.await_any(spark)
     return 0
 

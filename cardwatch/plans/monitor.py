@@ -10,9 +10,9 @@ Two ways to run it over the same operators:
 * :func:`start_stream` starts four streaming queries, one checkpoint each, so each output
   recovers on its own after a failure or restart. By default every query subscribes to
   the topic itself. With ``chain=True`` only the scored-transactions and dead-letter
-  queries read the topic; the velocity and alert queries stream from the scored table,
-  so each message is JSON-decoded once (the table acts as the refined layer that
-  downstream queries consume).
+  queries read the topic; velocity streams from the scored table, and alerts from the
+  scored and the velocity table. Windows are then counted once, and each velocity alert
+  has its row in the velocity table.
 """
 
 from __future__ import annotations
@@ -52,6 +52,10 @@ class Parameters:
     def rules(self) -> list[R.Rule]:
         return R.default_rules(self.amount_threshold, self.risk_countries, self.spike_multiplier)
 
+    def window_settings(self) -> dict[str, str]:
+        """What the state of the velocity windows depends on."""
+        return {"window": self.velocity_window, "grouping": "user_id"}
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -149,12 +153,12 @@ SCORED_SCHEMA = T.StructType(
 )
 
 
-def scored_table_stream(spark: SparkSession, outputs: Outputs, checkpoints: Checkpoints) -> DataFrame:
-    """What the scored-transactions query appends, read as a stream of its commits."""
-    if outputs.format != "parquet":
-        return spark.readStream.format(outputs.format).load(outputs.transactions)
-    part = TB.stream_part(outputs.transactions, checkpoints.transactions)
-    return spark.readStream.schema(SCORED_SCHEMA).option("maxFileAge", TP.FILE_TOPIC_MAX_AGE).parquet(part)
+def _appended(spark: SparkSession, table: str, checkpoint: str, format: str, schema: T.StructType) -> DataFrame:
+    """What the query with this checkpoint appends to a table, read as a stream of its commits."""
+    if format != "parquet":
+        return spark.readStream.format(format).load(table)
+    part = TB.stream_part(table, checkpoint)
+    return spark.readStream.schema(schema).option("maxFileAge", TP.FILE_TOPIC_MAX_AGE).parquet(part)
 
 
 def start_stream(
@@ -205,6 +209,7 @@ def start_stream(
         checkpoints.velocity_alerts,
         outputs.format,
         trigger=trigger,
+        settings=p.window_settings(),
     )
     queries["unified_alerts"] = TB.append_stream(
         Q.alerts_stream(
@@ -220,6 +225,7 @@ def start_stream(
         checkpoints.unified_alerts,
         outputs.format,
         trigger=trigger,
+        settings=p.window_settings(),
     )
     return queries
 
@@ -231,37 +237,42 @@ def start_downstream(
     params: Parameters = Parameters(),
     trigger: dict | None = None,
 ) -> dict[str, StreamingQuery]:
-    """Velocity and alert queries streaming from the scored table (the chained layout)."""
+    """Velocity and alert queries streaming from the written tables (the chained layout).
+
+    Only the velocity query keeps windows. A bounded one is drained before the alerts start,
+    so they see every window it wrote.
+    """
     checkpoints.validate()
-    p = params
-    rules = p.rules()
+    rules = params.rules()
 
-    def velocity(scored: DataFrame) -> DataFrame:
-        return V.velocity_rule(
-            scored.select("user_id", "timestamp"),
-            threshold=p.velocity_threshold,
-            duration=p.velocity_window,
-            delay=p.watermark_delay,
-        )
+    def scored() -> DataFrame:
+        return _appended(spark, outputs.transactions, checkpoints.transactions, outputs.format, SCORED_SCHEMA)
 
-    scored_for_alerts = scored_table_stream(spark, outputs, checkpoints)
+    windows = V.velocity_rule(
+        scored().select("user_id", "timestamp"),
+        threshold=params.velocity_threshold,
+        duration=params.velocity_window,
+        delay=params.watermark_delay,
+    )
+    velocity = TB.append_stream(
+        windows,
+        outputs.velocity_alerts,
+        checkpoints.velocity_alerts,
+        outputs.format,
+        trigger=trigger,
+        settings=params.window_settings(),
+    )
+    if trigger and trigger.get("availableNow"):
+        Q.drain(velocity)
     alerts = A.unified_alerts(
-        scored_for_alerts.select("transaction_id", "user_id", *[r.flag_column for r in rules]),
-        velocity(scored_table_stream(spark, outputs, checkpoints)),
+        scored().select("transaction_id", "user_id", *[r.flag_column for r in rules]),
+        _appended(spark, outputs.velocity_alerts, checkpoints.velocity_alerts, outputs.format, S.VELOCITY_SCHEMA),
         rules,
     )
-    return {
-        "velocity_alerts": TB.append_stream(
-            velocity(scored_table_stream(spark, outputs, checkpoints)),
-            outputs.velocity_alerts,
-            checkpoints.velocity_alerts,
-            outputs.format,
-            trigger=trigger,
-        ),
-        "unified_alerts": TB.append_stream(
-            alerts, outputs.unified_alerts, checkpoints.unified_alerts, outputs.format, trigger=trigger
-        ),
-    }
+    unified = TB.append_stream(
+        alerts, outputs.unified_alerts, checkpoints.unified_alerts, outputs.format, trigger=trigger
+    )
+    return {"velocity_alerts": velocity, "unified_alerts": unified}
 
 
 def run_stream_bounded(

@@ -33,6 +33,19 @@ def stream_part(path: str, checkpoint: str) -> str:
     return f"{path.rstrip('/')}/{PARTS}/stream-{writer}"
 
 
+def _hold_settings(spark: SparkSession, checkpoint: str, settings: dict[str, str]) -> None:
+    """Keep settings next to a checkpoint at the first start; raise ValueError if they change."""
+    path = checkpoint.rstrip("/") + ".settings"
+    try:
+        held = {r["name"]: r["value"] for r in spark.read.schema("name string, value string").parquet(path).collect()}
+    except AnalysisException:
+        held = {}
+    if not held:
+        spark.createDataFrame([*settings.items()], "name string, value string").coalesce(1).write.mode("overwrite").parquet(path)
+    elif held != settings:
+        raise ValueError(f"checkpoint {checkpoint!r} was started with {held}, not {settings}; use a new checkpoint")
+
+
 def append_stream(
     df: DataFrame,
     path: str,
@@ -42,10 +55,17 @@ def append_stream(
     partition_by: Sequence[str] = (),
     trigger: dict | None = None,
     query_name: str | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a streaming append of ``df`` to the table at ``path`` with its own checkpoint."""
+    """Start a streaming append of ``df`` to the table at ``path`` with its own checkpoint.
+
+    ``settings`` are those that shape the query's state, such as a window length. A restart
+    with others is refused, since old and new state would mix in one table.
+    """
     if mode != "append":
         raise ValueError("result tables are append-only")
+    if settings:
+        _hold_settings(df.sparkSession, checkpoint, settings)
     writer = df.writeStream.format(format).outputMode(mode).option("checkpointLocation", checkpoint)
     if format == "delta":
         writer = writer.option("mergeSchema", "true")

@@ -91,9 +91,10 @@ def home_country_stream(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def drain(*queries: StreamingQuery) -> None:
-    """Wait until bounded (``availableNow``) queries finish; re-raise the first failure."""
-    for query in queries:
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+    """Wait until bounded (``availableNow``) queries finish; a failure stops the others and is raised."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

@@ -146,6 +146,36 @@ def test_latest_start_skips_existing_records(spark, scratch):
     assert run() == ["new"]
 
 
+def test_a_changed_window_needs_a_new_checkpoint(spark, scratch):
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    _land(spark, topic.path, 0, [_message(f"t{i}", "u", _t(10, 0)) for i in range(7)])
+    outputs = M.Outputs(f"{scratch}/t", f"{scratch}/v", f"{scratch}/u", TP.Topic(format="files", path=f"{scratch}/dlq"))
+    checkpoints = M.Checkpoints(*(f"{scratch}/c{i}" for i in range(4)))
+
+    def run(window):
+        return M.run_stream_bounded(spark, topic, outputs, checkpoints, M.Parameters(velocity_window=window))
+
+    run("5 minutes")
+    run("5 minutes")
+    with pytest.raises(ValueError, match="new checkpoint"):
+        run("10 minutes")
+
+
+def test_each_velocity_alert_has_its_window(spark, scratch):
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    outputs = M.Outputs(f"{scratch}/t", f"{scratch}/v", f"{scratch}/u", TP.Topic(format="files", path=f"{scratch}/dlq"))
+    checkpoints = M.Checkpoints(*(f"{scratch}/c{i}" for i in range(4)))
+    # The second batch closes the first one's window; the third holds late rows and a burst of its own.
+    bursts = [[("a", 10, 0)] * 7, [("b", 11, 0)] * 7, [("a", 10, 1)] * 9 + [("c", 12, 0)] * 6, [("d", 14, 0)]]
+    for step, burst in enumerate(bursts):
+        _land(spark, topic.path, step, [_message(f"t{step}-{i}", u, _t(h, m)) for i, (u, h, m) in enumerate(burst)])
+        M.run_stream_bounded(spark, topic, outputs, checkpoints)
+    windows = TB.read_table(spark, outputs.velocity_alerts).select("user_id", "window_start").collect()
+    alerts = TB.read_table(spark, outputs.unified_alerts).where("rule_name = 'velocity_fraud'")
+    assert sorted(r.user_id for r in windows) == ["a", "b", "c"]
+    assert sorted(map(tuple, alerts.select("user_id", "window_start").collect())) == sorted(map(tuple, windows))
+
+
 def test_shared_checkpoints_are_refused(spark, scratch):
     with pytest.raises(ValueError):
         M.Checkpoints("a/cp", "b/cp", "a/cp", "c/cp").validate()

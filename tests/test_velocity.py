@@ -19,30 +19,22 @@ def _t(h, m, s=0):
     return dt.datetime(2024, 1, 1, h, m, s)
 
 
-SIX = [_t(10, 0), _t(10, 1), _t(10, 2), _t(10, 3), _t(10, 4), _t(10, 4, 30)]
+def test_only_windows_above_the_threshold_are_kept(spark):
+    # Nine payments across a window's edge, split 4 to 5, and a burst within one second.
+    split = [_t(8, 59, s) for s in (10, 20, 30, 40)] + [_t(9, 0, s) for s in range(5)]
+    burst = [_t(13, 7, 7)] * 8
+    df = spark.createDataFrame(_rows("edge", split) + _rows("burst", burst) + _rows("edge", burst[:2]), SCHEMA)
 
+    def found(threshold):
+        return sorted((r.user_id, r.window_start, r.transaction_count) for r in V.velocity_rule(df, threshold).collect())
 
-def test_velocity_flags_user_over_threshold(spark):
-    out = V.velocity_rule(spark.createDataFrame(_rows("USR_0010", SIX), SCHEMA)).collect()
-    assert len(out) == 1
-    row = out[0]
-    assert row.user_id == "USR_0010" and row.transaction_count == 6
-    assert row.window_start is not None and row.window_end is not None
-
-
-def test_velocity_under_threshold(spark):
-    out = V.velocity_rule(spark.createDataFrame(_rows("USR_0020", SIX[:3]), SCHEMA)).collect()
-    assert out == []
-
-
-def test_velocity_counts_users_separately(spark):
-    rows = _rows("USR_0030", SIX) + _rows("USR_0031", SIX[:2], prefix="S")
-    out = V.velocity_rule(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert [r.user_id for r in out] == ["USR_0030"]
+    assert found(5) == [("burst", _t(13, 5), 8)]
+    assert found(4) == [("burst", _t(13, 5), 8), ("edge", _t(9, 0), 5)]
+    assert found(8) == []
 
 
 def test_velocity_window_bounds_and_columns(spark):
-    df = V.velocity_rule(spark.createDataFrame(_rows("U", SIX), SCHEMA))
+    df = V.velocity_rule(spark.createDataFrame(_rows("U", [_t(7, 31)] * 6), SCHEMA))
     assert df.columns == ["user_id", "transaction_count", "window_start", "window_end"]
     row = df.collect()[0]
     assert (row.window_end - row.window_start) == dt.timedelta(minutes=5)
@@ -68,13 +60,13 @@ def test_windowed_count_empty_user_is_its_own_group(spark):
 
 
 def test_month_windows_are_refused(spark):
-    df = spark.createDataFrame(_rows("U", SIX), SCHEMA)
+    df = spark.createDataFrame(_rows("U", [_t(7, 31)] * 6), SCHEMA)
     with pytest.raises(ValueError):
         V.windowed_count(df, duration="1 month")
 
 
 def test_threshold_and_duration_parameters(spark):
-    df = spark.createDataFrame(_rows("U", SIX), SCHEMA)
+    df = spark.createDataFrame(_rows("U", [_t(7, m) for m in (30, 31, 32, 33, 36, 36)]), SCHEMA)
     assert V.velocity_rule(df, threshold=6).count() == 0
     assert V.velocity_rule(df, threshold=1, duration="2 minutes").count() == 3
 
