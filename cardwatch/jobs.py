@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import alerts as A
+from cardwatch.operators import landed as LD
 from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
+from cardwatch.operators import reviews as RV
 from cardwatch.operators import rules as R
 from cardwatch.operators import synth as SY
 from cardwatch.operators import velocity as V
@@ -423,6 +425,69 @@ def stream_history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# Reviews of the rules and their alerts over stored transactions.
+
+
+def velocity_by_card_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """More than five transactions of a user in any 5 minutes, by windows starting every minute."""
+    return V.velocity_rule(_card_txns(spark, tables_dir), slide="1 minute")
+
+
+def evaluate_rule_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the current and stricter rule settings flag, and how much labelled fraud they catch."""
+    return RV.evaluate_rule_settings(_card_txns(spark, tables_dir))
+
+
+def fraud_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerted transactions of a user at most 30 minutes apart, as one case each."""
+    return RV.fraud_cases(_card_txns(spark, tables_dir))
+
+
+def merchant_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of all rules per merchant and category."""
+    return RV.merchant_alert_summary(_card_txns(spark, tables_dir))
+
+
+# Upkeep: mending tables after the streams have run.
+
+
+def refresh_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the profile table anew with averages and home countries from stored transactions."""
+    merged = P.refreshed_profiles(_card_txns(spark, tables_dir), _profiles(spark, tables_dir))
+    return TB.append_run(merged, f"{work_area(spark, 'refresh_user_profiles')}/user_profiles")
+
+
+def transactions_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scored row per landed transaction; later messages that contradict it are set aside."""
+    area = work_area(spark, "transactions_once")
+    messages = _messages(spark, tables_dir)
+    once = TB.append_run(LD.transactions_once(messages), f"{area}/transactions")
+    TB.append_batch(LD.later_messages(messages, once), f"{area}/set_aside")
+    return once.select(*S.DECODED_COLUMNS, *S.RULE_COLUMNS, "messages", "conflicting")
+
+
+def recover_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the transactions found in dead letters, park the other letters, and return the former."""
+    area = work_area(spark, "recover_dead_letters")
+    read = TB.append_run(LD.recover_rejected(dead_letter_envelope(spark, tables_dir)), f"{area}/read")
+    recovered = read.select(F.inline("found"), "raw_message")
+    TP.publish(REC.encode_transactions(recovered), TP.Topic(format="files", path=f"{area}/topic"))
+    TB.append_batch(read.where(F.size("found") == 0).select("raw_message"), f"{area}/parked")
+    return recovered
+
+
+def reconcile_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count velocity as a stream, then mend its windows and add the alerts it missed."""
+    area = work_area(spark, "reconcile_velocity_alerts")
+    streamed = streaming_velocity(spark, tables_dir)
+    TB.append_batch(A.velocity_alerts(streamed), f"{area}/unified_alerts")
+    mended = V.mended_windows(velocity_from_messages(spark, tables_dir), streamed)
+    mended = TB.append_run(mended, f"{area}/velocity_alerts")
+    alerts = TB.read_table(spark, f"{area}/unified_alerts", schema=S.ALERT_SCHEMA)
+    TB.append_batch(A.missing_velocity_alerts(mended, alerts), f"{area}/unified_alerts")
+    return mended
+
+
 # Load-test data shaped like the stored tables: as many rows, over the same time span.
 
 LOAD_USERS = 100

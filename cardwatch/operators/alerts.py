@@ -93,6 +93,14 @@ def velocity_alerts(velocity: DataFrame, repeatable_ids: bool = False, clock: _d
     )
 
 
+def missing_velocity_alerts(velocity: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Alerts for the velocity windows that have none yet in the alert table."""
+    told = alerts.where(F.col("rule_name") == S.VELOCITY_RULE)
+    told = told.select(F.col("user_id").alias("_user"), F.col("window_start").alias("_start"))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("window_start") == F.col("_start"))
+    return velocity_alerts(velocity.join(told, same, "left_anti"))
+
+
 def unified_alerts(
     scored: DataFrame,
     velocity: DataFrame,
