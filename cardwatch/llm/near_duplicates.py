@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
@@ -164,24 +164,44 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 16
     return both
 
 
+def _blocks(members: DataFrame, cells: int = 1024) -> DataFrame:
+    """Cut the members of buckets that hold several classes into blocks, by class and size.
+
+    A block has about 500 nodes or 500,000 shingles. Loads are summed by class and size, then
+    by ``cells`` groups of classes, so that no task meets all members of a large bucket.
+    """
+    unit = ["bucket", "class", "level"]
+    loads = members.groupBy(*unit).agg(F.sum(F.col("n") + 1000).alias("load"))
+    mixed = loads.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    loads = loads.join(mixed.select("bucket"), "bucket").withColumn("cell", F.pmod(F.xxhash64("class"), F.lit(cells)))
+
+    def before(load: str, order: WindowSpec) -> Column:
+        return F.coalesce(F.sum(load).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    cell = loads.groupBy("bucket", "cell").agg(F.sum("load").alias("cell_load"))
+    cell = cell.select("bucket", "cell", before("cell_load", Window.partitionBy("bucket").orderBy("cell")).alias("cell_start"))
+    start = before("load", Window.partitionBy("bucket", "cell").orderBy("class", "level"))
+    starts = loads.withColumn("start", start).join(cell, ["bucket", "cell"])
+    place = F.col("cell_start") + F.col("start") + F.pmod(F.xxhash64("node"), F.col("load"))
+    return members.join(starts, unit).select("bucket", "node", "n", "class", F.floor(place / 500_000).alias("block"))
+
+
 def _class_links(shared: DataFrame, sets: DataFrame, roots: DataFrame, stages: Stages, similarity: float, hubs: int) -> DataFrame:
     """Pairs (a, b) of classes that a link within a bucket of more than ``hubs`` + 1 nodes joins.
 
-    The members of a bucket are sorted by class and size and cut into blocks of at most
-    500 nodes and about 500,000 shingles. Each pair of blocks is a task's work of its own;
-    those of one class only, or too different in size, are left out.
+    The members of a bucket are cut into blocks. Each pair of blocks is a task's work of its
+    own; those of one class only, or too different in size, are left out.
     """
     large = shared.where(F.col("members") > hubs + 1).join(roots.toDF("node", "class"), "node", "left")
-    large = large.select("bucket", "node", "n", F.coalesce("class", "node").alias("class"))
-    mixed = large.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    order = Window.partitionBy("bucket").orderBy("class", "n", "node").rowsBetween(Window.unboundedPreceding, 0)
-    block = F.floor(F.sum(F.col("n") + 1000).over(order) / 500_000).alias("block")
-    large = stages.keep("large", large.join(mixed.select("bucket"), "bucket").select("*", block))
+    level = F.floor(F.log("n") * 4).alias("level")
+    large = stages.keep("large", large.select("bucket", "node", "n", F.coalesce("class", "node").alias("class"), level))
+    large = stages.keep("blocks", _blocks(large))
     blocks = large.groupBy("bucket", "block").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
     )
     a, b = blocks.alias("a"), blocks.alias("b")
-    met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.block") <= F.col("b.block")) & (F.col("a.low") < F.col("b.high"))
+    several = F.least("a.low", "b.low") < F.greatest("a.high", "b.high")
+    met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.block") <= F.col("b.block")) & several
     alike = (F.col("a.most") >= similarity * F.col("b.least")) & (F.col("b.most") >= similarity * F.col("a.least"))
     sides = F.array(*(F.struct(F.col(f"{x}.block").alias("block"), F.lit(x).alias("side")) for x in "ab"))
     tiles = a.join(b, met & alike).select("a.bucket", F.col("a.block").alias("i"), F.col("b.block").alias("j"), F.inline(sides))
