@@ -414,12 +414,11 @@ def stream_user_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_history_spike_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each arriving valid message scored against its user's running mean held in state."""
+    """Each arriving valid message scored against the running mean kept of its user."""
     area = work_area(spark, "stream_history_spike_rule")
     records = _landed_stream(spark, tables_dir, f"{area}/checkpoint")
     valid = REC.valid_records(REC.decode_transactions(records, fields=BL.HISTORY_FIELDS))
-    scored = BL.history_spike_stream(valid)
-    Q.drain(TB.append_stream(scored, f"{area}/table", f"{area}/checkpoint", trigger=BOUNDED))
+    Q.drain(BL.start_history_spikes(valid, f"{area}/table", f"{area}/baselines", f"{area}/checkpoint", trigger=BOUNDED))
     return TB.read_table(spark, f"{area}/table").select(
         "transaction_id", "user_id", "timestamp", "amount", "history_avg_amount", "history_spike_flag"
     )

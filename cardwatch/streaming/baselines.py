@@ -7,43 +7,26 @@
   which a replayed batch writes anew with the same rows, so replays neither lose nor
   duplicate changes. :func:`compact_baselines` folds the changes into a snapshot so
   reads stay cheap on long-running streams.
-* :func:`history_spike_stream` scores each arriving transaction against the running mean
-  of the same user's earlier transactions, held per user in ``applyInPandasWithState``
-  (a count and a sum, so state is constant per user). Within a micro-batch a user's rows
-  are taken in event-time order, and rows sharing a timestamp do not see each other.
-  A group is one user's rows of one micro-batch, so the trigger's rate limit
-  (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``) bounds the largest group.
+* :func:`start_history_spikes` scores each arriving transaction against the mean of the
+  same user's earlier transactions. Every micro-batch is scored by the operator for stored
+  transactions, on top of the baselines that earlier batches left in such a change table,
+  so a user with a large part of a batch is spread over tasks. Within a micro-batch event
+  time decides what is earlier, and rows sharing a timestamp do not see each other.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwatch import schema as S
-from cardwatch.operators.profiles import usable_amount
-
-# The state function runs in Python workers; ship this module's code with the tasks so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cardwatch.operators.profiles import history_spike_rule, usable_amount, user_amount_baseline
 
 BASELINE_COLUMNS = ["user_id", "txn_count", "avg_amount"]
 # Decoded fields each state query needs (the id routes the message).
 BASELINE_FIELDS = ("transaction_id", "user_id", "amount")
 HISTORY_FIELDS = ("transaction_id", "user_id", "timestamp", "amount")
-HISTORY_SCHEMA = (
-    "transaction_id string, user_id string, event_us long, amount_text string, "
-    "history_avg_amount double, history_spike_flag boolean"
-)
-HISTORY_STATE_SCHEMA = "count long, total double"
 
 
 def baseline_updates(valid: DataFrame) -> DataFrame:
@@ -80,16 +63,22 @@ def _latest(rows: DataFrame) -> DataFrame:
     return latest.select("user_id", "b.txn_count", "b.avg_amount")
 
 
-def current_baselines(spark: SparkSession, changes_path: str, snapshot_path: str | None = None) -> DataFrame:
-    """The latest baseline of every user from the change table.
+def current_baselines(
+    spark: SparkSession, changes_path: str, snapshot_path: str | None = None, before: int | None = None
+) -> DataFrame:
+    """The latest baseline of every user from the change table, or the one ``before`` a batch.
 
     With a snapshot from :func:`compact_baselines`, only change batches newer than the
     snapshot are read (the batch folders are pruned) and folded onto it.
     """
     changes = spark.read.parquet(changes_path)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     if snapshot_path is None:
         return _latest(changes)
     snapshots = spark.read.parquet(snapshot_path)
+    if before is not None:
+        snapshots = snapshots.where(F.col("as_of_batch") < before)
     as_of = snapshots.agg(F.max("as_of_batch")).collect()[0][0]
     if as_of is None:
         return _latest(changes)
@@ -121,76 +110,48 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _score_user_batch(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, multiplier: float
-) -> Iterator[pd.DataFrame]:
-    """Running-mean scoring of one user's rows in one micro-batch.
+def _added(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Baselines of the users in ``new``, with what was known of them before."""
+    held = earlier.toDF("_user", "_count", "_avg")
+    joined = new.join(held, F.col("user_id") == F.col("_user"), "left")
 
-    Amounts travel as their exact text so that null and NaN stay distinct through pandas,
-    and event times as epoch microseconds so no time zone is involved.
-    """
-    count, total = state.get if state.exists else (0, 0.0)
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values("event_us", kind="stable", na_position="last").reset_index(drop=True)
-    is_null = rows["amount_text"].isna()
-    amount = pd.to_numeric(rows["amount_text"], errors="coerce").astype("float64")
-    has_time = rows["event_us"].notna()
-    usable = ~is_null & ~np.isnan(amount) & has_time
-    c = usable.astype("int64")
-    s = amount.where(usable, 0.0)
-    per_time = pd.DataFrame({"t": rows["event_us"], "c": c, "s": s})[has_time].groupby("t", sort=True).sum()
-    before_c = per_time["c"].cumsum().shift(fill_value=0) + count
-    before_s = per_time["s"].cumsum().shift(fill_value=0.0) + total
-    prior_c = rows["event_us"].map(before_c).where(has_time)
-    prior_s = rows["event_us"].map(before_s).where(has_time)
-    history = (prior_s / prior_c).where(prior_c > 0)
-    fires = np.isnan(amount) | (amount > history * multiplier)
-    flag = history.notna() & ~is_null & fires
-    state.update((int(count + c.sum()), float(total + s.sum())))
-    yield pd.DataFrame(
-        {
-            "transaction_id": rows["transaction_id"],
-            "user_id": rows["user_id"],
-            "event_us": rows["event_us"],
-            "amount_text": rows["amount_text"],
-            "history_avg_amount": history.astype("float64"),
-            "history_spike_flag": flag.astype(bool),
-        }
-    )
+    def total(count: str, avg: str):
+        return F.coalesce(F.col(count) * F.col(avg), F.lit(0.0))
 
+    count = F.col("txn_count") + F.coalesce("_count", F.lit(0))
+    mean = F.try_divide(total("txn_count", "avg_amount") + total("_count", "_avg"), count)
+    return joined.select("user_id", count.alias("txn_count"), mean.alias("avg_amount"))
 
-def history_spike_stream(valid: DataFrame, multiplier: float = S.DEFAULT_SPIKE_MULTIPLIER) -> DataFrame:
-    """Stream of ``transaction_id, user_id, timestamp, amount, history_avg_amount, history_spike_flag``."""
-    cols = valid.select("transaction_id", "user_id", "timestamp", "amount")
 
-    def score(key, batches, state):
-        return _score_user_batch(key, batches, state, float(multiplier))
+def start_history_spikes(
+    valid: DataFrame,
+    path: str,
+    baselines_path: str,
+    checkpoint: str,
+    multiplier: float = S.DEFAULT_SPIKE_MULTIPLIER,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch to ``path``, scored against its users' earlier transactions.
 
-    keyed = (
-        cols.where(F.col("user_id").isNotNull())
-        .select(
-            "transaction_id",
-            "user_id",
-            F.unix_micros("timestamp").alias("event_us"),
-            F.col("amount").cast("string").alias("amount_text"),
-        )
-        .groupBy("user_id")
-        .applyInPandasWithState(score, HISTORY_SCHEMA, HISTORY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        .select(
-            "transaction_id",
-            "user_id",
-            F.timestamp_micros("event_us").alias("timestamp"),
-            F.col("amount_text").cast("double").alias("amount"),
-            "history_avg_amount",
-            "history_spike_flag",
-        )
-    )
-    unkeyed = cols.where(F.col("user_id").isNull()).select(
-        "transaction_id",
-        "user_id",
-        "timestamp",
-        "amount",
-        F.lit(None).cast("double").alias("history_avg_amount"),
-        F.lit(False).alias("history_spike_flag"),
-    )
-    return keyed.unionByName(unkeyed)
+    Rows have ``transaction_id, user_id, timestamp, amount, history_avg_amount,
+    history_spike_flag``. A replayed batch sees the baselines it saw before and writes its
+    rows and baselines anew.
+    """
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new = user_amount_baseline(batch.where(F.col("timestamp").isNotNull()))
+        earlier = None
+        if batch_id > 0:
+            earlier = current_baselines(batch.sparkSession, baselines_path, before=batch_id)
+            new = _added(earlier, new)
+        scored = history_spike_rule(batch, multiplier, earlier=earlier)
+        scored.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        new.write.mode("overwrite").parquet(f"{baselines_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    rows = valid.select("transaction_id", "user_id", "timestamp", "amount")
+    writer = rows.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

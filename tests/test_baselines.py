@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -79,7 +80,7 @@ def test_stream_history_carries_state_across_batches(spark, scratch):
 
     def run():
         valid = REC.valid_records(REC.decode_transactions(TP.read_stream(spark, topic, "earliest", cp)))
-        Q.drain(TB.append_stream(BL.history_spike_stream(valid), out, cp, trigger=BOUNDED))
+        Q.drain(BL.start_history_spikes(valid, out, f"{scratch}/baselines", cp, trigger=BOUNDED))
 
     land(0, [("a", 10.0, 0), ("b", 20.0, 1)])
     run()
@@ -93,6 +94,16 @@ def test_stream_history_carries_state_across_batches(spark, scratch):
     assert rows["e"].amount is None and rows["e"].history_spike_flag is False
     assert rows["e"].history_avg_amount == 130.0 / 3
 
+    # A crash after the outputs were written, but before the commit, replays the batch.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{cp}/commits/{name}")
+    run()
+    assert {r.transaction_id: r.history_avg_amount for r in TB.read_table(spark, out).collect()} == {
+        k: r.history_avg_amount for k, r in rows.items()
+    }
+    (user,) = BL.current_baselines(spark, f"{scratch}/baselines").collect()
+    assert (user.txn_count, user.avg_amount) == (3, 130.0 / 3)
+
 
 def test_stream_home_country_matches_batch(spark):
     folder = tables_dir("odd")
