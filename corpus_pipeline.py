@@ -17,9 +17,15 @@ from cardwatch.session import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter."""
-    found = language.identify(docs, language.fit(docs), into="__language")
-    return found.where(F.col("__language.lang") != language.UNDETERMINED).select(*docs.columns)
+    """Drop documents without a language: null texts and those without a letter.
+
+    Where no document has a label to learn from, every text with a letter stays.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = language.identify(docs, model, into="__language")
+    return found.where(F.size("__language.spans") > 0).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
