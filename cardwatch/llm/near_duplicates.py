@@ -1,8 +1,8 @@
 """Near duplicates: classes of documents whose word shingles overlap.
 
-Every text is sketched by weighted min-hashing. Each shingle sends a Poisson process of
-arrivals into the components of the sketch, at a rate equal to its weight; a component keeps
-the shingle that arrived first, and a shingle stops once it can't be first anywhere. Two
+Every text is sketched by min-hashing. Each distinct shingle sends a Poisson process of
+arrivals into the components of the sketch, all at the same rate; a component keeps the
+shingle that arrived first, and a shingle stops once it can't be first anywhere. Two
 sketches agree in a component with the probability Jaccard similarity of their texts.
 Documents that share a band of the sketch meet in a bucket, where each is checked exactly
 against the bucket's hubs, and linked documents form classes. Where a large bucket still
@@ -74,28 +74,26 @@ def _upper_halves(sorted_hashes: np.ndarray) -> np.ndarray:
 
 
 def sketches(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
-    """One row of ``size`` shingles per weighted set; sets must not be empty.
+    """One row of ``size`` shingles per set; sets must not be empty.
 
-    A shingle that occurs n times weighs 1 + ln(n), so a line repeated a hundred times
-    doesn't outweigh the rest of a text.
+    How often a shingle occurs doesn't count, as links are defined by distinct shingles.
     """
     owner = np.repeat(np.arange(len(sets)), [len(h) for h, _ in sets])
     h = np.concatenate([h for h, _ in sets])
-    rate = 1 + np.log(np.concatenate([n for _, n in sets]))
     first = np.full(len(sets) * size, np.inf)
     winner = np.zeros(len(sets) * size, np.uint64)
     time, turn = np.zeros(len(h)), 0
     while len(h):
         turn += 1
         draw = _mixed(h + np.uint64(turn * int(_STEP) % 2**64))
-        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / rate
+        time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
         slot = owner * size + (_mixed(draw) % np.uint64(size)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
         winner[slot[won]] = h[won]
         if turn < 8 or turn % 4 == 0:
             alive = time < first.reshape(-1, size).max(axis=1)[owner]
-            owner, h, rate, time = owner[alive], h[alive], rate[alive], time[alive]
+            owner, h, time = owner[alive], h[alive], time[alive]
     return winner.reshape(-1, size)
 
 

@@ -85,6 +85,15 @@ def test_sketches_estimate_similarity():
     assert abs((a == b).mean() - 150 / 250) < 0.05
 
 
+def test_near_duplicates_may_differ_in_a_repeated_notice(spark, stages):
+    texts = []
+    for k in range(30):
+        text, notice = (" ".join(f"{x}{k}x{i}" for i in range(n)) for x, n in (("w", 104), ("n", 20)))
+        texts += [text, " ".join([text, *[notice] * 20])]
+    found = near_duplicates.near_duplicates(_docs(spark, texts), stages).collect()
+    assert {r.id: r.class_id for r in found} == {i: i - i % 2 for i in range(60)}
+
+
 def test_tiles_find_reordered_passages(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = _docs(spark, [f"{A} seven eight nine ten eleven twelve {B} ONE, two three four five six.", A, item[:30], None, "", item])
