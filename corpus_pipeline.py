@@ -35,10 +35,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    classes = near_duplicates.near_duplicates(docs, Stages(spark, "near-duplicates"))
-    others = classes.where("id != class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near duplicates: one with the smallest id of the class.
+
+    Rows are numbered, as ids may repeat, even with different texts. Texts that are null or
+    empty, such as those that lost all their lines, are one class.
+    """
+    stages = Stages(spark, "near-duplicates")
+    rows = stages.keep("rows", docs.withColumn("__row", F.monotonically_increasing_id()))
+    empty = F.coalesce("text", F.lit("")) == ""
+    classes = near_duplicates.near_duplicates(rows.where(~empty), stages, id_col="__row").toDF("__row", "class")
+    classes = classes.union(rows.where(empty).select("__row", F.lit(-1).cast("long")))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "__row")
+    first = classes.join(rows.select("__row", "doc_id"), "__row").groupBy("class").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

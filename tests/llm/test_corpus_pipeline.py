@@ -16,3 +16,13 @@ def test_only_texts_without_a_letter_lack_a_language(spark, label):
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+
+
+def test_one_row_of_each_class_of_near_duplicates_stays(spark):
+    other = "rivers and mountains in the weather of late spring"
+    rows = [(7, TEXT), (3, TEXT.upper()), (3, TEXT), (3, other), (5, other), (5, other), (4, ""), (2, ""), (2, ""), (None, TEXT), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
+    assert found == [("2", ""), ("3", other), ("3", TEXT), ("None", "alone")]
