@@ -12,8 +12,9 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 
-#: Elements whose content is never text of the page; the second group holds raw text.
-HIDDEN = frozenset("head noscript template svg button select iframe object".split())
+#: Elements whose content is never text of the page; the second group holds raw text. A head
+#: isn't among them: it holds nothing but such elements, and ends where anything else begins.
+HIDDEN = frozenset("noscript template svg button select iframe object".split())
 RAW = frozenset("script style textarea title xmp".split())
 
 #: Elements without content.
@@ -36,6 +37,7 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
+_HEAD_END = re.compile(r"</head\s*>", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _UNSAID = re.compile(r"\b(?:has|with|no)-\w+")
 
@@ -44,7 +46,7 @@ def _label(tag: str, attributes: str) -> str:
     """The tag, with a mark if the element belongs to the frame around an article."""
     if tag in FRAME_TAGS:
         return f"{tag}!"
-    if attributes and tag not in ("html", "body", "main"):
+    if attributes and tag not in ("html", "head", "body", "main"):
         for groups in _NAMES.findall(attributes):
             words = re.findall("[a-z]+", _UNSAID.sub("", "".join(groups).lower()))
             if not FRAME_WORDS.isdisjoint(words):
@@ -91,7 +93,8 @@ def read_page(page: str | None) -> tuple[str, list[tuple[int, str]]]:
             continue
         tag = tag.lower()
         if hidden:
-            hidden = "" if closing and tag == hidden else hidden
+            ends = (hidden, "head") if hidden in ("noscript", "template") else (hidden,)
+            hidden = "" if closing and tag in ends else hidden
             continue
         if closing:
             tags = open_tags()
@@ -102,10 +105,11 @@ def read_page(page: str | None) -> tuple[str, list[tuple[int, str]]]:
                 close()
             continue
         if tag in RAW:
-            ended = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            ends = "title|head" if tag == "title" else tag
+            ended = re.compile(rf"</(?:{ends})\s*>", re.I).search(page, at) or _HEAD_END.search(page, at)
             at = ended.end() if ended else len(page)
         elif tag in HIDDEN:
-            hidden = tag
+            hidden = "" if tag == "svg" and attributes.endswith("/") else tag
         elif tag == "br":
             pieces.append(" ")
         elif tag not in VOID or tag == "hr":
