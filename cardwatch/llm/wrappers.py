@@ -2,16 +2,17 @@
 
 Pages of one host come from a few templates. Their tag trees are aligned by simple tree
 matching, the largest set of equal nodes in equal order. A node whose text is the same on
-all pages belongs to the template; a node whose text varies is a slot for content. Marks of
-the frame around an article (menus, notices, comments) always belong to the template.
+all pages belongs to the template, and so does each text that a node has on nearly all pages
+of the host, such as the items of a menu; other text is content. Marks of the frame around an article (menus, notices, comments) always belong to the template.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.html import read_page
@@ -21,6 +22,9 @@ from cardwatch.llm.urls import host_and_path
 #: Elements that hold the article where a page has them.
 ARTICLE = ("article", "main")
 
+#: A text that a node has on this share of a host's pages belongs to the template.
+NEARLY_ALL = 0.9
+
 
 class Tree:
     """A labelled, ordered tree that other trees are merged into; node 0 is its root."""
@@ -76,12 +80,14 @@ class Tree:
         return False
 
 
-def content_slots(texts: pd.DataFrame, least_pages: int = 5) -> dict[str, list[int]]:
-    """For each shape of one host, the slots that hold content.
+def content_slots(texts: pd.DataFrame, least_pages: int = 5) -> dict[str, tuple[list[int], list[dict]]]:
+    """For each shape of one host, the slots that hold content, and texts in them that don't.
 
-    ``texts`` has a row per shape and slot: its number of different pages, and the lowest
-    and highest hash of the slot's text. A text counts as constant only where all of
-    ``least_pages`` or more pages agree and other text beside it varies.
+    ``texts`` has a row per shape and slot: its number of different pages, the lowest and
+    highest hash of the slot's text, the different pages of the whole host, on how many of
+    them the slot's texts occur in sum, and the same for each text that is ``common`` on the
+    host. A text belongs to the template only where all of ``least_pages`` or more pages
+    agree, or nearly all pages of the host have it, and there is other text beside it.
     """
     wrapper = Tree()
     nodes = {}
@@ -91,6 +97,16 @@ def content_slots(texts: pd.DataFrame, least_pages: int = 5) -> dict[str, list[i
     of_node = texts.groupby("node").agg({"pages": "sum", "low": "min", "high": "max"})
     varies = {n for n, low, high in zip(of_node.index, of_node["low"], of_node["high"]) if low != high}
     constant = {n for n, pages in of_node["pages"].items() if pages >= least_pages and n not in varies}
+    found_on: dict[tuple[int, int], int] = defaultdict(int)
+    for node, common in zip(texts["node"], texts["common"]):
+        for text in common if common is not None else ():
+            found_on[node, text["hash"]] += text["pages"]
+    host_pages = texts["host_pages"].max()
+    repeated = {key for key, n in found_on.items() if host_pages >= least_pages and n >= NEARLY_ALL * host_pages}
+    others = texts.groupby("node")["occurrences"].sum().to_dict()
+    for key in repeated:
+        others[key[0]] -= found_on[key]
+    varies_beside = {n for n in varies if others[n] > 0}
     content = {}
     for shape, slots in texts.groupby("shape"):
         page = Tree(shape)
@@ -100,8 +116,10 @@ def content_slots(texts: pd.DataFrame, least_pages: int = 5) -> dict[str, list[i
             for slot, node in zip(slots["slot"].tolist(), slots["node"].tolist())
             if not page.inside(slot + 1, mark="!") and (not whole or page.inside(slot + 1, ARTICLE))
         }
-        some_vary = not varies.isdisjoint(open_slots.values())
-        content[shape] = [s for s, node in open_slots.items() if node not in constant or not some_vary]
+        some_vary = not varies_beside.isdisjoint(open_slots.values())
+        kept = {s: node for s, node in open_slots.items() if node not in constant or not some_vary}
+        template = [{"slot": s, "hash": text} for s, node in kept.items() for n, text in repeated if some_vary and n == node]
+        content[shape] = [*kept], template
     return content
 
 
@@ -131,21 +149,38 @@ def extract_main_text(
     parsed = pages.select(*kept, host.alias("__host"), read(html_col).alias("__page"))
     parsed = stages.keep("pages", parsed.select(*kept, "__host", "__page.shape", "__page.blocks").toDF(*kept, "__host", "__shape", "__blocks"))
     text = F.xxhash64("text")
-    slots = (
-        parsed.select(
-            F.col("__host").alias("host"), F.col("__shape").alias("shape"), F.xxhash64("__blocks").alias("page"), F.inline("__blocks")
-        )
-        .groupBy("host", "shape", "slot")
-        .agg(F.approx_count_distinct("page").alias("pages"), F.min(text).alias("low"), F.max(text).alias("high"))
+    slot = ["host", "shape", "slot"]
+    blocks = parsed.select(
+        F.col("__host").alias("host"), F.col("__shape").alias("shape"), F.xxhash64("__blocks").alias("page"), F.inline("__blocks")
     )
+    slots = blocks.groupBy(*slot).agg(F.approx_count_distinct("page").alias("pages"), F.min(text).alias("low"), F.max(text).alias("high"))
+    hosts = blocks.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
+    # Shapes are long, so counts go by their hashes.
+    short = ["host", F.xxhash64("shape").alias("of_shape"), "slot"]
+    counts = blocks.select(*short, text.alias("hash"), "page").distinct().groupBy("host", "of_shape", "slot", "hash").agg(F.count("*").alias("pages"))
+    counts = stages.keep("counts", counts)
+    hosts = stages.keep("hosts", hosts)
+    common = counts.groupBy("host", "hash").agg(F.sum("pages").alias("n")).join(hosts, "host")
+    common = common.where(F.col("n") >= NEARLY_ALL * F.col("host_pages")).select("host", "hash", F.lit(True).alias("is_common"))
+    item = F.when(F.col("is_common"), F.struct("hash", "pages"))
+    counts = counts.join(common, ["host", "hash"], "left").groupBy("host", "of_shape", "slot")
+    counts = counts.agg(F.sum("pages").alias("occurrences"), F.collect_list(item).alias("common"))
+    slots = slots.withColumn("of_shape", F.xxhash64("shape")).join(counts, ["host", "of_shape", "slot"]).join(hosts, "host").drop("of_shape")
 
     def induce(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         found = content_slots(group)
-        return pd.DataFrame({"__host": key[0], "__shape": [*found], "__content": [*found.values()]})
+        content, template = zip(*found.values())
+        return pd.DataFrame({"__host": key[0], "__shape": [*found], "__content": content, "__template": template})
 
-    content = slots.groupBy("host").applyInPandas(induce, "__host string, __shape string, __content array<int>")
+    schema = "__host string, __shape string, __content array<int>, __template array<struct<slot:int,hash:long>>"
+    content = slots.groupBy("host").applyInPandas(induce, schema)
     content = stages.keep("wrappers", content)
-    chosen = F.filter("__blocks", lambda b: F.array_contains("__content", b["slot"]))
+
+    def is_content(b: Column) -> Column:
+        repeated = F.exists("__template", lambda t: (t["slot"] == b["slot"]) & (t["hash"] == F.xxhash64(b["text"])))
+        return F.array_contains("__content", b["slot"]) & ~repeated
+
+    chosen = F.filter("__blocks", is_content)
     return parsed.join(content, ["__host", "__shape"], "left").select(
         *kept, F.coalesce(F.array_join(F.transform(chosen, lambda b: b["text"]), "\n"), F.lit("")).alias(into)
     )
