@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import language, leaks, lines, near_duplicates, neighbours, packing, personal, shards, urls, wrappers
+from cardwatch.llm import (
+    clusters, language, leaks, lines, near_duplicates, neighbours, packing, personal, shards, urls, warc, wrappers,
+)
 from cardwatch.llm.staging import Stages
 from cardwatch.session import read_table
 
@@ -110,3 +112,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an archive of all pages says of each record when it is read back."""
+    archive = warc.write_archive(read_table(spark, tables_dir, "pages"), Stages(spark, "archive"))
+    return warc.read_archive(archive).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "intact",
+    )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable vector, with a digest of the cluster's centroid."""
+    found = clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), Stages(spark, "clusters"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256")
+    )
