@@ -11,13 +11,12 @@ from __future__ import annotations
 import functools
 import heapq
 import os
-import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +27,8 @@ PIECES = (
 )
 COLUMNS = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
-#: Letters with an apostrophe before them, letters, one digit, and all else but white space.
-UNIT = regex.compile(r"'\p{L}+|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: A sign that is one token and rare in texts.
+MARK = "~"
 
 
 def deal(sizes: list[int], windows: int) -> list[list[int]]:
@@ -76,65 +75,77 @@ def windows_of(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 class Encoder:
-    """Token ids of whole texts, where the tokenizer meets each distinct word only once.
+    """Token ids of whole texts, where the tokenizer meets a frequent word only once.
 
-    For tokenizers that drop white space and mark the end of each word. ``UNIT`` cuts where
-    they cut too, so the ids of a text are those of its units in order. Texts with a special
-    token's string, or not in composed form, are encoded whole.
+    For tokenizers that drop white space, so that the ids of a text are those of its words in
+    order. Known words are held in two generations: when the recent one is full it becomes
+    the older one, whose words are forgotten unless texts still use them.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.apart = [*special, *"\x1c\x1d\x1e\x1f"]  # str.split parts words at these, the tokenizer doesn't
-        suffix = self.tokenizer.model.end_of_word_suffix
-        if not suffix:
-            raise ValueError("the tokenizer doesn't mark the ends of words")
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        mark = self._encode([MARK])[0]
+        apart = np.concatenate(self._encode(["a", "b", MARK]))
+        if len(mark) != 1 or not np.array_equal(self._encode([f" a\nb {MARK} "])[0], apart):
+            raise ValueError("the tokenizer doesn't drop white space")
+        self.mark = mark[0]
         self.remembered = remembered
-        self.units: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
-    def _learn_units(self, units: list[str]) -> None:
-        """Encode many units as one text and part the ids at the ends of words."""
-        groups = [units[at : at + 500] for at in range(0, len(units), 500)]
-        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
-            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            if len(ends) == len(group):
-                raw = ids.tobytes()
-                self.units.update((u, raw[a:b]) for u, a, b in zip(group, [0, *ends], ends))
-            else:  # some unit is several words to the tokenizer
-                self.units.update((u, x.tobytes()) for u, x in zip(group, self._encode(group)))
-
-    def _learn_words(self, words: set[str]) -> None:
-        cut = {w: UNIT.findall(w) for w in words}
-        fresh = {u for units in cut.values() for u in units if u not in self.units}
-        self._learn_units([u for u in fresh if u[0] != "'"])
-        self.units.update((u, x.tobytes()) for u in fresh if u[0] == "'" for x in self._encode([u]))
-        self.words.update((w, b"".join([self.units[u] for u in units])) for w, units in cut.items())
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.words) > self.remembered:
-            self.words.clear()
-            self.units.clear()
-        split: list[list[str] | None] = []
-        for text in texts:
-            plain = not text or unicodedata.is_normalized("NFC", text) and not any(s in text for s in self.apart)
-            split.append((text or "").split() if plain else None)
-        self._learn_words({w for words in split for w in words or () if w not in self.words})
-        known = self.words.__getitem__
-        return [
-            self._encode([text])[0] if words is None else np.frombuffer(b"".join(map(known, words)), "<u4")
-            for text, words in zip(texts, split)
-        ]
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words as one text with a mark between them, which costs less than one by one."""
+        alone = [w for w in words if MARK in w]
+        self.recent.update((w, ids.tobytes()) for w, ids in zip(alone, self._encode(alone)))
+        words = [w for w in words if MARK not in w] if alone else words
+        groups = [words[at : at + 500] for at in range(0, len(words), 500)]
+        for group, ids in zip(groups, self._encode([f" {MARK} ".join(g) for g in groups])):
+            raw, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+            self.recent.update((w, raw[a:b]) for w, a, b in zip(group, [0, *(m + 4 for m in marks)], [*marks, len(raw)]))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if len(self.recent) > self.remembered:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        missing = [w for w in words if w not in recent]
+        fresh = [w for w in missing if w not in older]
+        recent.update((w, older[w]) for w in missing if w in older)
+        self._learn(fresh)
+        return [recent[w] for w in words]
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; a null text has none."""
+        split = pc.utf8_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        raw, codes = self._encode_words(words.dictionary.to_pylist()), words.indices.to_numpy()
+        held = np.frombuffer(b"".join(raw), "<u4")
+        size = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
+        sizes = size[codes]
+        ends = np.cumsum(sizes)
+        # Word by word, the places of its ids among all that are held.
+        place = np.repeat(np.cumsum(size)[codes] - ends, sizes)
+        ids = held[place + np.arange(len(place))]
+        ends = np.append(ends, 0)[np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy()) - 1]
+        found = np.split(ids, ends)[: len(texts)]
+        # Arrow parts words at these four characters, tokenizers don't.
+        whole = pc.fill_null(pc.match_substring_regex(texts, "[\x1c-\x1f]"), False)
+        for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[k] = self._encode([texts[k].as_py()])[0]
+        return found
+
+
+def _parts(texts: pa.Array, most: int = 16 << 20) -> Iterator[tuple[int, int]]:
+    """Stretches (first, count) of rows with about ``most`` bytes of text each."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // most
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    return ((a, b - a) for a, b in zip(edges, edges[1:]))
 
 
 @functools.cache
@@ -216,9 +227,9 @@ def pack(
         id_type = pa.null()
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
+            for first, count in _parts(batch.column(1)):
+                part = batch.slice(first, count)
+                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
                     packer.add(doc, np.append(ids, np.uint32(end_id)).astype("<u4"))
                 if len(packer.rows) >= 5000:
                     yield packer.taken(id_type)

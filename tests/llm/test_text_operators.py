@@ -113,7 +113,7 @@ def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*ODD, "it's 5's ,'s ''s rock'n'roll <|endoftext|> 1234 a\x1cb", A * 40]
+    texts = [*ODD, "it's 5's ,'s ''s rock'n'roll <|endoftext|> 1234 a\x1cb", "~ a~b ~~ \u0130. e\u0301\u3000\x85x ~", A * 40]
     pieces = packing.pack(_docs(spark, texts), file, capacity=256, largest_piece=64).collect()
     whole = Tokenizer.from_file(file)
     for i, text in enumerate(texts):
