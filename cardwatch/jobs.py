@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of tables.
 
 Each job takes a SparkSession and the folder holding the ``<name>.parquet`` tables
-(``card_txns``, ``tx_messages``, ``user_profiles``, ``country_cities``) and returns the
+(``card_txns``, ``tx_messages``, ``user_profiles``, ``fraud_reports``, ``country_cities``) and returns the
 result DataFrame at default parameters. Jobs that write tables or run streaming queries
 do so below the session's shared checkpoint folder and return what they wrote, read back.
 """
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import alerts as A
+from cardwatch.operators import earlier as E
 from cardwatch.operators import landed as LD
 from cardwatch.operators import profiles as P
 from cardwatch.operators import records as REC
+from cardwatch.operators import reports as RP
 from cardwatch.operators import reviews as RV
 from cardwatch.operators import rules as R
 from cardwatch.operators import synth as SY
@@ -24,6 +26,7 @@ from cardwatch.plans import monitor as M
 from cardwatch.session import cores, read_table, scan_partitions, spread, work_area
 from cardwatch.sources import tables as TB
 from cardwatch.sources import topic as TP
+from cardwatch.staging import Stages
 from cardwatch.streaming import baselines as BL
 from cardwatch.streaming import queries as Q
 
@@ -447,6 +450,39 @@ def merchant_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RV.merchant_alert_summary(_card_txns(spark, tables_dir))
 
 
+# Histories and bank reports: what a user did before, and what came out later.
+
+
+def _fraud_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fraud_reports")
+
+
+def last_normal_before_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flagged transaction beside the user's last unflagged one before it."""
+    return E.last_normal_before_alert(_card_txns(spark, tables_dir))
+
+
+def card_testing_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges above 1000 that follow three or more small ones within an hour."""
+    return E.card_testing_sequences(_card_txns(spark, tables_dir))
+
+
+def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of history features, one row per transaction."""
+    found = E.transaction_features(_card_txns(spark, tables_dir))
+    return TB.append_run(found, f"{work_area(spark, 'transaction_features')}/transaction_features")
+
+
+def compromised_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants scored by how many of their visitors are defrauded afterwards."""
+    return RP.compromised_merchants(_card_txns(spark, tables_dir), _fraud_reports(spark, tables_dir))
+
+
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts tied together by the devices of reported fraud."""
+    return RP.fraud_rings(_card_txns(spark, tables_dir), _fraud_reports(spark, tables_dir), Stages(spark, "fraud_rings"))
+
+
 # Upkeep: mending tables after the streams have run.
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["card_txns", "tx_messages", "user_profiles", "country_cities", "events"]
+TABLES = ["card_txns", "tx_messages", "user_profiles", "country_cities", "events", "fraud_reports"]
 
 
 def data_root() -> str:
