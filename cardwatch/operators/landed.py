@@ -31,10 +31,11 @@ def _array_objects(text: Column) -> Column:
 
 def _exact_names(text: Column) -> Column:
     """A JSON object whose transaction fields are spelled as declared, unless one already is."""
-    names = F.json_object_keys(text)
+    names = F.map_keys(F.from_json(text, "map<string,string>"))
 
     def spell(done: Column, name: Column) -> Column:
-        found = F.regexp_replace(done, F.concat(F.lit('"(?i:'), name, F.lit(')"(\\s*:)')), F.concat(F.lit('"'), name, F.lit('"$1')))
+        spelled = F.concat(F.lit("""(["'])(?i:"""), name, F.lit(r")\1(\s*:)"))
+        found = F.regexp_replace(done, spelled, F.concat(F.lit("$1"), name, F.lit("$1$2")))
         return F.when(F.coalesce(F.array_contains(names, name), F.lit(True)), done).otherwise(found)
 
     return F.aggregate(F.array(*map(F.lit, S.TRANSACTION_COLUMNS)), text, spell)

@@ -18,12 +18,9 @@ from pyspark.sql import types as T
 
 from cardwatch import schema as S
 
-# Parsing options: event times without an offset are read as UTC.
-DECODE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "timeZone": "UTC",
-    "timestampFormat": "[yyyy-MM-dd HH:mm:ss[.SSSSSS]][yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX]",
-}
+# Parsing options: event times without an offset are read as UTC. Without a format of our own,
+# times have any form that Spark casts, from a bare year to microseconds with a zone.
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
 # Writing options: explicit nulls, microsecond UTC times without a zone suffix.
 ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -32,41 +29,58 @@ ENCODE_OPTIONS = {
 }
 ENVELOPE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"}
 
-_DOUBLE_FIELDS = ("amount", "user_avg_amount")
 _SPECIAL_DOUBLES = "NaN|Infinity|-Infinity"
+_TEXTS = [n for n in S.TRANSACTION_COLUMNS if isinstance(S.TRANSACTION_SCHEMA[n].dataType, T.StringType)]
+_DOUBLES = [n for n in S.TRANSACTION_COLUMNS if isinstance(S.TRANSACTION_SCHEMA[n].dataType, T.DoubleType)]
+_TIMES = [n for n in S.TRANSACTION_COLUMNS if isinstance(S.TRANSACTION_SCHEMA[n].dataType, T.TimestampType)]
+_TIME_ONLY = r"\s*T?\d+:"
 
 
-def _unquoted_special(field: str, parsed: Column, text: Column) -> Column:
-    """A non-finite double only when written as a bare token: a quoted ``"NaN"`` is text, so null."""
-    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-    text = F.regexp_replace(F.substring(text, 2, 2**31 - 1), r"\{[^{}]*\}", "")  # nested fields aside
-    quoted = text.rlike(rf"""["']{field}["']\s*:\s*["']""")
-    return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
-
+def _named(names: Sequence[str], value: str) -> str:
+    """Pattern of a field of one of these names whose value begins like that."""
+    return rf"""["'](?:{"|".join(names)})["']\s*:\s*(?:{value})"""
 
-def _text_only(field: str, parsed: Column, text: Column) -> Column:
-    """Null for a text field written as a boolean, an object or an array.
-
-    The parser turns these into text, so values that may be such are looked at again.
-    """
-    odd = text.rlike(rf"""["']{field}["']\s*:\s*(?:[\[{{]|true|false)""")
-    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
-    kind = F.schema_of_variant(F.when(odd, value))
-    return F.when(kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(None).cast("string")).otherwise(parsed)
 
+def _parsed(text: Column, names: Sequence[str], kind: str | None = None) -> Column:
+    """The fields as their own types, or all as ``kind``; a field of another type is null."""
+    fields = [T.StructField(n, T._parse_datatype_string(kind)) if kind else S.TRANSACTION_SCHEMA[n] for n in names]
+    return F.from_json(text, T.StructType(fields), DECODE_OPTIONS)
 
-def _parsed(text: Column, names: Sequence[str]) -> Column:
-    schema = T.StructType([S.TRANSACTION_SCHEMA[n] for n in names])
-    return F.from_json(text, schema, DECODE_OPTIONS)
 
+def _strictly(text: Column, parsed: Column, names: Sequence[str]) -> Column:
+    """The parsed fields without those that the parser converts although their type is wrong.
 
-def _field(parsed: Column, name: str, text: Column) -> Column:
-    value = parsed.getField(name)
-    if name in _DOUBLE_FIELDS:
-        value = _unquoted_special(name, value, text)
-    elif isinstance(S.TRANSACTION_SCHEMA[name].dataType, T.StringType):
-        value = _text_only(name, value, text)
-    return value.alias(name)
+    It turns booleans, objects and arrays into text, quoted ``"NaN"`` into a number, and a
+    time without a date into one of today.
+    """
+    texts = [n for n in names if n in _TEXTS]
+    others = [_parsed(text, texts, kind) for kind in ("boolean", "map<string,string>", "array<string>")] if texts else []
+    outer = F.regexp_replace(F.substring(F.ltrim(text, F.lit(" \t\r\n")), 2, 2**31 - 1), r"\{[^{}]*\}", "")  # nested fields aside
+
+    def checked(name: str) -> Column:
+        value = parsed.getField(name)
+        if name in _TEXTS:
+            wrong = F.coalesce(*(F.when(o.getField(name).isNotNull(), True) for o in others))
+        elif name in _DOUBLES:
+            wrong = (F.isnan(value) | (F.abs(value) == float("inf"))) & outer.rlike(_named([name], "[\"']"))
+        elif name in _TIMES:
+            wrong = _parsed(text, [name], "string").getField(name).rlike(f"^{_TIME_ONLY}")
+        else:
+            return value
+        return F.when(~F.coalesce(wrong, F.lit(False)), value)
+
+    return F.struct(*(checked(n).alias(n) for n in names))
+
+
+def _checked(text: Column, parsed: Column, names: Sequence[str]) -> Column:
+    """The parsed fields; one search finds the few messages whose types need a closer look."""
+    odd = {
+        r"[\[{]|true|false": [n for n in names if n in _TEXTS],
+        r"""["'][+-]?(?:NaN|Inf|INF)""": [n for n in names if n in _DOUBLES],
+        rf"""["']{_TIME_ONLY}""": [n for n in names if n in _TIMES],
+    }
+    suspicious = text.rlike("|".join(_named(among, value) for value, among in odd.items() if among))
+    return F.when(suspicious, _strictly(text, parsed, names)).otherwise(parsed)
 
 
 def parse_transaction(text: Column, fields: Sequence[str] | None = None) -> Column:
@@ -76,14 +90,12 @@ def parse_transaction(text: Column, fields: Sequence[str] | None = None) -> Colu
     parse (a field's value never depends on the others), and fewer fields cost less.
     """
     names = list(S.TRANSACTION_COLUMNS if fields is None else fields)
-    parsed = _parsed(text, names)
-    return F.struct(*[_field(parsed, n, text) for n in names])
+    return _checked(text, _parsed(text, names), names)
 
 
 def lacks_transaction_id(text: Column) -> Column:
     """True when a message would be rejected: a one-field parse finds no transaction id."""
-    parsed = F.from_json(text, "transaction_id string").getField("transaction_id")
-    return _text_only("transaction_id", parsed, text).isNull()
+    return parse_transaction(text, ["transaction_id"]).getField("transaction_id").isNull()
 
 
 def message_text(value: Column) -> Column:
@@ -110,8 +122,9 @@ def decode_transactions(
     names = list(S.TRANSACTION_COLUMNS if fields is None else fields)
     with_text = messages.select(message_text(F.col(value_column)).alias(S.RAW_VALUE), *keep)
     parsed = with_text.select(_parsed(F.col(S.RAW_VALUE), names).alias("_t"), S.RAW_VALUE, *keep)
+    parsed = parsed.withColumn("_t", _checked(F.col(S.RAW_VALUE), F.col("_t"), names))
     row = F.struct(
-        *[_field(F.col("_t"), c, F.col(S.RAW_VALUE)) for c in names],
+        *[F.col("_t").getField(c).alias(c) for c in names],
         F.col(S.RAW_VALUE),
         *[F.col(c) for c in keep],
     )
@@ -172,7 +185,7 @@ def transaction_json() -> Column:
     The two doubles lead the object so the token rewrite is anchored at its start and can
     never touch string content; it runs only on rows with a non-finite amount or baseline.
     """
-    order = list(_DOUBLE_FIELDS) + [c for c in S.TRANSACTION_COLUMNS if c not in _DOUBLE_FIELDS]
+    order = _DOUBLES + [c for c in S.TRANSACTION_COLUMNS if c not in _DOUBLES]
     text = F.to_json(F.struct(*[F.col(c) for c in order]), ENCODE_OPTIONS)
     fixed = F.regexp_replace(text, rf'^\{{"amount":"({_SPECIAL_DOUBLES})"', r'{"amount":$1')
     fixed = F.regexp_replace(fixed, rf'^(\{{"amount":[^,]*,"user_avg_amount":)"({_SPECIAL_DOUBLES})"', r"$1$2")

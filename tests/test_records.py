@@ -116,7 +116,9 @@ def test_decode_parses_once(spark):
     plan = REC.valid_records(REC.decode_transactions(df))._jdf.queryExecution().executedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("from_json" in line for line in filters)
-    assert sum(1 for line in plan.splitlines() if "from_json" in line) == 1
+    # One parse of every message; further ones only where a search found an odd value.
+    always = [line.split("CASE WHEN RLIKE")[0].count("from_json(") for line in plan.split("Project [")]
+    assert sum(always) == 1
 
 
 # A strict, independent decoder of the decoding rules for values that are plain JSON objects.

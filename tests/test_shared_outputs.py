@@ -98,8 +98,19 @@ def test_latest_reads_files_moved_in_later_with_an_old_time(spark, scratch):
     "value, field, want",
     [
         ('{"timestamp":"10:15:00"}', "timestamp", None),
-        ('{"timestamp":"2024"}', "timestamp", None),
-        ('{"timestamp":"2024-01-01"}', "timestamp", None),
+        ('{"timestamp":"T10:15"}', "timestamp", None),
+        ("{'timestamp':'7:5'}", "timestamp", None),
+        ('{"timestamp":"2024"}', "timestamp", dt.datetime(2024, 1, 1)),
+        ('{"timestamp":"2024-3"}', "timestamp", dt.datetime(2024, 3, 1)),
+        ('{"timestamp":"2024-01-02"}', "timestamp", dt.datetime(2024, 1, 2)),
+        ('{"timestamp":"2024-01-02 3:4"}', "timestamp", dt.datetime(2024, 1, 2, 3, 4)),
+        ('{"timestamp":"2024-01-02 03:04:05+02:00"}', "timestamp", dt.datetime(2024, 1, 2, 1, 4, 5)),
+        ('{"timestamp":"2024-01-02 03:04:05 Europe/Berlin"}', "timestamp", dt.datetime(2024, 1, 2, 2, 4, 5)),
+        (' \n{"amount":"NaN"}', "amount", None),
+        (' {"amount":NaN}', "amount", "NaN"),
+        ("{'transaction_id':'a','city':true}", "city", None),
+        ("{'transaction_id':'a','city':{'x':1}}", "city", None),
+        ("{'transaction_id':'a','city':'true'}", "city", "true"),
         ('{"timestamp":"2024-01-01 10:00:00.5"}', "timestamp", dt.datetime(2024, 1, 1, 10, 0, 0, 500000)),
         ('{"timestamp":"2024-01-01T10:00:00+05:30"}', "timestamp", dt.datetime(2024, 1, 1, 4, 30)),
         ('{"timestamp":1704103200}', "timestamp", dt.datetime(2024, 1, 1, 10)),
