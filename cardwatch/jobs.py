@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import alerts as A
+from cardwatch.operators import dashboard as DB
 from cardwatch.operators import earlier as E
 from cardwatch.operators import landed as LD
 from cardwatch.operators import profiles as P
@@ -20,6 +21,7 @@ from cardwatch.operators import records as REC
 from cardwatch.operators import reports as RP
 from cardwatch.operators import reviews as RV
 from cardwatch.operators import rules as R
+from cardwatch.operators import scoring as SC
 from cardwatch.operators import synth as SY
 from cardwatch.operators import velocity as V
 from cardwatch.plans import monitor as M
@@ -28,6 +30,7 @@ from cardwatch.sources import tables as TB
 from cardwatch.sources import topic as TP
 from cardwatch.staging import Stages
 from cardwatch.streaming import baselines as BL
+from cardwatch.streaming import outcomes as OC
 from cardwatch.streaming import queries as Q
 
 
@@ -483,6 +486,34 @@ def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.fraud_rings(_card_txns(spark, tables_dir), _fraud_reports(spark, tables_dir), Stages(spark, "fraud_rings"))
 
 
+def fraud_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions from 12 June 2025 on, scored by what earlier fraud reports taught."""
+    profiles = _profiles(spark, tables_dir)
+    return SC.fraud_scores(_card_txns(spark, tables_dir), _fraud_reports(spark, tables_dir), profiles)
+
+
+def monitoring_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the hourly table that the monitoring dashboard reads."""
+    found = DB.hourly_figures(_messages(spark, tables_dir), Stages(spark, "hourly_figures"))
+    return TB.append_run(found, f"{work_area(spark, 'monitoring_dashboard')}/hourly_figures")
+
+
+def alert_outcomes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of the landed topic matched with the bank reports of the week after, both as streams."""
+    reader = spark.readStream.schema(_fraud_reports(spark, tables_dir).schema).option("maxFileAge", TP.FILE_TOPIC_MAX_AGE)
+    reports = reader.parquet(TP.stream_path(f"{tables_dir.rstrip('/')}/fraud_reports.parquet"))
+    path = _run_one(spark, tables_dir, "alert_outcomes_stream", lambda records: OC.answered_alerts(records, reports))
+    return TB.read_table(spark, path).select(
+        "transaction_id", "user_id", "rule_name", "alerted_at", "report_id", "outcome", "reported_at"
+    )
+
+
+def stream_transactions_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored transactions table as a stream appends it when producers' retries are left out."""
+    path = _run_one(spark, tables_dir, "stream_transactions_once", OC.first_arrivals)
+    return TB.read_table(spark, path).select(*S.DECODED_COLUMNS, *S.RULE_COLUMNS, "arrived_at")
+
+
 # Upkeep: mending tables after the streams have run.
 
 
