@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -60,10 +61,12 @@ def read_page(page: str | None) -> tuple[str, list[tuple[int, str]]]:
     Equal siblings share a slot, so a shape tells which elements a page has, not how many.
     It lists the slots as ``parent:label``, parents first. Character references are
     decoded, white space within a block becomes one space, and empty blocks are left out.
-    Unclosed elements and pages that end too early are read as browsers read them.
+    Unclosed elements and pages that end too early are read as browsers read them. The work
+    grows with the length of a page, however deep its elements lie in each other.
     """
     slots: dict[tuple[int, str], int] = {}
     stack: list[tuple[str, int]] = []
+    is_open: Counter[str] = Counter()
     blocks: list[tuple[int, str]] = []
     pieces: list[str] = []
     hidden = ""
@@ -77,8 +80,10 @@ def read_page(page: str | None) -> tuple[str, list[tuple[int, str]]]:
             if text:
                 blocks.append((stack[-1][1] if stack else -1, text))
 
-    def open_tags() -> list[str]:
-        return [tag for tag, _ in stack]
+    def pop() -> str:
+        tag, _ = stack.pop()
+        is_open[tag] -= 1
+        return tag
 
     while at < len(page):
         found = _TOKEN.search(page, at)
@@ -97,10 +102,10 @@ def read_page(page: str | None) -> tuple[str, list[tuple[int, str]]]:
             hidden = "" if closing and tag in ends else hidden
             continue
         if closing:
-            tags = open_tags()
-            if tag in tags:
+            if is_open[tag]:
                 close()
-                del stack[len(tags) - 1 - tags[::-1].index(tag) :]
+                while pop() != tag:
+                    pass
             elif tag in BLOCKS:
                 close()
             continue
@@ -117,14 +122,13 @@ def read_page(page: str | None) -> tuple[str, list[tuple[int, str]]]:
             if tag not in BLOCKS and not label.endswith("!"):
                 continue
             close()
-            tags = open_tags()
-            if tag in BLOCKS and tags and tags[-1] == "p":
-                stack.pop()
-            elif tag in _CLOSED_BY and tags and tags[-1] in _CLOSED_BY[tag]:
-                stack.pop()
+            last = stack[-1][0] if stack else ""
+            if tag in BLOCKS and last == "p" or last in _CLOSED_BY.get(tag, ()):
+                pop()
             if tag == "hr":
                 continue
             parent = stack[-1][1] if stack else -1
+            is_open[tag] += 1
             stack.append((tag, slots.setdefault((parent, label), len(slots))))
     close()
     return " ".join(f"{parent}:{label}" for parent, label in slots), blocks

@@ -9,7 +9,7 @@ of the host, such as the items of a menu; other text is content. Marks of the fr
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -44,40 +44,66 @@ class Tree:
         siblings.insert(len(siblings) if place is None else place, node)
         return node
 
-    def match(self, other: Tree, a: int = 0, b: int = 0) -> dict[int, int]:
-        """Simple tree matching below two equal nodes: {node of ``other``: node here}."""
-        left, right = self.children[a], other.children[b]
-        best: list[dict[int, int]] = [{}] * (len(right) + 1)
-        for x in left:
-            row = [best[0]]
-            for k, y in enumerate(right):
-                options = [best[k + 1], row[k]]
-                if self.labels[x] == other.labels[y]:
-                    options.append(best[k] | {y: x} | self.match(other, x, y))
-                row.append(max(options, key=len))
-            best = row
-        return best[-1]
+    def match(self, other: Tree) -> dict[int, int]:
+        """Simple tree matching below the two roots: {node of ``other``: node here}."""
+        pairs = [(0, 0)]
+        for a, b in pairs:  # grows while it is read, parents first
+            pairs += [(x, y) for x in self.children[a] for y in other.children[b] if self.labels[x] == other.labels[y]]
+        below: dict[tuple[int, int], int] = {}
+
+        def table(a: int, b: int) -> list[list[int]]:
+            """Most nodes that can be matched below ``a`` and ``b`` with their first children alone."""
+            right = other.children[b]
+            rows = [[0] * (len(right) + 1)]
+            for x in self.children[a]:
+                row = [0]
+                for k, y in enumerate(right):
+                    both = rows[-1][k] + 1 + below[x, y] if (x, y) in below else 0
+                    row.append(max(rows[-1][k + 1], row[k], both))
+                rows.append(row)
+            return rows
+
+        for pair in reversed(pairs):
+            below[pair] = table(*pair)[-1][-1]
+        found, todo = {}, [(0, 0)]
+        while todo:
+            a, b = todo.pop()
+            rows = table(a, b)
+            i, k = len(self.children[a]), len(other.children[b])
+            while i and k:
+                if rows[i][k] == rows[i - 1][k]:
+                    i -= 1
+                elif rows[i][k] == rows[i][k - 1]:
+                    k -= 1
+                else:
+                    i, k = i - 1, k - 1
+                    x, y = self.children[a][i], other.children[b][k]
+                    found[y] = x
+                    todo.append((x, y))
+        return found
 
     def merge(self, other: Tree) -> list[int]:
         """Align ``other``, add what has no match, and return the node here for each of its."""
         matched = {0: 0} | self.match(other)
+        taken = {*matched.values()}
         for node in range(1, len(other.labels)):
             if node in matched:
                 continue
             parent = matched[other.parents[node]]
             siblings = other.children[other.parents[node]]
             before = [matched[s] for s in siblings[: siblings.index(node)] if s in matched]
-            alike = [n for n in self.children[parent] if self.labels[n] == other.labels[node] and n not in matched.values()]
+            alike = [n for n in self.children[parent] if self.labels[n] == other.labels[node] and n not in taken]
             place = self.children[parent].index(before[-1]) + 1 if before else 0
             matched[node] = alike[0] if alike else self.add(parent, other.labels[node], place)
+            taken.add(matched[node])
         return [matched[n] for n in range(len(other.labels))]
 
-    def inside(self, node: int, labels: tuple[str, ...] = (), mark: str = "") -> bool:
-        while node:
-            if self.labels[node] in labels or mark and self.labels[node].endswith(mark):
-                return True
-            node = self.parents[node]
-        return False
+    def within(self, is_one: Callable[[str], bool]) -> list[bool]:
+        """For each node, whether it or a node above it has such a label."""
+        found = [False]
+        for label, parent in zip(self.labels[1:], self.parents[1:]):
+            found.append(found[parent] or is_one(label))
+        return found
 
 
 def content_slots(texts: pd.DataFrame, least_pages: int = 5) -> dict[str, tuple[list[int], list[dict]]]:
@@ -110,11 +136,12 @@ def content_slots(texts: pd.DataFrame, least_pages: int = 5) -> dict[str, tuple[
     content = {}
     for shape, slots in texts.groupby("shape"):
         page = Tree(shape)
-        whole = any(label in ARTICLE for label in page.labels)
+        framed, in_article = page.within(lambda label: label.endswith("!")), page.within(ARTICLE.__contains__)
+        whole = any(in_article)
         open_slots = {
             slot: node
             for slot, node in zip(slots["slot"].tolist(), slots["node"].tolist())
-            if not page.inside(slot + 1, mark="!") and (not whole or page.inside(slot + 1, ARTICLE))
+            if not framed[slot + 1] and (not whole or in_article[slot + 1])
         }
         some_vary = not varies_beside.isdisjoint(open_slots.values())
         kept = {s: node for s, node in open_slots.items() if node not in constant or not some_vary}
@@ -130,7 +157,7 @@ def extract_main_text(
 
     Blocks of text follow in page order, one a line. A page without content, and one whose
     HTML is null or empty, has an empty text. Pages with a null URL, or one without a host,
-    share a wrapper. Repeated rows are kept, and an input column named ``into`` is replaced.
+    share a wrapper. Pages may be of any length and depth. Repeated rows are kept, and an input column named ``into`` is replaced.
     Pages are parsed once; wrappers come from counts over all pages of a host, which are
     summed before they meet, so one host may hold any share of the pages.
     """
