@@ -17,6 +17,7 @@ from cardwatch.operators import dashboard as DB
 from cardwatch.operators import earlier as E
 from cardwatch.operators import landed as LD
 from cardwatch.operators import profiles as P
+from cardwatch.operators import quantiles as QU
 from cardwatch.operators import records as REC
 from cardwatch.operators import reports as RP
 from cardwatch.operators import reviews as RV
@@ -514,6 +515,29 @@ def stream_transactions_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_table(spark, path).select(*S.DECODED_COLUMNS, *S.RULE_COLUMNS, "arrived_at")
 
 
+def amount_quantile_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions above the 99.9th percentile of their category, by sketches written per day."""
+    txns = _card_txns(spark, tables_dir)
+    sketches = Stages(spark, "amount_quantile_rule").keep("daily_sketches", QU.daily_amount_sketches(txns))
+    return QU.amount_quantile_rule(txns, QU.amount_limits(sketches))
+
+
+def decayed_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with the user's activity before them, fading by half every ten minutes."""
+    return E.decayed_velocity(_card_txns(spark, tables_dir))
+
+
+def heavy_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who send a hundredth or more of an hour's messages."""
+    return DB.heavy_senders(_messages(spark, tables_dir))
+
+
+def user_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of each user's messages, appended once each by a streaming query."""
+    path = _run_one(spark, tables_dir, "user_sessions_stream", Q.sessions_stream)
+    return TB.read_table(spark, path).select("user_id", "first_at", "last_at", "messages", "total_amount")
+
+
 # Upkeep: mending tables after the streams have run.
 
 

@@ -72,6 +72,25 @@ def hourly_figures(messages: DataFrame, stages: Stages, share: float = 0.95) ->
     return joined.withColumns(filled).select("hour", *counts[:3], (F.col("us") / 1e6).alias("delay_p95"), *counts[3:])
 
 
+def heavy_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
+    """(hour, user_id, messages, share): users who send at least ``share`` of an hour's valid messages.
+
+    A sketch of bounded size first names every user who may send so many; only these are then
+    counted exactly. Neither step holds a row for each of an hour's users.
+    """
+    named = messages.withColumnRenamed("timestamp", "arrived_at")
+    valid = REC.valid_records(REC.decode_transactions(named, keep=["arrived_at"], fields=("transaction_id", "user_id")))
+    rows = valid.select(_hour(F.col("arrived_at")).alias("hour"), "user_id")
+    # With 10 / share users tracked, an estimate is off by less than a seventh of the share.
+    most, tracked = int(2 / share), int(10 / share)
+    hours = rows.groupBy("hour").agg(F.count("*").alias("total"), F.expr(f"approx_top_k(user_id, {most}, {tracked})").alias("likely"))
+    likely = hours.select("hour", "total", F.inline("likely")).select("hour", "total", F.col("item").alias("user_id"))
+    # No more than 2 / share users an hour, so Spark broadcasts them unless there are very many hours.
+    counted = rows.join(likely, ["hour", "user_id"]).groupBy("hour", "user_id", "total").agg(F.count("*").alias("messages"))
+    found = counted.withColumn("share", F.col("messages") / F.col("total")).where(F.col("share") >= share)
+    return found.select("hour", "user_id", "messages", "share")
+
+
 # Expected result over a table ``scored`` of decoded messages, as DuckDB SQL.
 HOURLY_FIGURES_SQL = """
 WITH m AS (
@@ -92,3 +111,10 @@ SELECT hour, coalesce(messages, 0) AS messages, coalesce(rejected, 0) AS rejecte
        coalesce(amount_spike, 0) AS amount_spike, coalesce(velocity_fraud, 0) AS velocity_fraud
 FROM m FULL JOIN v USING (hour)
 """
+
+HEAVY_SENDERS_SQL = """
+SELECT hour, user_id, count(*) AS messages, count(*) / total AS share
+FROM (SELECT date_trunc('hour', arrived_at) AS hour, user_id, count(*) OVER (PARTITION BY date_trunc('hour', arrived_at)) AS total
+      FROM scored WHERE transaction_id IS NOT NULL)
+WHERE user_id IS NOT NULL GROUP BY hour, user_id, total HAVING count(*) >= 0.01 * total
+"""

@@ -90,6 +90,19 @@ def home_country_stream(records: DataFrame, profiles: DataFrame) -> DataFrame:
     return P.home_country_mismatch(valid, profiles)
 
 
+def sessions_stream(records: DataFrame, gap: str = "5 minutes", delay: str = S.DEFAULT_WATERMARK_DELAY) -> DataFrame:
+    """Each user's bursts of valid messages, ended by ``gap`` without one, emitted once when final.
+
+    A late message can join two sessions into one until the watermark passes them.
+    """
+    valid = REC.valid_records(REC.decode_transactions(records, fields=(*VELOCITY_FIELDS, "amount")))
+    timed = valid.where("user_id is not null and timestamp is not null").withWatermark("timestamp", delay)
+    session = timed.groupBy("user_id", F.session_window("timestamp", gap).alias("session")).agg(
+        F.count("*").alias("messages"), F.sum(P.usable_amount(F.col("amount"))).alias("total_amount"), F.max("timestamp").alias("last_at")
+    )
+    return session.select("user_id", F.col("session.start").alias("first_at"), "last_at", "messages", "total_amount")
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait until bounded (``availableNow``) queries finish; a failure stops the others and is raised."""
     try:

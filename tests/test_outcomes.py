@@ -62,6 +62,36 @@ def test_hourly_figures(spark, scale, scratch):
     columns = ", ".join("epoch_us(hour)" if c == "hour" else c for c in found.columns)
     want = Counter(con.sql(f"SELECT {columns} FROM ({DB.HOURLY_FIGURES_SQL})").fetchall())
     assert same_rows(comparable_spark_rows(found), want) == ([], [])
+    want = Counter(con.sql(f"SELECT epoch_us(hour), user_id, messages, share FROM ({DB.HEAVY_SENDERS_SQL})").fetchall())
+    assert same_rows(comparable_spark_rows(jobs.heavy_senders(spark, folder)), want) == ([], [])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sessions_end_where_the_user_pauses(spark, scale):
+    folder = tables_dir(scale)
+    times, five, ten = defaultdict(list), dt.timedelta(minutes=5), dt.timedelta(minutes=10)
+    for r in jobs.valid_records(spark, folder).select("user_id", "timestamp").collect():
+        if r.user_id is not None and r.timestamp is not None:
+            times[r.user_id].append(r.timestamp)
+    final, want = max(t for ts in times.values() for t in ts) - ten, Counter()
+    for user, ts in times.items():
+        ts.sort()
+        cuts = [0, *(k for k in range(1, len(ts)) if ts[k] - ts[k - 1] >= five), len(ts)]
+        want.update((user, ts[a], ts[b - 1], b - a) for a, b in zip(cuts, cuts[1:]) if ts[b - 1] + five <= final)
+    assert Counter(tuple(r)[:4] for r in jobs.user_sessions_stream(spark, folder).collect()) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_few_amounts_exceed_their_limit(spark, scale):
+    by_category = defaultdict(list)
+    for r in jobs.amount_quantile_rule(spark, tables_dir(scale)).collect():
+        known = r.amount is not None and r.amount == r.amount and r.merchant_category is not None
+        assert r.quantile_flag == (known and r.amount > r.amount_limit)
+        if known:
+            by_category[r.merchant_category].append((r.amount > r.amount_limit, r.amount >= r.amount_limit))
+    for rows in by_category.values():
+        above, least = map(sum, zip(*rows))
+        assert above <= 0.0012 * len(rows) and least >= 0.0008 * len(rows)
 
 
 def ranked_right(scores: list[tuple[float, bool]]) -> float:
