@@ -17,15 +17,16 @@ from cardwatch.staging import Stages
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter.
+    """Name the language of documents without a label, and drop those that have none.
 
-    Where no document has a label to learn from, every text with a letter stays.
+    A text that is null or holds no letter has no language. The labelled documents teach
+    what the others are; without any, ``lang`` stays null and every text with a letter stays.
     """
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = language.identify(docs, model, into="__language")
-    return found.where(F.size("__language.spans") > 0).select(*docs.columns)
+    found = language.identify(docs, model, into="__language").where(F.size("__language.spans") > 0)
+    return found.withColumn("lang", F.coalesce("lang", "__language.lang")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
