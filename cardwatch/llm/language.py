@@ -52,8 +52,8 @@ _STARTS = [start for start, _ in SCRIPT_STARTS]
 
 _WORD = re.compile(r"[^\W\d_]+")
 
-#: Words that one Viterbi pass holds at a time; longer texts pass in parts of this many.
-PART_WORDS = 200_000
+#: Words that one Viterbi pass holds at a time, unless a single text has more.
+PASS_WORDS = 800_000
 
 #: Distinct words whose scores a task remembers.
 CACHE_WORDS = 200_000
@@ -93,14 +93,13 @@ def fit(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_per_language: int = 500,
-    vocabulary: int = 400_000,
 ) -> LanguageModel:
     """Learn a model from labelled texts.
 
-    About ``sample_per_language`` texts of each language are used, chosen by a hash of the
-    id, and of their words the ``vocabulary`` most frequent (word, language) pairs. Rows
-    with a null text or label are ignored. With no usable row, the model knows no language
-    and every text is undetermined.
+    About ``sample_per_language`` whole texts of each language are used, chosen by a hash of
+    the id. Spark counts their trigrams and first letters, of which a language has few.
+    Rows with a null text or label are ignored. With no usable row, the model knows no
+    language and every text is undetermined.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -113,27 +112,31 @@ def fit(
     for lang, n in sizes.items():
         share = min(1.0, sample_per_language / n)
         chosen = chosen | ((F.col("lang") == lang) & (draw < math.ceil(share * 1_000_000)))
-    counts = (
+    words = (
         rows.where(chosen)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word != ''")
         .groupBy("lang", "word")
-        .count()
-        .orderBy(F.desc("count"), "lang", "word")
-        .limit(vocabulary)
-        .collect()
+        .agg(F.count("*").alias("n"))
     )
-    return _model(sorted(sizes), ((r["lang"], r["word"], r["count"]) for r in counts))
+    padded = F.concat(F.lit("^"), "word", F.lit("$"))
+    grams = F.transform(F.sequence(F.lit(1), F.char_length("word")), lambda at: F.substring(padded, at, F.lit(3)))
+    counts = [
+        words.select("lang", part.alias("part"), "n").groupBy("lang", "part").agg(F.sum("n").alias("n")).orderBy("part", "lang").collect()
+        for part in (F.explode(grams), F.substring("word", 1, 1))
+    ]
+    return _model(sorted(sizes), *counts)
 
 
-def _model(languages: list[str], counts) -> LanguageModel:
+def _model(languages: list[str], trigrams, first_letters) -> LanguageModel:
+    """The model of counts (language, trigram, n) and (language, first letter of a word, n)."""
     column = {lang: k for k, lang in enumerate(languages)}
     grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     scripts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for lang, word, n in counts:
-        scripts[script_of(word)][column[lang]] += n
-        for g in _trigrams(word):
-            grams[g][column[lang]] += n
+    for lang, gram, n in trigrams:
+        grams[gram][column[lang]] += n
+    for lang, letter, n in first_letters:
+        scripts[script_of(letter)][column[lang]] += n
     table = np.vstack([*grams.values(), np.zeros(len(languages))]) + 0.1
     words = sum(scripts.values(), np.zeros(len(languages)))
     return LanguageModel(
@@ -144,16 +147,16 @@ def _model(languages: list[str], counts) -> LanguageModel:
     )
 
 
-def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+def label_words(scores: np.ndarray, words: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """Best language per word for several texts at once.
 
-    ``scores`` holds the word scores of all texts one after the other, ``lengths`` the
-    words of each text, longest first. All texts advance together, word by word.
+    ``words`` holds the words of all texts one after the other, as rows of ``scores``, and
+    ``lengths`` the words of each text, longest first. All texts advance together, word by word.
     """
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
-    switched = np.zeros(scores.shape, bool)
-    origin = np.zeros(len(scores), np.int16)
+    switched = np.zeros((len(words), scores.shape[1]), bool)
+    origin = np.zeros(len(words), np.int16)
     best = np.zeros((len(lengths), scores.shape[1]), np.float64)
     for t, n in enumerate(running):
         at, before = starts[:n] + t, best[:n]
@@ -162,8 +165,8 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
             jump = before[np.arange(n), top][:, None] - penalty
             switched[at] = jump > before
             before = np.maximum(before, jump)
-        best[:n] = before + scores[at]
-    labels = np.zeros(len(scores), np.int16)
+        best[:n] = before + scores[words[at]]
+    labels = np.zeros(len(words), np.int16)
     now = best.argmax(axis=1).astype(np.int16)
     for t in range(len(running) - 1, -1, -1):
         n = running[t]
@@ -189,30 +192,24 @@ class _Labeller:
     def __call__(self, texts: list[str | None]) -> list[tuple]:
         if len(self.rows) > CACHE_WORDS:
             self.rows.clear()
-        parts: list[tuple[int, np.ndarray]] = []
+        rows: dict[int, np.ndarray] = {}
         for k, text in enumerate(texts):
             words = _WORD.findall((text or "").lower())
             if words and self.model.languages and any(c.isalpha() for w in words for c in w):
                 known = self.rows
-                rows = [known[w] if w in known else self._row(w) for w in words]
-                for at in range(0, len(rows), PART_WORDS):
-                    parts.append((k, np.array(rows[at : at + PART_WORDS], np.int64)))
-        found: list[list[np.ndarray]] = [[] for _ in texts]
-        order = sorted(range(len(parts)), key=lambda i: (-len(parts[i][1]), i))
+                rows[k] = np.array([known[w] if w in known else self._row(w) for w in words], np.int32)
+        order = sorted(rows, key=lambda k: (-len(rows[k]), k))
         labels: dict[int, np.ndarray] = {}
         while order:
             take, total = 0, 0
-            while take < len(order) and (not take or total + len(parts[order[take]][1]) <= 4 * PART_WORDS):
-                total += len(parts[order[take]][1])
+            while take < len(order) and (not take or total + len(rows[order[take]]) <= PASS_WORDS):
+                total += len(rows[order[take]])
                 take += 1
             now, order = order[:take], order[take:]
-            lengths = np.array([len(parts[i][1]) for i in now])
-            scores = self.scores[np.concatenate([parts[i][1] for i in now])]
-            done = label_words(scores, lengths, self.model.switch_penalty)
+            lengths = np.array([len(rows[k]) for k in now])
+            done = label_words(self.scores, np.concatenate([rows[k] for k in now]), lengths, self.model.switch_penalty)
             labels.update(zip(now, np.split(done, np.cumsum(lengths)[:-1])))
-        for i, (k, _) in enumerate(parts):
-            found[k].append(labels[i])
-        return [self._result(np.concatenate(x) if x else None) for x in found]
+        return [self._result(labels.get(k)) for k in range(len(texts))]
 
     def _result(self, labels: np.ndarray | None) -> tuple:
         if labels is None:

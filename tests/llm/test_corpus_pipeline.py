@@ -18,6 +18,13 @@ def test_only_texts_without_a_letter_lack_a_language(spark, label):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
 
 
+def test_unlabelled_documents_get_their_language(spark):
+    known = [(1, "the house and the old tree", "en"), (2, "la casa y el perro grande", "es"), (3, "the old house", "fr")]
+    docs = spark.createDataFrame([*known, (4, "the old tree and the house", None), (5, "el perro y la casa", None), (6, "1 2", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {1: "en", 2: "es", 3: "fr", 4: "en", 5: "es"}
+
+
 def test_one_row_of_each_class_of_near_duplicates_stays(spark):
     other = "rivers and mountains in the weather of late spring"
     rows = [(7, TEXT), (3, TEXT.upper()), (3, TEXT), (3, other), (5, other), (5, other), (4, ""), (2, ""), (2, ""), (None, TEXT), (None, "alone")]

@@ -10,8 +10,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cardwatch.llm import language, leaks, lines, near_duplicates, packing, personal, shards
+from cardwatch.llm import language, leaks, lines, near_duplicates, packing, personal, queries, shards
+from cardwatch.session import read_table
 from cardwatch.staging import Stages
+from conftest import tables_dir
 
 A = "the quick brown fox jumps over the lazy dog while seven small birds sing in the old tree near our house"
 B = "a completely different sentence about rivers mountains and the weather of late spring in northern valleys"
@@ -161,12 +163,32 @@ def test_languages_and_spans(spark):
     assert {r.language.lang for r in language.identify(_docs(spark, texts), none).collect()} == {"und"}
 
 
+def test_a_stray_word_never_breaks_a_very_long_text(spark):
+    rows = [(1, "the house and the old tree", "en"), (2, "la casa y el perro grande", "es")]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    text = "the old house " * 66_666 + "the la casa the" + " and the tree" * 20_000
+    found = language.identify(_docs(spark, [text]), model).first().language
+    assert [tuple(s) for s in found.spans] == [("en", 260_002)] and found.score == 1.0
+
+
+def test_held_out_documents_are_told_apart(spark):
+    folder = tables_dir("sf0.1")
+    labels = {r.doc_id: r.lang for r in read_table(spark, folder, "documents").select("doc_id", "lang").collect()}
+    right = defaultdict(list)
+    for r in queries.predict_languages(spark, folder).collect():
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2)
+        if r.held_out and labels[r.doc_id] and r.lang_pred != "und":
+            right[labels[r.doc_id]].append(r.lang_pred == labels[r.doc_id])
+    accuracy = {lang: sum(hits) / len(hits) for lang, hits in right.items()}
+    assert len(accuracy) >= 4 and min(accuracy.values()) > 0.97, accuracy
+
+
 def test_label_words_is_the_best_path():
     from itertools import product
 
     rng = np.random.default_rng(3)
     scores, lengths, penalty = rng.normal(0, 2, (9, 3)), np.array([5, 3, 1]), 1.5
-    got, at = language.label_words(scores, lengths, penalty), 0
+    got, at = language.label_words(scores, np.arange(len(scores)), lengths, penalty), 0
     for n in lengths:
         part = scores[at : at + n]
         worth = lambda p: sum(part[i, k] for i, k in enumerate(p)) - penalty * sum(a != b for a, b in zip(p, p[1:]))
