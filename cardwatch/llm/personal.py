@@ -1,13 +1,16 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
-Strict rules find data in standard form. Looser generators then propose spans that may
-overlap. Boosted trees, fitted to what the rules found in a sample, score each proposal by
-its format and context, and a threshold calibrated on held-out proposals selects those that
-are added. All of it runs as column expressions on each row.
+Strict rules find data in standard form. Looser generators then propose spans in the rest of
+the text, such as phone numbers without a country code or addresses with ``[at]``. Boosted
+trees score each proposal by its format and context. They learn from what the rules find, in
+a form that hides the marks the rules go by, and from spans that can't be personal, such as
+dates. A threshold calibrated on held-out spans selects the proposals that are added. All of
+it runs as column expressions on each row.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -26,16 +29,21 @@ RULES = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Looser forms: spelled-out addresses, other separators, numbers without country code.
+#: Signs and words that stand for a dot or an at sign where one is hidden from machines.
+_DOT, _AT = r"\x20?(?:[(\[]\x20?(?:dot|\.)\x20?[)\]])\x20?", r"\x20?(?:[(\[]\x20?(?:at|@)\x20?[)\]])\x20?"
+
+#: Looser forms: hidden dots and at signs, other separators, numbers without country code.
 GENERATORS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]{1,63}+"
-    r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63}+){1,8}+",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\x20?[.,]\x20?[0-9]{1,3}){3}(?![0-9])",
+    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+(?:@|{_AT})[A-Za-z0-9-]{{1,63}}+(?:(?:\.|{_DOT})[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
+    "ip": rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9](?:[\x20./_-]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])\(?[0-9]{1,4}\)?(?:[\x20./-]{0,2}\(?[0-9]{2,4}\)?){2,4}(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z])\(?[0-9]{1,4}\)?(?:[\x20./-]{0,2}\(?[0-9]{2,8}\)?){1,5}(?![0-9A-Za-z])",
 }
 
 _CUES = r"(?i)\b(?:tel|phone|call|fax|mobil|cell|card|visa|credit|mail|contact|write|ip|host|server|address)"
+#: What a number right after these counts or names is not a person.
+_OTHER = r"(?i)(?:\b(?:no|nr|id|isbn|order|invoice|item|page|pages|version|v|year|since|code|ref)\b[\x20.:#]*|[$€£#=/])$"
+_DATE = r"^\(?(?:(?:19|20)[0-9]{2}\D+[0-9]{1,2}\D+[0-9]{1,2}|[0-9]{1,2}\D+[0-9]{1,2}\D+(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}\D+(?:19|20)[0-9]{2})\b"
 
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 
@@ -45,23 +53,46 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _running(values: Column, merge: Callable[[Column, Column], Column], first: int, block: int = 64) -> Column:
+    """For each value the earlier ones merged, in blocks, so that work grows little faster than the array."""
+    merged = lambda xs: F.aggregate(xs, F.lit(first), lambda a, b: merge(a, b))
+
+    def over(blocks: Column) -> Column:
+        def inside(totals: Column) -> Column:
+            return F.flatten(F.transform(blocks, lambda xs, k: _let(
+                merged(F.slice(totals, 1, k)),
+                lambda before: F.transform(xs, lambda _, i: merge(before, merged(F.slice(xs, 1, i)))),
+            )))
+
+        return _let(F.transform(blocks, merged), inside)
+
+    starts = F.sequence(F.lit(0), F.floor(F.size(values) / block).cast("int"))
+    return _let(F.transform(starts, lambda k: F.slice(values, k * block + 1, block)), over)
+
+
+def _parted(text: Column, pattern: str) -> Column:
+    """Matches of a pattern, and the text before each: arrays ``hits`` and ``gaps``."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.struct(F.split(text, pattern, -1).alias("gaps"), hits.alias("hits"))
+
+
 def _occurrences(text: Column, pattern: str) -> Column:
     """Matches of a pattern with their code-point bounds and the 24 characters before them."""
-    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
 
     def bounds(x: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-        pairs = F.arrays_zip(F.slice(x["gaps"], 1, F.size(x["hits"])).alias("gap"), x["hits"].alias("hit"))
+        gaps = F.slice(x["gaps"], 1, F.size(x["hits"]))
+        lengths = F.zip_with(gaps, x["hits"], lambda gap, hit: F.char_length(gap) + F.char_length(hit))
+        before = _let(lengths, lambda n: _running(n, lambda a, b: a + b, 0))
 
-        def step(done: Column, pair: Column) -> Column:
-            begin = done["at"] + F.char_length(pair["gap"])
-            end = begin + F.char_length(pair["hit"])
-            span = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("value"), F.right(pair["gap"], F.lit(24)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        def span(row: Column) -> Column:
+            start = row["before"] + F.char_length(row["gap"])
+            end = start + F.char_length(row["hit"])
+            return F.struct(start.alias("start"), end.alias("end"), row["hit"].alias("value"), F.right(row["gap"], F.lit(24)).alias("before"))
 
-        return F.aggregate(pairs, start, step, lambda done: done["spans"])
+        return F.transform(F.arrays_zip(gaps.alias("gap"), x["hits"].alias("hit"), before.alias("before")), span)
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), _let(parts, bounds)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    found = _let(_parted(text, pattern), bounds)
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _digits(value: Column) -> Column:
@@ -96,35 +127,62 @@ def rule_spans(text: Column, kind: str) -> Column:
     return F.filter(_occurrences(text, RULES[kind]), lambda s: _valid(kind, s["value"]))
 
 
-FEATURES = ("kind", "digits", "length", "marks", "groups", "longest", "letters", "brackets", "dots", "cue", "after_letter")
+def _without_rule_spans(text: Column) -> Column:
+    """The text with a line feed for each character that the rules find personal, so that places stay."""
+
+    def without(kind: str, text: Column) -> Column:
+        def blanked(x: Column) -> Column:
+            blanks = F.transform(x["hits"], lambda hit: F.when(_valid(kind, hit), F.repeat(F.lit("\n"), F.char_length(hit))).otherwise(hit))
+            return F.array_join(F.zip_with(x["gaps"], F.concat(blanks, F.array(F.lit(""))), lambda gap, blank: F.concat(gap, blank)), "")
+
+        return F.when(F.regexp_like(text, F.lit(RULES[kind])), _let(_parted(text, RULES[kind]), blanked)).otherwise(text)
+
+    for kind in KINDS:
+        text = _let(text, functools.partial(without, kind))
+    return text
+
+
+FEATURES = ("kind", "digits", "length", "groups", "longest", "letters", "cue", "other")
+
+
+def _plain(kind: str, value: Column) -> Column:
+    """The value in one form, whether a rule found it or a generator: no plus sign, brackets or hidden dots."""
+    if kind in ("email", "ip"):
+        return F.regexp_replace(F.regexp_replace(value, _DOT, "."), _AT, "@")
+    return F.trim(F.regexp_replace(value, "[^0-9]+", " "))
 
 
 def _features(kind: str, span: Column) -> Column:
-    value, before = span["value"], span["before"]
-    groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
-    values = {
-        "kind": F.lit(KINDS.index(kind)),
-        "digits": F.char_length(_digits(value)),
-        "length": F.char_length(value),
-        "marks": F.char_length(F.regexp_replace(value, "[0-9A-Za-z]", "")),
-        "groups": F.size(groups),
-        "longest": F.coalesce(F.array_max(F.transform(groups, F.char_length)), F.lit(0)),
-        "letters": F.char_length(F.regexp_replace(value, "[^A-Za-z]", "")),
-        "brackets": F.char_length(F.regexp_replace(value, r"[^()\[\]]", "")),
-        "dots": F.char_length(F.regexp_replace(value, "[^.]", "")),
-        "cue": F.regexp_like(before, F.lit(_CUES)),
-        "after_letter": F.regexp_like(before, F.lit(r"[A-Za-z=:#]\x20?$")),
-    }
-    return F.struct(*[values[name].cast("double").alias(name) for name in FEATURES])
-
-
-def proposals(text: Column, kind: str, found: Column) -> Column:
-    """Proposed spans with features, and whether they overlap data that the rule ``found``."""
-    def described(s: Column) -> Column:
-        known = F.exists(found, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), known.alias("known"), _features(kind, s).alias("x"))
-
-    return F.transform(_occurrences(text, GENERATORS[kind]), described)
+    def of(value: Column) -> Column:
+        groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
+        values = {
+            "kind": F.lit(KINDS.index(kind)),
+            "digits": F.char_length(_digits(value)),
+            "length": F.char_length(value),
+            "groups": F.size(groups),
+            "longest": F.coalesce(F.array_max(F.transform(groups, F.char_length)), F.lit(0)),
+            "letters": F.char_length(F.regexp_replace(value, "[^A-Za-z]", "")),
+            "cue": F.regexp_like(span["before"], F.lit(_CUES)),
+            "other": F.regexp_like(span["before"], F.lit(_OTHER)),
+        }
+        return F.struct(*[values[name].cast("double").alias(name) for name in FEATURES])
+
+    return _let(_plain(kind, span["value"]), of)
+
+
+def _impersonal(kind: str, span: Column) -> Column:
+    """Whether a proposal can't be personal data: its checks fail, or it is a date or named otherwise."""
+    failed = ~_valid(kind, _plain(kind, span["value"]))
+    return failed | F.regexp_like(span["before"], F.lit(_OTHER)) | F.regexp_like(span["value"], F.lit(_DATE))
+
+
+def examples(text: Column, kind: str) -> Column:
+    """(label, features) of what the rule found, 1, and of proposals that can't be personal, 0."""
+    def described(label: float) -> Callable[[Column], Column]:
+        return lambda s: F.struct(F.lit(label).alias("label"), _features(kind, s).alias("x"))
+
+    other = F.filter(_occurrences(_without_rule_spans(text), GENERATORS[kind]), lambda s: _impersonal(kind, s))
+    return F.concat(F.transform(rule_spans(text, kind), described(1.0)), F.transform(other, described(0.0)))
 
 
 @dataclass
@@ -162,13 +220,13 @@ def fit(
     precision: float = 0.95,
     least: int = 20,
 ) -> SpanModel:
-    """Fit trees to the proposals in about ``sample_docs`` texts, chosen by a hash of the text.
+    """Fit trees to the spans in about ``sample_docs`` texts, chosen by a hash of the text.
 
-    A proposal counts as personal if the strict rule of its kind found the same place. What
-    makes a rule strict (checksums, the plus sign) isn't a feature, so proposals in the same
-    form and context score alike. For each kind the threshold is the lowest at which
-    ``precision`` of the held-out quarter was personal, with ``least`` or more proposals
-    above it; a kind without such a threshold, or a sample of one class, adds nothing.
+    Spans that the rules find are personal. Proposals that fail a rule's checks, are dates or
+    follow words such as ``order no.`` aren't. All others are left out, as nobody knows. For
+    each kind the threshold is the lowest at which ``precision`` of the held-out quarter was
+    personal, with ``least`` or more spans above it; a kind without such a threshold, or a
+    sample of one class, adds nothing.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -177,12 +235,9 @@ def fit(
     draw = F.pmod(F.xxhash64(F.lit("span sample"), text_col), F.lit(1_000_000))
     sample = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull() & (draw < 1e6 * sample_docs / max(count, 1)))
 
-    def proposed(kind: str) -> Column:
-        return _let(rule_spans(F.col("text"), kind), lambda found: proposals(F.col("text"), kind, found))
-
-    every = F.flatten(F.array(*map(proposed, KINDS)))
+    every = F.flatten(F.array(*(examples(F.col("text"), kind) for kind in KINDS)))
     rows = sample.select(F.xxhash64("text").alias("source"), F.explode(every).alias("p"))
-    rows = stages.keep("proposals", rows.select("p.x.*", F.col("p.known").cast("double").alias("label"), (F.pmod("source", F.lit(4)) == 0).alias("held_out")))
+    rows = stages.keep("examples", rows.select("p.x.*", "p.label", (F.pmod("source", F.lit(4)) == 0).alias("held_out")))
     learning = rows.where("not held_out")
     if learning.agg(F.count_distinct("label")).first()[0] < 2:
         return SpanModel()
@@ -204,39 +259,50 @@ def _by_kind(rows) -> dict[str, list[tuple]]:
     return {k: [(r["score"], r["n"], r["right"]) for r in rows if KINDS[int(r["kind"])] == k] for k in KINDS}
 
 
+def _apart(spans: Column) -> Column:
+    """Spans without added ones that overlap one of the rules', or an added one that starts earlier."""
+    by_start = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("less"), s["order"].alias("order"), s.alias("span")))
+
+    def kept(ranked: Column) -> Column:
+        ends = _running(F.transform(ranked, lambda r: r["span"]["end"]), F.greatest, 0)
+        far = 2**31 - 1
+        rule_starts = F.transform(F.reverse(ranked), lambda r: F.when(r["span"]["added"], far).otherwise(r["start"]))
+        nexts = F.reverse(_let(rule_starts, lambda starts: _running(starts, F.least, far)))
+        rows = F.arrays_zip(ranked.alias("ranked"), ends.alias("ended"), nexts.alias("next"))
+        span = lambda r: r["ranked"]["span"]
+        free = lambda r: ~span(r)["added"] | (r["ended"] <= span(r)["start"]) & (r["next"] >= span(r)["end"])
+        return F.transform(F.filter(rows, free), span)
+
+    return _let(F.array_sort(by_start), kept)
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text", into: str = "personal") -> DataFrame:
     """``docs`` with an array ``into`` of spans: kind, start, end (code points) and added.
 
     Spans are ordered by kind as in ``KINDS``, then start. Those that the rules find are
     always there; ``added`` marks what the model selected, which never overlaps them. Of
     overlapping additions the one that starts first, then the longest, stays. Null and empty
-    texts have no spans. Every row is searched, repeated rows too, and an input column named
+    texts have no spans, and a text may hold any number of them. Every row is searched, repeated rows too, and an input column named
     ``into`` is replaced.
     """
     text = F.col(text_col)
-    rules = F.struct(*[rule_spans(text, kind).alias(kind) for kind in KINDS])
-
-    def all_spans(found: Column) -> Column:
-        def listed(kind: str, spans: Column, added: bool) -> Column:
-            return F.transform(spans, lambda s: F.struct(
-                F.lit(KINDS.index(kind)).alias("order"), s["start"].alias("start"), s["end"].alias("end"),
-                F.lit(kind).alias("kind"), F.lit(added).alias("added"),
-            ))
-
-        base = F.concat(*[listed(kind, found[kind], False) for kind in KINDS])
-        def selected(kind: str, threshold: float) -> Column:
-            likely = lambda p: ~p["known"] & (model.score(p["x"]) >= threshold)
-            return listed(kind, F.filter(proposals(text, kind, found[kind]), likely), True)
-
-        extra = [selected(kind, threshold) for kind, threshold in model.thresholds.items()]
-        if not extra:
-            return base
-        overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-        rank = lambda s: F.struct(s["start"], -s["end"], s["order"])
-        free = F.struct(base.alias("base"), F.concat(*extra).alias("extra"))
-        return _let(free, lambda x: F.concat(x["base"], F.filter(x["extra"], lambda s: ~F.exists(x["base"], lambda b: overlap(s, b))
-            & ~F.exists(x["extra"], lambda o: overlap(s, o) & (rank(o) < rank(s))))))
-
-    spans = F.when(text.isNotNull(), F.array_sort(_let(rules, all_spans)))
+
+    def listed(kind: str, spans: Column, added: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            F.lit(KINDS.index(kind)).alias("order"), s["start"].alias("start"), s["end"].alias("end"),
+            F.lit(kind).alias("kind"), F.lit(added).alias("added"),
+        ))
+
+    def selected(free: Column, kind: str, threshold: float) -> Column:
+        likely = lambda s: ~_impersonal(kind, s) & (_let(_features(kind, s), model.score) >= threshold)
+        return listed(kind, F.filter(_occurrences(free, GENERATORS[kind]), likely), True)
+
+    base = F.concat(*[listed(kind, rule_spans(text, kind), False) for kind in KINDS])
+    spans = base
+    if model.thresholds:
+        more = _let(_without_rule_spans(text), lambda free: F.concat(*(selected(free, *t) for t in model.thresholds.items())))
+        both = F.struct(base.alias("base"), more.alias("more"))
+        spans = _let(both, lambda x: F.when(F.size(x["more"]) == 0, x["base"]).otherwise(_apart(F.concat(x["base"], x["more"]))))
+    spans = F.when(text.isNotNull(), F.array_sort(spans))
     kept = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["added"].alias("added")))
     return docs.withColumn(into, F.coalesce(kept, F.array().cast("array<struct<kind:string,start:int,end:int,added:boolean>>")))

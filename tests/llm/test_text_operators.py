@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.llm import language, leaks, lines, near_duplicates, packing, personal, queries, shards
 from cardwatch.session import read_table
@@ -219,6 +221,57 @@ def test_personal_data_follows_the_rules(spark, stages):
         assert [(s.kind, s.start, s.end) for s in r.personal if not s.added] == want
 
 
+def test_the_model_adds_what_the_rules_miss(spark, stages):
+    # Invented people, numbers and addresses.
+    rng = np.random.default_rng(5)
+    number = lambda *sizes: " ".join("".join(map(str, rng.integers(1, 10, n))) for n in sizes)
+    texts = []
+    for k in range(600):
+        texts += [
+            f"Please call +{number(2, 3, 7)} or write to anna{k}@mail{k % 9}.example.org soon.",
+            f"Met on 2024-{rng.integers(1, 13):02}-{rng.integers(1, 29):02} about order no. {number(3, 3, 5)} and item {number(10)}.",
+        ]
+    model = personal.fit(_docs(spark, texts), stages, least=10)
+    assert {"phone", "email"} <= model.thresholds.keys()
+    new = {
+        "Please call 030 557 1234567 now": [("phone", "030 557 1234567")],
+        "or write to otto [at] post [dot] example [dot] org today": [("email", "otto [at] post [dot] example [dot] org")],
+        "Met on 2023-11-05 about order no. 123 456 78912 with 12 people": [],
+        "Please call +49 30 1234567, a@b.org": [],
+    }
+    rows = personal.find_personal_data(_docs(spark, [*new]), model).collect()
+    assert {r.text: [(s.kind, r.text[s.start : s.end]) for s in r.personal if s.added] for r in rows} == new
+    assert [len(r.personal) for r in sorted(rows, key=lambda r: r.doc_id)] == [1, 1, 0, 2]
+
+
+def test_one_text_may_hold_very_many_addresses(spark):
+    text = " ".join(f"u{k}@a.org" if k % 2 else f"u{k} [at] a.org" for k in range(100_000))
+    model = personal.SpanModel([(1.0, 1.0)], {"email": 0.5})
+    began = time.monotonic()
+    spans = personal.find_personal_data(_docs(spark, [text]), model).first().personal
+    assert time.monotonic() - began < 60
+    assert [(s.start, s.end, not s.added) for s in spans] == [(m.start(), m.end(), "@" in m[0]) for m in re.finditer(r"u\d+( \[at\] |@)a.org", text)]
+
+
+def test_added_spans_overlap_nothing(spark):
+    rng = np.random.default_rng(6)
+    span = "array<struct<order:int,start:int,end:int,kind:string,added:boolean>>"
+    rows = []
+    for _ in range(60):
+        rule, at = [], 0
+        for _ in range(rng.integers(0, 90)):
+            at += int(rng.integers(0, 9))
+            rule.append((0, at, at + 3, "r", False))
+            at += 3
+        rows.append(([*rule, *((1, int(a), int(a + n), "m", True) for a, n in zip(rng.integers(0, 600, 40), rng.integers(1, 6, 40)))],))
+    found = spark.createDataFrame(rows, f"spans {span}").select("spans", personal._apart(F.col("spans")).alias("kept")).collect()
+    meets = lambda a, b: a.start < b.end and b.start < a.end
+    rank = lambda s: (s.start, -s.end, s.order)
+    for r in found:
+        want = [s for s in r.spans if not s.added or not any(meets(s, o) and (not o.added or rank(o) < rank(s)) for o in r.spans if o is not s)]
+        assert sorted({*map(tuple, r.kept)}) == sorted({*map(tuple, want)})
+
+
 @pytest.mark.parametrize("run", [
     lambda d, s: lines.drop_repeated_lines(d, s), lambda d, s: near_duplicates.near_duplicates(d, s),
     lambda d, s: shards.assign_shards(d, s, 4), lambda d, s: personal.find_personal_data(d, personal.fit(d, s)),
