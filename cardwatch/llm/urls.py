@@ -70,7 +70,8 @@ def judge_urls(
     )
     best = (
         _keys(sets.select("__could", F.inline("__could")))
-        .join(_keys(listed).drop("rule_host", "rule_path"), ["prefix", "digest"])
+        .join(_keys(listed).drop("rule_host", "rule_path").withColumnRenamed("digest", "rule_digest"), "prefix")
+        .where("digest = rule_digest")
         .groupBy("__could")
         .agg(F.max(strength).alias("__best"))
     )
