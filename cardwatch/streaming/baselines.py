@@ -16,6 +16,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,6 +126,24 @@ def _added(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select("user_id", count.alias("txn_count"), mean.alias("avg_amount"))
 
 
+def _held_before(spark: SparkSession, baselines_path: str, batch_id: int, since: int) -> DataFrame:
+    """Baselines that batches before ``batch_id`` left: the snapshot at ``since`` and the changes after it.
+
+    Only these folders are listed and read, however long the stream has been running.
+    """
+    parts = []
+    if since > 0:
+        try:
+            snapshot = spark.read.parquet(f"{baselines_path}.snapshots/{since}")
+            parts.append(snapshot.withColumn("batch_id", F.lit(since - 1)))
+        except AnalysisException:  # the stream began before there were snapshots
+            since = 0
+    changed = [f"{baselines_path}/batch_id={k}" for k in range(max(since, 0), batch_id)]
+    if changed:
+        parts.append(spark.read.option("basePath", baselines_path).parquet(*changed))
+    return _latest(reduce(DataFrame.unionByName, parts))
+
+
 def start_history_spikes(
     valid: DataFrame,
     path: str,
@@ -130,12 +151,14 @@ def start_history_spikes(
     checkpoint: str,
     multiplier: float = S.DEFAULT_SPIKE_MULTIPLIER,
     trigger: dict | None = None,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Append each micro-batch to ``path``, scored against its users' earlier transactions.
 
     Rows have ``transaction_id, user_id, timestamp, amount, history_avg_amount,
     history_spike_flag``. A replayed batch sees the baselines it saw before and writes its
-    rows and baselines anew.
+    rows and baselines anew. Every ``snapshot_every`` batches the baselines so far are folded
+    into a snapshot beside ``baselines_path``, so a batch reads that and few changes.
     """
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +166,11 @@ def start_history_spikes(
         new = user_amount_baseline(batch.where(F.col("timestamp").isNotNull()))
         earlier = None
         if batch_id > 0:
-            earlier = current_baselines(batch.sparkSession, baselines_path, before=batch_id)
+            spark, since = batch.sparkSession, batch_id // snapshot_every * snapshot_every
+            if since == batch_id:
+                folded = _held_before(spark, baselines_path, batch_id, since - snapshot_every)
+                folded.write.mode("overwrite").parquet(f"{baselines_path}.snapshots/{since}")
+            earlier = _held_before(spark, baselines_path, batch_id, since)
             new = _added(earlier, new)
         scored = history_spike_rule(batch, multiplier, earlier=earlier)
         scored.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

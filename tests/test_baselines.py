@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch import jobs
@@ -61,7 +62,8 @@ def test_stream_history_matches_batch_in_one_micro_batch(spark):
     assert not missing and not extra
 
 
-def test_stream_history_carries_state_across_batches(spark, scratch):
+@pytest.mark.parametrize("snapshot_every", [50, 1])
+def test_stream_history_carries_state_across_batches(spark, scratch, snapshot_every):
     topic = TP.Topic(format="files", path=f"{scratch}/topic")
     t0 = dt.datetime(2025, 6, 2, 10, 0)
 
@@ -80,7 +82,7 @@ def test_stream_history_carries_state_across_batches(spark, scratch):
 
     def run():
         valid = REC.valid_records(REC.decode_transactions(TP.read_stream(spark, topic, "earliest", cp)))
-        Q.drain(BL.start_history_spikes(valid, out, f"{scratch}/baselines", cp, trigger=BOUNDED))
+        Q.drain(BL.start_history_spikes(valid, out, f"{scratch}/baselines", cp, trigger=BOUNDED, snapshot_every=snapshot_every))
 
     land(0, [("a", 10.0, 0), ("b", 20.0, 1)])
     run()
@@ -105,6 +107,22 @@ def test_stream_history_carries_state_across_batches(spark, scratch):
     assert (user.txn_count, user.avg_amount) == (3, 130.0 / 3)
 
 
+def test_snapshots_change_no_history(spark, scratch):
+    topic = TP.Topic(format="files", path=f"{scratch}/topic")
+    msgs = spark.read.parquet(f"{tables_dir('sf0.001')}/tx_messages.parquet")
+    for k in range(8):
+        msgs.where(F.col("partition") == k).coalesce(1).write.mode("append").parquet(topic.path)
+    found = []
+    for every in (50, 3):
+        area = f"{scratch}/{every}"
+        records = TP.read_stream(spark, topic, "earliest", f"{area}/cp", max_files_per_trigger=1)
+        valid = REC.valid_records(REC.decode_transactions(records))
+        Q.drain(BL.start_history_spikes(valid, f"{area}/out", f"{area}/baselines", f"{area}/cp", trigger=BOUNDED, snapshot_every=every))
+        found.append(comparable_spark_rows(TB.read_table(spark, f"{area}/out").drop("batch_id")))
+    assert sorted(os.listdir(f"{scratch}/3/baselines.snapshots")) == ["3", "6"]
+    assert same_rows(*found) == ([], [])
+
+
 def test_stream_home_country_matches_batch(spark):
     folder = tables_dir("odd")
     got = comparable_spark_rows(jobs.stream_home_country_mismatch(spark, folder))
