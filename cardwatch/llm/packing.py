@@ -82,7 +82,7 @@ class Encoder:
     the older one, whose words are forgotten unless texts still use them.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 250_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -123,17 +123,19 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         split = pc.utf8_split_whitespace(texts)
+        last_words = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy()) - 1
         words = split.flatten().dictionary_encode()
+        del split
         raw, codes = self._encode_words(words.dictionary.to_pylist()), words.indices.to_numpy()
         held = np.frombuffer(b"".join(raw), "<u4")
-        size = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
+        size = np.fromiter(map(len, raw), np.int32, len(raw)) // 4
+        del raw
         sizes = size[codes]
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(sizes, dtype=np.int32)
         # Word by word, the places of its ids among all that are held.
-        place = np.repeat(np.cumsum(size)[codes] - ends, sizes)
-        ids = held[place + np.arange(len(place))]
-        ends = np.append(ends, 0)[np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy()) - 1]
-        found = np.split(ids, ends)[: len(texts)]
+        place = np.repeat(np.cumsum(size, dtype=np.int32)[codes] - ends, sizes)
+        place += np.arange(len(place), dtype=np.int32)
+        found = np.split(held[place], np.append(ends, 0)[last_words])[: len(texts)]
         # Arrow parts words at these four characters, tokenizers don't.
         whole = pc.fill_null(pc.match_substring_regex(texts, "[\x1c-\x1f]"), False)
         for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
@@ -141,7 +143,7 @@ class Encoder:
         return found
 
 
-def _parts(texts: pa.Array, most: int = 16 << 20) -> Iterator[tuple[int, int]]:
+def _parts(texts: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
     """Stretches (first, count) of rows with about ``most`` bytes of text each."""
     filled = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // most
     edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
