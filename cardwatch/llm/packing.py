@@ -105,10 +105,12 @@ class Encoder:
         alone = [w for w in words if MARK in w]
         self.recent.update((w, ids.tobytes()) for w, ids in zip(alone, self._encode(alone)))
         words = [w for w in words if MARK not in w] if alone else words
-        groups = [words[at : at + 500] for at in range(0, len(words), 500)]
-        for group, ids in zip(groups, self._encode([f" {MARK} ".join(g) for g in groups])):
-            raw, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
-            self.recent.update((w, raw[a:b]) for w, a, b in zip(group, [0, *(m + 4 for m in marks)], [*marks, len(raw)]))
+        # What the tokenizer returns takes far more memory than the ids, so it gets few texts at a time.
+        for first in range(0, len(words), 10_000):
+            groups = [words[at : at + 500] for at in range(first, min(first + 10_000, len(words)), 500)]
+            for group, ids in zip(groups, self._encode([f" {MARK} ".join(g) for g in groups])):
+                raw, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+                self.recent.update((w, raw[a:b]) for w, a, b in zip(group, [0, *(m + 4 for m in marks)], [*marks, len(raw)]))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if len(self.recent) > self.remembered:
@@ -143,7 +145,7 @@ class Encoder:
         return found
 
 
-def _parts(texts: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def _parts(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Stretches (first, count) of rows with about ``most`` bytes of text each."""
     filled = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // most
     edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
