@@ -153,9 +153,9 @@ def _parts(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
 
 
 @functools.cache
-def encoder(tokenizer_file: str) -> Encoder:
+def encoder(tokenizer_file: str, remembered: int) -> Encoder:
     """The encoder of a Python worker, which keeps the words it knows from task to task."""
-    return Encoder(tokenizer_file)
+    return Encoder(tokenizer_file, remembered)
 
 
 class _Packer:
@@ -212,6 +212,7 @@ def pack(
     largest_piece: int = 512,
     pool_windows: int = 64,
     with_ids: bool = True,
+    remembered: int = 250_000,
 ) -> DataFrame:
     """One row per piece of a document, with the window (``sequence_id``) it lies in.
 
@@ -221,12 +222,13 @@ def pack(
     pieces of at most ``largest_piece`` ids, so that windows fill evenly, and dealt in pools
     of about ``pool_windows`` windows. Pools never cross a partition, so nothing is shuffled
     and memory is bounded; at most one pool a partition is small. ``ids`` holds the piece's
-    token ids, or null without ``with_ids``.
+    token ids, or null without ``with_ids``. A Python worker remembers the ids of up to twice
+    ``remembered`` words; fewer take less memory and more time.
     """
     schema = PIECES.format(id=docs.schema[id_col].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file)
+        encode = encoder(tokenizer_file, remembered)
         packer = _Packer(capacity, largest_piece, pool_windows, with_ids, TaskContext.get().partitionId() << 40)
         id_type = pa.null()
         for batch in batches:
