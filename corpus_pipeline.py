@@ -59,8 +59,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in windows of 2,048."""
-    return packing.pack(docs, tokenizer_file()).withColumnRenamed("id", "doc_id")
+    """Token ids in windows of 2,048. Workers still hold memory of earlier stages, so they remember few words."""
+    return packing.pack(docs, tokenizer_file(), remembered=50_000).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
