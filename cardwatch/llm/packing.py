@@ -145,7 +145,7 @@ class Encoder:
         return found
 
 
-def _parts(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def _parts(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     """Stretches (first, count) of rows with about ``most`` bytes of text each."""
     filled = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // most
     edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
@@ -212,7 +212,7 @@ def pack(
     largest_piece: int = 512,
     pool_windows: int = 64,
     with_ids: bool = True,
-    remembered: int = 250_000,
+    remembered: int = 500_000,
 ) -> DataFrame:
     """One row per piece of a document, with the window (``sequence_id``) it lies in.
 
@@ -233,7 +233,7 @@ def pack(
         id_type = pa.null()
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for first, count in _parts(batch.column(1)):
+            for first, count in _parts(batch.column(1), 32 * remembered):
                 part = batch.slice(first, count)
                 for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
                     packer.add(doc, np.append(ids, np.uint32(end_id)).astype("<u4"))
