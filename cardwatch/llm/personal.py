@@ -21,10 +21,11 @@ from cardwatch.staging import Stages
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Standard forms. Possessive quantifiers and look-behinds keep very long texts linear.
+#: Standard forms. Possessive quantifiers and look-behinds keep very long texts linear; a
+#: look-ahead in front of a look-behind skips most characters at once.
 RULES = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -35,11 +36,14 @@ _DOT, _AT = r"\x20?(?:[(\[]\x20?(?:dot|\.)\x20?[)\]])\x20?", r"\x20?(?:[(\[]\x20
 #: Looser forms: hidden dots and at signs, other separators, numbers without country code.
 GENERATORS = {
     "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+(?:@|{_AT})[A-Za-z0-9-]{{1,63}}+(?:(?:\.|{_DOT})[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
-    "ip": rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9])",
-    "card": r"(?<![0-9A-Za-z])[0-9](?:[\x20./_-]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])\(?[0-9]{1,4}\)?(?:[\x20./-]{0,2}\(?[0-9]{2,8}\)?){1,5}(?![0-9A-Za-z])",
+    "ip": rf"(?=[0-9])(?<![0-9.])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9])",
+    "card": r"(?=[0-9])(?<![0-9A-Za-z])[0-9](?:[\x20./_-]?[0-9]){12,18}(?![0-9A-Za-z])",
+    "phone": r"(?=[(0-9])(?<![0-9A-Za-z])\(?[0-9]{1,4}\)?(?:[\x20./-]{0,2}\(?[0-9]{2,8}\)?){1,5}(?![0-9A-Za-z])",
 }
 
+#: What a text must hold for a slow pattern to match at all.
+_NEEDED = {RULES["email"]: "@", GENERATORS["email"]: r"@|[(\[]\x20?at"}
+
 _CUES = r"(?i)\b(?:tel|phone|call|fax|mobil|cell|card|visa|credit|mail|contact|write|ip|host|server|address)"
 #: What a number right after these counts or names is not a person.
 _OTHER = r"(?i)(?:\b(?:no|nr|id|isbn|order|invoice|item|page|pages|version|v|year|since|code|ref)\b[\x20.:#]*|[$€£#=/])$"
@@ -70,6 +74,12 @@ def _running(values: Column, merge: Callable[[Column, Column], Column], first: i
     return _let(F.transform(starts, lambda k: F.slice(values, k * block + 1, block)), over)
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    """Whether a text holds a match of a pattern."""
+    found = F.regexp_like(text, F.lit(pattern))
+    return F.regexp_like(text, F.lit(_NEEDED[pattern])) & found if pattern in _NEEDED else found
+
+
 def _parted(text: Column, pattern: str) -> Column:
     """Matches of a pattern, and the text before each: arrays ``hits`` and ``gaps``."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -92,7 +102,7 @@ def _occurrences(text: Column, pattern: str) -> Column:
         return F.transform(F.arrays_zip(gaps.alias("gap"), x["hits"].alias("hit"), before.alias("before")), span)
 
     found = _let(_parted(text, pattern), bounds)
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(_matches(text, pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _digits(value: Column) -> Column:
@@ -135,7 +145,7 @@ def _without_rule_spans(text: Column) -> Column:
             blanks = F.transform(x["hits"], lambda hit: F.when(_valid(kind, hit), F.repeat(F.lit("\n"), F.char_length(hit))).otherwise(hit))
             return F.array_join(F.zip_with(x["gaps"], F.concat(blanks, F.array(F.lit(""))), lambda gap, blank: F.concat(gap, blank)), "")
 
-        return F.when(F.regexp_like(text, F.lit(RULES[kind])), _let(_parted(text, RULES[kind]), blanked)).otherwise(text)
+        return F.when(_matches(text, RULES[kind]), _let(_parted(text, RULES[kind]), blanked)).otherwise(text)
 
     for kind in KINDS:
         text = _let(text, functools.partial(without, kind))
@@ -176,12 +186,15 @@ def _impersonal(kind: str, span: Column) -> Column:
     return failed | F.regexp_like(span["before"], F.lit(_OTHER)) | F.regexp_like(span["value"], F.lit(_DATE))
 
 
-def examples(text: Column, kind: str) -> Column:
-    """(label, features) of what the rule found, 1, and of proposals that can't be personal, 0."""
+def examples(text: Column, free: Column, kind: str) -> Column:
+    """(label, features) of what the rule found, 1, and of proposals that can't be personal, 0.
+
+    ``free`` is the text without what the rules found.
+    """
     def described(label: float) -> Callable[[Column], Column]:
         return lambda s: F.struct(F.lit(label).alias("label"), _features(kind, s).alias("x"))
 
-    other = F.filter(_occurrences(_without_rule_spans(text), GENERATORS[kind]), lambda s: _impersonal(kind, s))
+    other = F.filter(_occurrences(free, GENERATORS[kind]), lambda s: _impersonal(kind, s))
     return F.concat(F.transform(rule_spans(text, kind), described(1.0)), F.transform(other, described(0.0)))
 
 
@@ -216,37 +229,37 @@ def fit(
     docs: DataFrame,
     stages: Stages,
     text_col: str = "text",
-    sample_docs: int = 20_000,
     precision: float = 0.95,
     least: int = 20,
 ) -> SpanModel:
-    """Fit trees to the spans in about ``sample_docs`` texts, chosen by a hash of the text.
+    """Fit trees to the spans in all texts.
 
     Spans that the rules find are personal. Proposals that fail a rule's checks, are dates or
-    follow words such as ``order no.`` aren't. All others are left out, as nobody knows. For
-    each kind the threshold is the lowest at which ``precision`` of the held-out quarter was
-    personal, with ``least`` or more spans above it; a kind without such a threshold, or a
-    sample of one class, adds nothing.
+    follow words such as ``order no.`` aren't. All others are left out, as nobody knows.
+    Spans with equal features are counted and learnt as one row with that weight, so the
+    trees see few rows however large the corpus is. Three quarters of the texts, by a hash,
+    teach the trees and the others calibrate them: for each kind the threshold is the lowest
+    at which ``precision`` of the held-out spans were personal, with ``least`` or more spans
+    above it. A kind without such a threshold, or a corpus of one class, adds nothing.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    count = docs.count()
-    draw = F.pmod(F.xxhash64(F.lit("span sample"), text_col), F.lit(1_000_000))
-    sample = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull() & (draw < 1e6 * sample_docs / max(count, 1)))
-
-    every = F.flatten(F.array(*(examples(F.col("text"), kind) for kind in KINDS)))
-    rows = sample.select(F.xxhash64("text").alias("source"), F.explode(every).alias("p"))
-    rows = stages.keep("examples", rows.select("p.x.*", "p.label", (F.pmod("source", F.lit(4)) == 0).alias("held_out")))
+    text = F.col(text_col)
+    every = _let(_without_rule_spans(text), lambda free: F.concat(*(examples(text, free, kind) for kind in KINDS)))
+    held_out = F.pmod(F.xxhash64(text), F.lit(4)) == 0
+    spans = docs.where(text.isNotNull()).select(held_out.alias("held_out"), F.explode(every).alias("p"))
+    alike = spans.select("p.x.*", "p.label", "held_out").groupBy(*FEATURES, "label", "held_out")
+    rows = stages.keep("examples", alike.agg(F.count("*").cast("double").alias("n")))
     learning = rows.where("not held_out")
     if learning.agg(F.count_distinct("label")).first()[0] < 2:
         return SpanModel()
     vectors = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(learning.coalesce(4))
-    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1, maxBins=32).fit(vectors)
+    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1, maxBins=256, weightCol="n").fit(vectors)
     model = SpanModel([(w, _nested(t._call_java("rootNode"))) for w, t in zip(trees.treeWeights, trees.trees)])
     x = F.struct(*FEATURES)
     scored = rows.where("held_out").groupBy("kind", F.round(_let(x, model.score), 2).alias("score"))
-    for kind, steps in _by_kind(scored.agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()).items():
+    for kind, steps in _by_kind(scored.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).collect()).items():
         n = right = 0
         for score, more, hits in sorted(steps, reverse=True):
             n, right = n + more, right + hits

@@ -244,6 +244,14 @@ def test_the_model_adds_what_the_rules_miss(spark, stages):
     assert [len(r.personal) for r in sorted(rows, key=lambda r: r.doc_id)] == [1, 1, 0, 2]
 
 
+def test_every_text_teaches_what_is_personal(spark, stages):
+    # Invented numbers, in few of many texts.
+    texts = [f"Please call +49 {300 + k} {5551000 + k} soon." for k in range(200)]
+    texts += [f"Met on 2024-{k % 12 + 1:02}-{k % 28 + 1:02} about order no. {300 + k} 555 {10000 + k}." for k in range(200)]
+    docs = _docs(spark, texts).select("text").union(spark.range(45_000).selectExpr("concat('nothing ', id)"))
+    assert "phone" in personal.fit(docs, stages, least=35).thresholds
+
+
 def test_one_text_may_hold_very_many_addresses(spark):
     text = " ".join(f"u{k}@a.org" if k % 2 else f"u{k} [at] a.org" for k in range(100_000))
     model = personal.SpanModel([(1.0, 1.0)], {"email": 0.5})
