@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.workers import release_memory
+
 UNDETERMINED = "und"
 
 RESULT = "lang string, score double, spans array<struct<lang:string,words:int>>"
@@ -238,5 +240,7 @@ def identify(
         for texts in batches:
             rows = [r for at in range(0, len(texts), 1000) for r in labeller(texts.iloc[at : at + 1000].tolist())]
             yield pd.DataFrame(rows, columns=["lang", "score", "spans"])
+        texts = rows = labeller = None
+        release_memory()
 
     return docs.withColumn(into, label(F.col(text_col)))

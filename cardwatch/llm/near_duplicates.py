@@ -11,7 +11,6 @@ holds several classes, their members are compared in blocks, so no link in a buc
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -21,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardwatch.llm.workers import release_memory
 from cardwatch.operators.components import components
 from cardwatch.staging import Stages
 
@@ -35,19 +35,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-@functools.cache
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def shingles(text: str | None, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of a text, sorted, and how often each occurs.
 
@@ -59,7 +46,7 @@ def shingles(text: str | None, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
         found = [f"\0{text}"] if text else []
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    hashes = np.array([*map(_word_hashes().__getitem__, found)], np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
     width = min(words, len(hashes))
     windows = np.zeros(len(hashes) - width + 1, np.uint64)
     for k in range(width):
@@ -120,6 +107,8 @@ def _sketched(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                     "shingles": [_upper_halves(h) for h, _ in sets],
                     "bands": list(_mixed(keys).view(np.int64)),
                 })
+        batch = part = sets = None
+        release_memory()
 
     return docs.mapInPandas(run, schema)
 

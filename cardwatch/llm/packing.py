@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.workers import release_memory
+
 PIECES = (
     "id {id}, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids array<int>"
@@ -242,5 +244,7 @@ def pack(
         packer.empty_pool()
         if packer.rows:
             yield packer.taken(id_type)
+        batch = part = packer = None
+        release_memory()
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
