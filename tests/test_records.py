@@ -121,6 +121,16 @@ def test_decode_parses_once(spark):
     assert sum(always) == 1
 
 
+def test_ordinary_messages_skip_the_search_by_field(spark):
+    anywhere, in_fields = REC._odd_values(TRANSACTION_SCHEMA.fieldNames())
+    messages = spark.read.parquet(f"{tables_dir('sf0.001')}/tx_messages.parquet").select(REC.message_text(F.col("value")).alias("text"))
+    assert messages.where(F.col("text").rlike(anywhere)).count() < 0.05 * messages.count()
+    odd = ['"city":{"a":1}', '"city" : true', "'country':\t[1]", '"amount": "-Infinity"', '"timestamp":" T10:15"', '"is_fraud":true,"city":false']
+    texts = spark.createDataFrame([(t,) for t in odd], "text string")
+    assert texts.where(F.col("text").rlike(in_fields)).count() == len(odd)
+    assert texts.where(F.col("text").rlike(anywhere)).count() == len(odd)
+
+
 # A strict, independent decoder of the decoding rules for values that are plain JSON objects.
 _PLAIN_TS = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
 _OFFSET_TS = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)$")
