@@ -243,4 +243,5 @@ def identify(
         texts = rows = labeller = None
         release_memory()
 
-    return docs.withColumn(into, label(F.col(text_col)))
+    # Spark repeats a deterministic function for each later filter on its result.
+    return docs.withColumn(into, label.asNondeterministic()(F.col(text_col)))

@@ -25,6 +25,13 @@ def test_unlabelled_documents_get_their_language(spark):
     assert kept == {1: "en", 2: "es", 3: "fr", 4: "en", 5: "es"}
 
 
+def test_each_text_is_labelled_once(spark):
+    docs = spark.createDataFrame([(1, "the old house", "en"), (2, "la casa", "es")], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_one_row_of_each_class_of_near_duplicates_stays(spark):
     other = "rivers and mountains in the weather of late spring"
     rows = [(7, TEXT), (3, TEXT.upper()), (3, TEXT), (3, other), (5, other), (5, other), (4, ""), (2, ""), (2, ""), (None, TEXT), (None, "alone")]
